@@ -1,0 +1,88 @@
+"""Parquet tables split into hash buckets that can be rewritten one by one.
+
+A merge reads only the buckets its batch touches (partition pruning), builds
+their new content, cuts the lineage with ``checkpoint()`` so the write does
+not read the files it replaces, and overwrites just those buckets with
+dynamic partition overwrite. Rewriting a bucket with the same content is a
+no-op in effect, which makes every merge idempotent: replaying a batch after
+a failure leaves the table as it was.
+
+Each rewritten bucket also receives one marker row (``_live = false``). That
+guarantees the bucket is overwritten even when its new content is empty, so
+rows can be removed without deleting folders. Readers drop marker rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from pyspark.errors import AnalysisException
+
+BUCKET_COL = "_bucket"
+LIVE_COL = "_live"
+
+
+class BucketedTable:
+    """A Parquet table at ``location`` partitioned by ``pmod(xxhash64(keys), n)``."""
+
+    def __init__(self, spark: SparkSession, location: str, keys, n_buckets: int,
+                 schema: StructType):
+        self.spark = spark
+        self.location = location
+        self.keys = list(keys)
+        self.n_buckets = int(n_buckets)
+        self.schema = schema
+
+    def bucket_of(self) -> "F.Column":
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.n_buckets)).cast("int")
+
+    def with_bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET_COL, self.bucket_of())
+
+    def _raw(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.location)
+        except AnalysisException:
+            return None
+
+    def exists(self) -> bool:
+        return self._raw() is not None
+
+    def read_buckets(self, buckets: list[int] | None = None) -> DataFrame:
+        """Live rows (with the bucket column) of the given buckets, or of all."""
+        raw = self._raw()
+        if raw is None:
+            empty = self.spark.createDataFrame([], self.schema)
+            return empty.withColumn(BUCKET_COL, F.lit(None).cast("int"))
+        if buckets is not None:
+            raw = raw.filter(F.col(BUCKET_COL).isin(list(buckets)))
+        return raw.filter(F.col(LIVE_COL)).drop(LIVE_COL).select(
+            *self.schema.fieldNames(), BUCKET_COL)
+
+    def read(self) -> DataFrame:
+        """All live rows, without the bucket column."""
+        return self.read_buckets().drop(BUCKET_COL)
+
+    def overwrite_buckets(self, content: DataFrame, buckets: list[int]) -> None:
+        """Replace the given buckets with ``content`` (rows carry ``_bucket``).
+
+        ``content`` must not be read from this table's files; checkpoint it first.
+        """
+        live = content.select(*self.schema.fieldNames(), BUCKET_COL).withColumn(LIVE_COL, F.lit(True))
+        markers = self.spark.createDataFrame([(int(b),) for b in buckets], f"{BUCKET_COL} int")
+        for field in self.schema.fields:
+            markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
+        markers = markers.withColumn(LIVE_COL, F.lit(False)).select(live.columns)
+        (live.unionByName(markers).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET_COL).parquet(self.location))
+
+
+def touched_buckets(df_with_bucket: DataFrame) -> list[int]:
+    """Distinct bucket numbers of a batch; at most ``n_buckets`` small ints."""
+    return sorted(int(r[0]) for r in df_with_bucket.select(BUCKET_COL).distinct().collect()
+                  if r[0] is not None)
+
+
+__all__ = ["BucketedTable", "touched_buckets", "BUCKET_COL", "LIVE_COL"]
