@@ -129,8 +129,11 @@ def rect_to_polar(z_re, z_im) -> tuple[Column, Column]:
     """Real and imaginary parts to magnitude and phase in degrees, (-180, 180]."""
     re, im = col_(z_re), col_(z_im)
     mod = F.sqrt(re * re + im * im)
+    deg = F.degrees(F.atan2(im, re))
+    # atan2 gives -180 for a negative zero imaginary part; the range is (-180, 180].
+    deg = F.when(deg == -180.0, F.lit(180.0)).otherwise(deg)
     phz = F.when(re.isNotNull() & im.isNotNull(),
-                 F.when((re == 0) & (im == 0), F.lit(0.0)).otherwise(F.degrees(F.atan2(im, re))))
+                 F.when((re == 0) & (im == 0), F.lit(0.0)).otherwise(deg))
     return mod, phz
 
 

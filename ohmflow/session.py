@@ -24,6 +24,7 @@ DEFAULT_CONF = {
     # Instrument files are a few kB each; do not budget 4 MB to open each one.
     "spark.sql.files.openCostInBytes": str(64 * 1024),
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
