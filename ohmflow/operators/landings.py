@@ -23,6 +23,15 @@ POINT_COLUMNS = ["sample_id", "path", "folder", "file_name", "temp_c", "trial",
 CONTENT_COLUMNS = ["point_idx", "freq_hz", "z_mod", "z_phz", "measured_at"]
 
 
+TIE_BREAK_COLUMNS = CONTENT_COLUMNS + ["sample_id", "folder", "file_name", "temp_c", "trial",
+                                       "ingested_at"]
+
+
+def sweep_order_columns():
+    """Total order of a sweep's rows: position, then every value (NULL first) to break ties."""
+    return [F.col(c).asc_nulls_first() for c in TIE_BREAK_COLUMNS]
+
+
 def current_rows(points: DataFrame) -> DataFrame:
     """Rows of each path's newest landing, exact duplicates once.
 
@@ -172,4 +181,5 @@ def monthly_cell_averages(current: DataFrame, sample_id: str) -> DataFrame:
 
 __all__ = ["current_rows", "eis_rows", "landing_lateness", "landing_duplicates",
            "split_quarantine", "rectangular_points", "trial_counts", "sample_coverage",
-           "monthly_cell_averages", "utc_month", "complete_point", "POINT_COLUMNS"]
+           "monthly_cell_averages", "utc_month", "complete_point", "POINT_COLUMNS",
+           "sweep_order_columns"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ohmflow.functions import polar_to_rect, rect_to_polar
 from ohmflow.operators import fitting as FT
 from ohmflow.operators import kk as KK
-from ohmflow.operators.landings import complete_point
+from ohmflow.operators.landings import complete_point, sweep_order_columns
 from ohmflow.operators.spectra import (model_specs, predict_models, smooth_grid, trim_ends,
                                        usable_point)
 from ohmflow.operators.summary import complete_means, rank_points
@@ -164,7 +164,7 @@ def analyze_trimmed(spark, data_dir):
 def trial_points(current: DataFrame) -> DataFrame:
     """Every trial cleaned of incomplete rows, renumbered and in rectangular form."""
     rows = current.filter(complete_point())
-    rows = rank_points(rows, ["path"], ["point_idx"], "pos")
+    rows = rank_points(rows, ["path"], sweep_order_columns(), "pos")
     re, im = polar_to_rect("z_mod", "z_phz")
     return rows.select("path", "sample_id", "temp_c", F.col("pos").alias("point_idx"),
                        "freq_hz", re.alias("z_re"), im.alias("z_im"))

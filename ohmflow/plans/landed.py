@@ -87,9 +87,9 @@ def clean_trials(current: DataFrame, temp_c: int | None = TRIAL_TEMPERATURE_C,
     if max_hz is not None:
         rows = rows.filter(F.col("freq_hz") <= max_hz)
     re, im = polar_to_rect("z_mod", "z_phz")
-    rows = rows.select("path", "sample_id", "temp_c", "point_idx", "freq_hz",
-                       re.alias("z_re"), im.alias("z_im"))
-    return rank_points(rows, ["path"], ["point_idx"], "pos")
+    ranked = rank_points(rows, ["path"], L.sweep_order_columns(), "pos")
+    return ranked.select("path", "sample_id", "temp_c", "point_idx", "pos", "freq_hz",
+                         re.alias("z_re"), im.alias("z_im"))
 
 
 def clean_trial_spectra(spark, data_dir):
