@@ -20,6 +20,10 @@ from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 BUCKET_COL = "_bucket"
+# Buckets per table. Size it so that one bucket holds a few hundred MB at the
+# table's scale: too few make merges rewrite much unchanged data, too many make
+# every merge touch many small folders.
+DEFAULT_BUCKETS = 16
 LIVE_COL = "_live"
 
 
@@ -74,7 +78,9 @@ class BucketedTable:
         for field in self.schema.fields:
             markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
         markers = markers.withColumn(LIVE_COL, F.lit(False)).select(live.columns)
-        (live.unionByName(markers).write.mode("overwrite")
+        # Hash rows to their bucket first so that each bucket folder is written by
+        # one task (one file per bucket), not by every task of the stage.
+        (live.unionByName(markers).repartition(BUCKET_COL).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET_COL).parquet(self.location))
 
@@ -85,4 +91,4 @@ def touched_buckets(df_with_bucket: DataFrame) -> list[int]:
                   if r[0] is not None)
 
 
-__all__ = ["BucketedTable", "touched_buckets", "BUCKET_COL", "LIVE_COL"]
+__all__ = ["BucketedTable", "touched_buckets", "BUCKET_COL", "LIVE_COL", "DEFAULT_BUCKETS"]
