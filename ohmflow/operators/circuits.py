@@ -173,6 +173,54 @@ def predict_columns(circuit, params: list[Column], freq_hz: Column) -> CCol:
     return _eval(circuit, iter(params), omega, _ColumnOps)
 
 
+class _Staged:
+    """Builds a circuit's impedance as a chain of named columns.
+
+    Each node of the circuit is computed once into its own pair of columns
+    and later nodes refer to those columns by name, so the expression trees
+    stay small (a nested expression would repeat every sub-circuit in the
+    real and imaginary parts of each reciprocal).
+    """
+
+    def __init__(self, df, prefix: str):
+        self.df = df
+        self.prefix = prefix
+        self.n = 0
+        self.names: list[str] = []
+
+    def put(self, z: CCol) -> CCol:
+        re_name, im_name = f"{self.prefix}{self.n}_re", f"{self.prefix}{self.n}_im"
+        self.n += 1
+        self.df = self.df.withColumn(re_name, z.re).withColumn(im_name, z.im)
+        self.names += [re_name, im_name]
+        return CCol(F.col(re_name), F.col(im_name))
+
+    def eval(self, circuit, params, omega):
+        if isinstance(circuit, Element):
+            return self.put(_eval(circuit, params, omega, _ColumnOps))
+        values = [self.eval(p, params, omega) for p in circuit.parts]
+        if isinstance(circuit, Series):
+            total = values[0]
+            for v in values[1:]:
+                total = total + v
+            return self.put(total)
+        inv = [self.put(v.reciprocal()) for v in values]
+        total = inv[0]
+        for v in inv[1:]:
+            total = total + v
+        return self.put(self.put(total).reciprocal())
+
+
+def with_prediction(df, circuit, params: list[Column], freq_col: str, prefix: str):
+    """``df`` with the circuit's impedance at ``freq_col`` staged into columns.
+
+    Returns (frame, real Column, imaginary Column, helper column names).
+    """
+    staged = _Staged(df.withColumn(f"{prefix}w", F.col(freq_col) * F.lit(2.0 * math.pi)), prefix)
+    z = staged.eval(circuit, iter(params), F.col(f"{prefix}w"))
+    return staged.df, z.re, z.im, staged.names + [f"{prefix}w"]
+
+
 def predict_numpy(circuit, params, freq_hz):
     """Impedance of ``circuit`` as complex NumPy values.
 
@@ -184,4 +232,5 @@ def predict_numpy(circuit, params, freq_hz):
 
 
 __all__ = ["Element", "Series", "Parallel", "R", "C", "L", "CPE", "series", "parallel",
-           "KNOWN_CIRCUITS", "circuit_for", "param_kinds", "predict_columns", "predict_numpy"]
+           "KNOWN_CIRCUITS", "circuit_for", "param_kinds", "predict_columns", "predict_numpy",
+           "with_prediction"]

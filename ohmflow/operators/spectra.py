@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ohmflow.functions import log_grid, rect_to_polar
-from ohmflow.operators.circuits import circuit_for, predict_columns
+from ohmflow.operators.circuits import circuit_for, with_prediction
 
 # Most circuit models a job evaluates at once; the model table is configuration.
 MAX_MODELS = 1000
@@ -119,25 +119,31 @@ def with_models(df: DataFrame, specs: list[dict], which: str = "initial") -> Dat
     ).drop("_model")
 
 
-def predict_models(df: DataFrame, specs: list[dict], freq_col: str = "freq_hz"):
-    """Predicted real and imaginary parts for rows carrying ``topology`` and ``params``."""
-    re, im = None, None
-    for topology in sorted({s["topology"] for s in specs}):
+def predict_models(df: DataFrame, specs: list[dict], freq_col: str = "freq_hz",
+                   out=("fit_re", "fit_im")) -> DataFrame:
+    """Add predicted real and imaginary parts for rows carrying ``topology`` and ``params``.
+
+    Each topology is evaluated stage by stage into helper columns, then the
+    row's own topology picks its prediction; the helpers are dropped.
+    """
+    re, im, helpers = None, None, []
+    for k, topology in enumerate(sorted({s["topology"] for s in specs})):
         circuit = circuit_for(topology)
         n = len(next(s for s in specs if s["topology"] == topology)["initial"])
-        z = predict_columns(circuit, [F.col("params")[i] for i in range(n)], F.col(freq_col))
         hit = F.col("topology") == topology
-        re = F.when(hit, z.re) if re is None else re.when(hit, z.re)
-        im = F.when(hit, z.im) if im is None else im.when(hit, z.im)
-    return re, im
+        # Rows of another topology get NULL parameters, so their stages stay NULL.
+        params = [F.when(hit, F.get(F.col("params"), F.lit(i))) for i in range(n)]
+        df, z_re, z_im, names = with_prediction(df, circuit, params, freq_col, f"_c{k}_")
+        helpers += names
+        re = F.when(hit, z_re) if re is None else re.when(hit, z_re)
+        im = F.when(hit, z_im) if im is None else im.when(hit, z_im)
+    return df.withColumn(out[0], re).withColumn(out[1], im).drop(*helpers)
 
 
 def circuit_initial_curves(spectra: DataFrame, specs: list[dict]) -> DataFrame:
     rows = spectra.filter(F.col("freq_hz") > 0).select("spectrum_id", "point_idx", "freq_hz")
-    rows = with_models(rows, specs)
-    re, im = predict_models(rows, specs)
-    return rows.select("model_name", "spectrum_id", "point_idx", "freq_hz",
-                       re.alias("fit_re"), im.alias("fit_im"))
+    rows = predict_models(with_models(rows, specs), specs)
+    return rows.select("model_name", "spectrum_id", "point_idx", "freq_hz", "fit_re", "fit_im")
 
 
 def frequency_range(spectra: DataFrame, keys=("spectrum_id",)) -> DataFrame:
@@ -155,9 +161,7 @@ def smooth_grid(ranges: DataFrame, keys, n: int = 200) -> DataFrame:
 
 def circuit_smooth_grid(spectra: DataFrame, specs: list[dict], n: int = 200) -> DataFrame:
     grid = with_models(smooth_grid(frequency_range(spectra), ["spectrum_id"], n), specs)
-    re, im = predict_models(grid, specs)
-    grid = grid.select("model_name", "spectrum_id", "grid_idx", "freq_hz",
-                       re.alias("_re"), im.alias("_im"))
+    grid = predict_models(grid, specs, out=("_re", "_im"))
     mod, phz = rect_to_polar("_re", "_im")
     return grid.select("model_name", "spectrum_id", "grid_idx", "freq_hz",
                        mod.alias("fit_mod"), phz.alias("fit_phz"))

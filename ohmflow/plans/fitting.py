@@ -87,10 +87,10 @@ def bode_fit_table(points: DataFrame, fits: DataFrame, keys, specs) -> DataFrame
     topo = F.create_map(*[x for n, t in by_topology.items() for x in (F.lit(n), F.lit(t))])
     fits = fits.select(*keys, "model_name", "params").withColumn(
         "topology", topo[F.col("model_name")])
-    rows = join_keys(points, fits, keys)
-    re, im = predict_models(rows, specs)
+    rows = predict_models(join_keys(points, fits, keys), specs, out=("_re", "_im"))
     ok = F.col("kept") & F.col("params").isNotNull()
-    rows = rows.withColumn("fit_re", F.when(ok, re)).withColumn("fit_im", F.when(ok, im))
+    rows = rows.withColumn("fit_re", F.when(ok, F.col("_re"))).withColumn(
+        "fit_im", F.when(ok, F.col("_im")))
     mod, phz = rect_to_polar("z_re", "z_im")
     fmod, fphz = rect_to_polar("fit_re", "fit_im")
     return rows.select(*keys, "model_name", "point_idx", "freq_hz", "kept",
@@ -184,8 +184,8 @@ def analyze_trials_tables(spark, data_dir, n_grid: int = 200) -> dict:
                      fits.filter(F.col("params").isNotNull()).select(
                          "path", "model_name", "params"), keys)
     grid = grid.withColumn("topology", F.lit(specs[0]["topology"]))
-    re, im = predict_models(grid, specs)
-    fmod, fphz = rect_to_polar(re, im)
+    grid = predict_models(grid, specs, out=("_re", "_im"))
+    fmod, fphz = rect_to_polar("_re", "_im")
     smooth = grid.select("path", "model_name", "grid_idx", "freq_hz",
                          fmod.alias("fit_mod"), fphz.alias("fit_phz"))
     report = join_keys(

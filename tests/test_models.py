@@ -114,14 +114,14 @@ def test_circuit_columns_match_numpy(spark):
     freq = np.logspace(6, -1, 30)
     rows = [(0, i, float(f), 0.0, 0.0) for i, f in enumerate(freq)]
     df = with_models(spark.createDataFrame(rows, SPECTRUM_SCHEMA), [RANDLES, INTERFACE])
-    re, im = predict_models(df, [RANDLES, INTERFACE])
-    got = df.select("model_name", "freq_hz", re.alias("re"), im.alias("im")).collect()
+    df = predict_models(df, [RANDLES, INTERFACE], out=("re", "im"))
+    got = df.select("model_name", "freq_hz", "re", "im").collect()
     for spec in (RANDLES, INTERFACE):
         want = C.predict_numpy(C.circuit_for(spec["topology"]), spec["initial"], freq)
         mine = sorted((r["freq_hz"], complex(r["re"], r["im"])) for r in got
                       if r["model_name"] == spec["model_name"])
-        assert np.allclose([z for _, z in mine], sorted(zip(freq, want))[::1] and
-                           [z for _, z in sorted(zip(freq, want))], rtol=1e-10)
+        assert np.allclose([z for _, z in mine], [z for _, z in sorted(zip(freq, want))],
+                           rtol=1e-10)
 
 
 def test_randles_fit_recovers_planted_spectra_within_bounds(spark):
