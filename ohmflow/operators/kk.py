@@ -153,7 +153,12 @@ def gather_spectra(points: DataFrame, keys, extra=()) -> DataFrame:
     ok = complete & (F.col("freq_hz") > 0)
     pt = F.struct(F.col("point_idx").cast("int").alias("i"), F.col("freq_hz").alias("f"),
                   F.col("z_re").alias("re"), F.col("z_im").alias("im"))
-    grouped = points.groupBy(*keys).agg(
+    # The solvers that follow are CPU-bound Python: spread spectra over as many
+    # tasks as the session's shuffle width. An explicit count keeps adaptive
+    # execution from merging this small shuffle into a few tasks, and the
+    # grouping below reuses the partitioning, so no further exchange is added.
+    width = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = points.repartition(width, *keys).groupBy(*keys).agg(
         *[F.max(c).alias(c) for c in extra],
         F.count_if(complete & (F.col("freq_hz") <= 0)).alias("n_nonpositive"),
         F.array_sort(F.array_distinct(F.collect_list(F.when(ok, pt)))).alias("_pts"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ohmflow.operators.landings import current_rows, eis_rows
 from ohmflow.operators.summary import replicate_stats
@@ -20,6 +21,20 @@ def summary_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return replicate_stats(eis_rows(current_points(spark, data_dir)))
 
 
+def cluster_for_write(df: DataFrame, partition_by, salt: int = 2) -> DataFrame:
+    """Lay rows out so a partitioned write makes few files and no straggler.
+
+    Rows are hashed on the partition columns plus a small salt drawn from a
+    hash of the whole row: each partition value is written by at most
+    ``salt`` tasks (so by few files), and a value that holds a large share of
+    the rows is still split over ``salt`` tasks. Unlike range partitioning it
+    needs no sampling pass, which would recompute the upstream plan.
+    """
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt))
+    return df.repartition(width, *[F.col(c) for c in partition_by], spread)
+
+
 def write_and_read(df: DataFrame, spark: SparkSession, name: str, partition_by=()) -> DataFrame:
     """Write ``df`` as a Parquet table in a fresh work folder and read it back.
 
@@ -27,7 +42,8 @@ def write_and_read(df: DataFrame, spark: SparkSession, name: str, partition_by=(
     column order of ``df``.
     """
     location = new_work_dir(spark, name)
-    writer = df.write.mode("errorifexists")
+    out = cluster_for_write(df, partition_by) if partition_by else df
+    writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
