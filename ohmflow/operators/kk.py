@@ -221,6 +221,32 @@ def typed_frame(rows: list[dict], schema: StructType) -> pd.DataFrame:
     return pdf
 
 
+def reconstruct(results: DataFrame, freq_col: str = "freq_hz", inductor: bool = False):
+    """Fitted RC chain of each result row evaluated at ``freq_col``, as Columns.
+
+    ``results`` carries ``coefs`` (R0, optional L, then R_k) and ``m``; the
+    time constants are rebuilt from the spectrum's own frequency range in
+    ``freq_lo``/``freq_hi``. Returns (real, imaginary) Columns; the sum runs in
+    array expressions, so it stays inside the JVM.
+    """
+    w = F.col(freq_col) * F.lit(2.0 * math.pi)
+    lo = F.lit(1.0) / (F.col("freq_hi") * F.lit(2.0 * math.pi))
+    hi = F.lit(1.0) / (F.col("freq_lo") * F.lit(2.0 * math.pi))
+    m = F.col("m")
+    step = F.when(m > 1, (F.log10(hi) - F.log10(lo)) / (m - 1)).otherwise(F.lit(0.0))
+    taus = F.transform(F.sequence(F.lit(0), m - 1), lambda k: F.pow(F.lit(10.0), F.log10(lo) + k * step))
+    first = 2 if inductor else 1
+    rk = F.slice("coefs", first + 1, m)
+    terms = F.zip_with(taus, rk, lambda t, r: F.struct(
+        (r / (1 + (w * t) * (w * t))).alias("re"), (-r * w * t / (1 + (w * t) * (w * t))).alias("im")))
+    zero = F.struct(F.lit(0.0).alias("re"), F.lit(0.0).alias("im"))
+    total = F.aggregate(terms, zero, lambda acc, x: F.struct(
+        (acc["re"] + x["re"]).alias("re"), (acc["im"] + x["im"]).alias("im")))
+    r0 = F.col("coefs")[0]
+    ind = F.col("coefs")[1] * w if inductor else F.lit(0.0)
+    return r0 + total["re"], total["im"] + ind
+
+
 def kk_summary(results: DataFrame, keys, extra=(), with_verdict: bool = True) -> DataFrame:
     """Scalar results per spectrum, with the verdict where asked."""
     cols = [*keys, *extra, "m", "mu"]
@@ -245,4 +271,4 @@ def kk_points(results: DataFrame, keys, percent: bool = False) -> DataFrame:
 
 __all__ = ["FIXED_ORDER", "AUTO_MU_LIMIT", "AUTO_MAX_ORDER", "time_constants", "design",
            "mu_of", "solve", "score", "test_spectrum", "gather_spectra", "kk_test",
-           "kk_summary", "kk_points"]
+           "kk_summary", "kk_points", "reconstruct"]

@@ -181,3 +181,29 @@ def test_kk_on_stored_spectra_matches_plain_numpy(spark, sf0001, mode):
         if want["error"] is None:
             assert r["m"] == want["m"]
             assert math.isclose(r["kk_score"], want["kk_score"], rel_tol=1e-9)
+
+
+def test_reconstruction_in_columns_matches_solver(spark, sf0001):
+    from ohmflow.sources import tables
+    res = KK.kk_test(tables.rect_spectra(spark, sf0001), ["spectrum_id"], "fixed")
+    ok = res.filter(F.col("error").isNull()).withColumn("freq_lo", F.array_min("freq_hz")) \
+        .withColumn("freq_hi", F.array_max("freq_hz"))
+    pts = ok.select("spectrum_id", "m", "coefs", "freq_lo", "freq_hi",
+                    F.inline(F.arrays_zip("freq_hz", "fit_re", "fit_im")))
+    re, im = KK.reconstruct(pts)
+    got = pts.select("fit_re", "fit_im", re.alias("re"), im.alias("im")).collect()
+    assert got
+    scale = max(abs(complex(r["fit_re"], r["fit_im"])) for r in got)
+    for r in got:
+        assert abs(complex(r["re"], r["im"]) - complex(r["fit_re"], r["fit_im"])) <= 1e-7 * scale
+
+
+def test_window_operators(spark):
+    from ohmflow.operators.windows import forward_fill, label_first_row
+    df = spark.createDataFrame([(1, i, v) for i, v in enumerate([None, 500, None, 520, None])],
+                               "k int, i int, t int")
+    filled = [r["t"] for r in forward_fill(df, ["k"], ["i"], "t").orderBy("i").collect()]
+    assert filled == [None, 500, 500, 520, 520]
+    shown = label_first_row(spark.createDataFrame([(1, 0, 7), (1, 1, 7)], "k int, i int, t int"),
+                            ["k"], ["i"], "t").orderBy("i").collect()
+    assert [r["t"] for r in shown] == [7, None]
