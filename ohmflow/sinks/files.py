@@ -23,13 +23,16 @@ def write_group_csv(df: DataFrame, path: str, keys, order, value_cols=("freq_hz"
     """One CSV file per group of ``keys``, rows in ``order``, with a fixed header.
 
     Each group is hashed to one task, so each group folder holds exactly one
-    file; an empty group writes nothing. Sorting within partitions on the
-    group keys first satisfies the writer's own ordering, so the row order
-    given by ``order`` survives into the file.
+    file; an empty group writes nothing. Groups are small (one spectrum each).
+    Sorting within partitions on the group keys first satisfies the writer's
+    own ordering, so the row order given by ``order`` survives into the file.
     """
     keys = list(keys)
     named = [F.col(c).alias(h) for c, h in zip(value_cols, header)]
-    out = (df.repartition(*keys)
+    # An explicit width keeps adaptive execution from folding this small
+    # shuffle into one task that would then write every group file alone.
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = (df.repartition(width, *keys)
            .sortWithinPartitions(*keys, *order)
            .select(*keys, *named))
     out.write.mode(mode).partitionBy(*keys).option("header", True).csv(path)
