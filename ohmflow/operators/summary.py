@@ -43,6 +43,36 @@ def complete_means(summary: DataFrame) -> DataFrame:
                           & F.col("z_phz_avg").isNotNull())
 
 
+def rank_within(df: DataFrame, group: str, order, name: str) -> DataFrame:
+    """1-based position of each row within ``group`` by ``order`` (a total order).
+
+    No task ever holds a whole group: rows are range-partitioned and sorted
+    on (group, order), so a group holding a large share of the rows spans
+    many tasks. Each row's position inside its task comes from the ordered
+    row id; a small table of (task, group) counts gives the rows of the same
+    group in earlier tasks. The sorted layout is checkpointed so both uses
+    see the same partitioning.
+    """
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(group)] + list(order)
+    staged = (df.repartitionByRange(width, *keys).sortWithinPartitions(*keys)
+              .withColumn("_task", F.spark_partition_id())
+              .withColumn("_row", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    counts = staged.groupBy("_task", group).agg(F.min("_row").alias("_first"),
+                                                F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_task").rowsBetween(
+        Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    joined = staged.join(counts.select("_task", group, "_first", "_before"),
+                         [staged["_task"] == counts["_task"],
+                          staged[group].eqNullSafe(counts[group])])
+    joined = joined.drop(counts["_task"]).drop(counts[group])
+    position = F.col("_before") + (F.col("_row") - F.col("_first")) + 1
+    return joined.withColumn(name, position.cast("int")).drop("_task", "_row", "_first",
+                                                              "_before")
+
+
 def rank_points(df: DataFrame, keys, order, name: str = "point_idx") -> DataFrame:
     """0-based position within ``keys`` by ``order`` (NULL keys form their own group)."""
     w = Window.partitionBy(*keys).orderBy(*order)
@@ -85,11 +115,15 @@ def bode_series(summary: DataFrame) -> DataFrame:
 
 
 def first_temperature_block(summary: DataFrame) -> DataFrame:
-    """Rows of each sample's first temperature block: lowest temperature, NULL last."""
-    first = F.min("temp_c").over(Window.partitionBy("sample_id"))
-    return (summary.withColumn("_first", first)
-            .filter(F.when(F.col("_first").isNotNull(), F.col("temp_c") == F.col("_first"))
-                    .otherwise(F.col("temp_c").isNull()))
+    """Rows of each sample's first temperature block: lowest temperature, NULL last.
+
+    The lowest temperature per sample is an aggregate joined back, so no task
+    holds all of one sample's rows.
+    """
+    first = summary.groupBy("sample_id").agg(F.min("temp_c").alias("_first"))
+    rows = summary.join(first, "sample_id")
+    return (rows.filter(F.when(F.col("_first").isNotNull(), F.col("temp_c") == F.col("_first"))
+                        .otherwise(F.col("temp_c").isNull()))
             .drop("_first"))
 
 
@@ -115,12 +149,17 @@ def replicate_spread(summary: DataFrame) -> DataFrame:
 def summary_blocks(summary: DataFrame) -> DataFrame:
     """Temperature blocks per sample, aligned by rank of descending frequency.
 
-    ``block_idx`` numbers a sample's temperatures from 1 ascending, NULL last;
-    ``temp_shown`` carries the temperature on each block's first row only.
-    Both windows share one shuffle on ``sample_id``.
+    ``block_idx`` numbers a sample's temperatures from 1 ascending, NULL last,
+    computed on the small table of distinct (sample, temperature) pairs and
+    joined back; ``temp_shown`` carries the temperature on each block's first
+    row only.
     """
+    temps = summary.groupBy("sample_id", "temp_c").agg(F.count(F.lit(1)).alias("_n"))
     by_temp = Window.partitionBy("sample_id").orderBy(F.col("temp_c").asc_nulls_last())
-    blocks = summary.withColumn("block_idx", F.dense_rank().over(by_temp).cast("int"))
+    temps = temps.select("sample_id", F.col("temp_c").alias("_t"),
+                         F.row_number().over(by_temp).cast("int").alias("block_idx"))
+    blocks = summary.join(temps, (summary["sample_id"] == temps["sample_id"])
+                          & summary["temp_c"].eqNullSafe(temps["_t"])).drop(temps["sample_id"])
     ranked = rank_points(blocks, ["sample_id", "temp_c"], [F.col("freq_hz").desc()], "row_pos")
     return ranked.select(
         "sample_id", "block_idx", summary_label("temp_c", "Unknown").alias("label"), "row_pos",
@@ -128,7 +167,7 @@ def summary_blocks(summary: DataFrame) -> DataFrame:
         "freq_hz", "z_mod_avg", "z_mod_min", "z_mod_max", "z_phz_avg", "z_phz_min", "z_phz_max")
 
 
-__all__ = ["replicate_stats", "complete_means", "rank_points", "export_rectangular",
+__all__ = ["replicate_stats", "complete_means", "rank_points", "rank_within", "export_rectangular",
            "frequency_extent", "bode_series", "first_temperature_block",
            "bode_first_temperature", "replicate_spread", "summary_blocks",
            "SUMMARY_KEYS", "SUMMARY_COLUMNS"]
