@@ -17,6 +17,8 @@ imaginary errors.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ from ohmflow.operators.circuits import circuit_for, param_kinds, predict_numpy
 from ohmflow.operators.kk import gather_spectra, typed_frame
 
 MAX_ITER = 200
+# Relative fit error above which a spectrum is fitted again from a data-scaled start.
+RETRY_ABOVE = 1e-2
 # Relative decrease of the error below which an accepted step counts as converged.
 REL_TOL = 1e-10
 # A zero lower bound becomes this fraction of the upper bound.
@@ -105,8 +109,47 @@ def _residuals(tr: Transform, u, freq, z, mask):
     return np.concatenate([d.real, d.imag], axis=1)
 
 
-def fit_batch(spec: dict, freqs: list, zs: list, max_iter: int = MAX_ITER):
-    """Fit one model to a list of spectra; returns a list of result dicts."""
+def scaled_start(spec: dict, freq: np.ndarray, z: np.ndarray) -> np.ndarray:
+    """The stored start values moved onto a spectrum's own scales.
+
+    A circuit's impedance stretches exactly when its parameters do: with time
+    scale t, Z(t omega) comes from L, C times t and Q times t^alpha; with
+    magnitude s, s Z comes from R, L times s and C, Q divided by s. ``t``
+    aligns the model's capacitive peak with the spectrum's, ``s`` matches the
+    median magnitude.
+    """
+    circuit = circuit_for(spec["topology"])
+    kinds = param_kinds(circuit)
+    p = np.asarray(spec["initial"], dtype=float).copy()
+    grid = np.logspace(-4, 8, 241)
+    with np.errstate(all="ignore"):
+        model_peak = grid[np.argmax(-predict_numpy(circuit, list(p), grid).imag)]
+        data_peak = freq[np.argmax(-z.imag)]
+        t = model_peak / data_peak if data_peak > 0 and model_peak > 0 else 1.0
+        alpha = {i: p[i + 1] for i, k in enumerate(kinds) if k == "Q"}
+        for i, k in enumerate(kinds):
+            if k in ("L", "C"):
+                p[i] *= t
+            elif k == "Q":
+                p[i] *= t ** alpha[i]
+        zm = predict_numpy(circuit, list(p), freq)
+        ratio = np.abs(z) / np.abs(zm)
+        ratio = ratio[np.isfinite(ratio) & (ratio > 0)]
+        s = float(np.median(ratio)) if ratio.size else 1.0
+        for i, k in enumerate(kinds):
+            if k in ("R", "L"):
+                p[i] *= s
+            elif k in ("C", "Q"):
+                p[i] /= s
+    return p if np.all(np.isfinite(p)) and np.all(p > 0) else np.asarray(spec["initial"], float)
+
+
+def fit_batch(spec: dict, freqs: list, zs: list, max_iter: int = MAX_ITER, starts=None):
+    """Fit one model to a list of spectra; returns a list of result dicts.
+
+    ``starts`` optionally gives one start vector per spectrum (default: the
+    model's stored start values for all).
+    """
     tr = Transform(spec)
     b, k = len(freqs), len(spec["initial"])
     p_len = max(len(f) for f in freqs)
@@ -117,7 +160,10 @@ def fit_batch(spec: dict, freqs: list, zs: list, max_iter: int = MAX_ITER):
         freq[i, :len(f)] = f
         z[i, :len(f)] = zz
         mask[i, :len(f)] = 1.0
-    u = np.tile(tr.from_params(spec["initial"]), (b, 1))
+    if starts is None:
+        u = np.tile(tr.from_params(spec["initial"]), (b, 1))
+    else:
+        u = np.stack([tr.from_params(p0) for p0 in starts])
     r = _residuals(tr, u, freq, z, mask)
     sse = np.sum(r * r, axis=1)
     lam = np.full(b, 1e-3)
@@ -184,6 +230,31 @@ def fit_batch(spec: dict, freqs: list, zs: list, max_iter: int = MAX_ITER):
     return results
 
 
+def relative_error(res: dict, z: np.ndarray) -> float:
+    """Root of the error sum of squares relative to the spectrum's energy."""
+    if res.get("sse") is None:
+        return float("inf")
+    energy = float(np.sum(np.abs(z) ** 2))
+    return math.sqrt(res["sse"] / energy) if energy > 0 else float("inf")
+
+
+def fit_with_restart(spec: dict, freqs: list, zs: list, retry_above: float = RETRY_ABOVE):
+    """Fit from the stored start values; spectra fitted worse than ``retry_above``
+    (relative error) are fitted again from their data-scaled start, and the
+    better of the two results is kept."""
+    first = fit_batch(spec, freqs, zs)
+    again = [i for i, (r, z) in enumerate(zip(first, zs)) if relative_error(r, z) > retry_above]
+    if again:
+        starts = [scaled_start(spec, freqs[i], zs[i]) for i in again]
+        second = fit_batch(spec, [freqs[i] for i in again], [zs[i] for i in again],
+                           starts=starts)
+        for i, r in zip(again, second):
+            if relative_error(r, zs[i]) < relative_error(first[i], zs[i]):
+                r["n_iter"] += first[i]["n_iter"]
+                first[i] = r
+    return first
+
+
 def fit_reject_reason(freq, z, n_nonpositive: int, k: int) -> str | None:
     if freq.size == 0:
         return "no_points"
@@ -236,7 +307,7 @@ def fit_circuits(points: DataFrame, keys, specs: list[dict], extra=()) -> DataFr
                         todo.append((freq, z))
                         todo_rows.append(row)
                 if todo:
-                    fitted = fit_batch(spec, [t[0] for t in todo], [t[1] for t in todo])
+                    fitted = fit_with_restart(spec, [t[0] for t in todo], [t[1] for t in todo])
                     for row, res in zip(todo_rows, fitted):
                         row.update(res)
                         rows.append(row)
@@ -266,5 +337,6 @@ def fit_rejects(fits: DataFrame, keys) -> DataFrame:
             .select(*keys, "model_name", "reason", "n_points", "n_iter"))
 
 
-__all__ = ["MAX_ITER", "Transform", "fit_batch", "fit_circuits", "parameter_table",
+__all__ = ["MAX_ITER", "Transform", "fit_batch", "fit_circuits", "scaled_start",
+           "fit_with_restart", "relative_error", "parameter_table",
            "fit_rejects", "FIT_FIELDS"]
