@@ -207,3 +207,19 @@ def test_window_operators(spark):
     shown = label_first_row(spark.createDataFrame([(1, 0, 7), (1, 1, 7)], "k int, i int, t int"),
                             ["k"], ["i"], "t").orderBy("i").collect()
     assert [r["t"] for r in shown] == [7, None]
+
+
+def test_spectra_far_from_start_values_are_still_fitted(spark):
+    """Planted spectra with resistances and time scales far from the stored starts."""
+    freq = np.logspace(6, -1, 60)
+    circuit = C.circuit_for(RANDLES["topology"])
+    spectra = {}
+    for sid, (s, t) in enumerate([(50.0, 0.02), (80.0, 0.05), (60.0, 0.03)]):
+        p = np.array(RANDLES["initial"], dtype=float)
+        p[[0, 1, 2]] *= s
+        p[3] = p[3] / s * t ** p[4]
+        spectra[sid] = (freq, C.predict_numpy(circuit, list(p), freq))
+    fits = FT.fit_circuits(spectra_frame(spark, spectra), ["spectrum_id"], [RANDLES]).collect()
+    for r in fits:
+        z = spectra[r["spectrum_id"]][1]
+        assert math.sqrt(r["sse"] / np.sum(np.abs(z) ** 2)) < 1e-3
