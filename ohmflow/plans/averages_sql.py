@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the trial-average jobs."""
+"""Independent SQL statements (DuckDB dialect) for the trial-average jobs."""
 
 from ohmflow.plans.landed_sql import CURRENT_ROWS_CTE, EIS_FILE, not_nan, present
 

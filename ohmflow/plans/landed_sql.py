@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the landed-point jobs, over tables named as stored.
+"""Independent SQL statements (DuckDB dialect) for the landed-point jobs, over tables named as stored.
 
 Each constant states what one job returns, independently of the Spark plan;
 the test suite runs it in DuckDB and compares the rows.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the spectrum, workbook and file-name jobs."""
+"""Independent SQL statements (DuckDB dialect) for the spectrum, workbook and file-name jobs."""
 
 COMPLETE_RECT = "(freq_hz IS NOT NULL AND z_re IS NOT NULL AND z_im IS NOT NULL)"
 
