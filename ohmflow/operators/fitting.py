@@ -330,6 +330,28 @@ def parameter_table(fits: DataFrame, keys) -> DataFrame:
                        F.col("p.std_errors").alias("std_error"), "converged")
 
 
+def fit_quality(fits: DataFrame, spectra: DataFrame, keys, by) -> DataFrame:
+    """Per ``by`` group and model: spectra fitted, converged, and the relative fit error.
+
+    The relative error of a fit is sqrt(sse / sum |Z|^2) over the spectrum's
+    usable points; its median and 90th percentile come from Spark's
+    approximate percentile, a mergeable sketch, so a large group never has to
+    be collected in one place.
+    """
+    keys, by = list(keys), list(by)
+    usable = (F.col("freq_hz") > 0) & F.col("z_re").isNotNull() & F.col("z_im").isNotNull()
+    energy = spectra.filter(usable).groupBy(*keys).agg(
+        F.sum(F.col("z_re") * F.col("z_re") + F.col("z_im") * F.col("z_im")).alias("_e"))
+    rows = fits.join(energy, keys, "left").withColumn(
+        "rel_error", F.sqrt(F.try_divide(F.col("sse"), F.col("_e"))))
+    return rows.groupBy(*by, "model_name").agg(
+        F.count(F.lit(1)).alias("n_spectra"),
+        F.count_if(F.col("params").isNotNull()).alias("n_fitted"),
+        F.count_if(F.col("converged")).alias("n_converged"),
+        F.percentile_approx("rel_error", 0.5).alias("median_rel_error"),
+        F.percentile_approx("rel_error", 0.9).alias("p90_rel_error"))
+
+
 def fit_rejects(fits: DataFrame, keys) -> DataFrame:
     """Fits that failed or did not converge, with the reason."""
     reason = F.coalesce(F.col("error"), F.when(~F.col("converged"), F.lit("not_converged")))
@@ -338,5 +360,5 @@ def fit_rejects(fits: DataFrame, keys) -> DataFrame:
 
 
 __all__ = ["MAX_ITER", "Transform", "fit_batch", "fit_circuits", "scaled_start",
-           "fit_with_restart", "relative_error", "parameter_table",
+           "fit_with_restart", "relative_error", "fit_quality", "parameter_table",
            "fit_rejects", "FIT_FIELDS"]

@@ -76,6 +76,12 @@ def fit_rejects(spark, data_dir):
     return write_and_read(rejects, spark, "fit_rejects")
 
 
+def fit_quality_summary(spark, data_dir):
+    """Per sample and circuit model: spectra fitted, converged, median and 90th-percentile error."""
+    fits = fit_spectra(spark, data_dir, None)
+    return FT.fit_quality(fits, tables.rect_spectra(spark, data_dir), SPECTRUM, ["sample_id"])
+
+
 def bode_fit_table(points: DataFrame, fits: DataFrame, keys, specs) -> DataFrame:
     """Measured and fitted magnitude and phase at every point.
 
@@ -204,6 +210,7 @@ def analyze_trials(spark, data_dir):
 
 __all__ = ["specs_named", "join_keys", "fit_spectra", "fit_interface_bounded",
            "fit_interface_default", "fit_randles_bounded", "fit_parameter_report", "fit_rejects",
+           "fit_quality_summary",
            "bode_fit_table", "fit_bode_comparison", "average_spectra", "analyze_average_tables",
            "analyze_average", "analyze_trimmed_tables", "analyze_trimmed", "trial_points",
            "analyze_trials_tables", "analyze_trials"]

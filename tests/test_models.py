@@ -223,3 +223,15 @@ def test_spectra_far_from_start_values_are_still_fitted(spark):
     for r in fits:
         z = spectra[r["spectrum_id"]][1]
         assert math.sqrt(r["sse"] / np.sum(np.abs(z) ** 2)) < 1e-3
+
+
+def test_fit_quality_counts_and_errors(spark):
+    freq = np.logspace(6, -1, 30)
+    good = C.predict_numpy(C.circuit_for(RANDLES["topology"]), RANDLES["initial"], freq)
+    spectra = spectra_frame(spark, {1: (freq, good), 2: (freq[:2], good[:2])})
+    fits = FT.fit_circuits(spectra, ["spectrum_id"], [RANDLES])
+    labelled = spectra.withColumn("sample_id", F.lit("s"))
+    q = FT.fit_quality(fits.withColumn("sample_id", F.lit("s")), labelled, ["spectrum_id"],
+                       ["sample_id"]).first()
+    assert (q["n_spectra"], q["n_fitted"], q["n_converged"]) == (2, 1, 1)
+    assert q["median_rel_error"] < 1e-6
