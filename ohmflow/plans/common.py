@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ohmflow.operators.landings import current_rows, eis_rows
 from ohmflow.operators.summary import replicate_stats
@@ -21,18 +20,17 @@ def summary_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return replicate_stats(eis_rows(current_points(spark, data_dir)))
 
 
-def cluster_for_write(df: DataFrame, partition_by, salt: int = 2) -> DataFrame:
+def cluster_for_write(df: DataFrame, partition_by) -> DataFrame:
     """Lay rows out so a partitioned write makes few files and no straggler.
 
-    Rows are hashed on the partition columns plus a small salt drawn from a
-    hash of the whole row: each partition value is written by at most
-    ``salt`` tasks (so by few files), and a value that holds a large share of
-    the rows is still split over ``salt`` tasks. Unlike range partitioning it
-    needs no sampling pass, which would recompute the upstream plan.
+    Uses Spark's rebalance: rows are hashed on the partition columns, then
+    adaptive execution splits any partition larger than the advisory size
+    (``spark.sql.adaptive.advisoryPartitionSizeInBytes``) and merges small
+    ones. A partition value holding a third of all rows is therefore written
+    by as many tasks as its size needs, each value still gets few files, and
+    no sampling pass re-runs the upstream plan.
     """
-    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt))
-    return df.repartition(width, *[F.col(c) for c in partition_by], spread)
+    return df.hint("rebalance", *partition_by)
 
 
 def write_and_read(df: DataFrame, spark: SparkSession, name: str, partition_by=()) -> DataFrame:

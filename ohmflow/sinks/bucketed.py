@@ -24,8 +24,6 @@ BUCKET_COL = "_bucket"
 # table's scale: too few make merges rewrite much unchanged data, too many make
 # every merge touch many small folders.
 DEFAULT_BUCKETS = 16
-# Tasks that may write one bucket in a merge.
-WRITE_SALT = 2
 LIVE_COL = "_live"
 
 
@@ -80,12 +78,10 @@ class BucketedTable:
         for field in self.schema.fields:
             markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
         markers = markers.withColumn(LIVE_COL, F.lit(False)).select(live.columns)
-        # Hash rows on their bucket plus a small salt: each bucket folder gets
-        # at most a few files, and a large bucket is still split over tasks.
-        rows = live.unionByName(markers)
-        width = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(WRITE_SALT))
-        rows = rows.repartition(width, F.col(BUCKET_COL), salt)
+        # Rebalance on the bucket: each bucket folder gets few files, and
+        # adaptive execution splits a bucket larger than the advisory size
+        # over several writers.
+        rows = live.unionByName(markers).hint("rebalance", BUCKET_COL)
         (rows.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET_COL).parquet(self.location))
