@@ -359,6 +359,44 @@ def fit_rejects(fits: DataFrame, keys) -> DataFrame:
             .select(*keys, "model_name", "reason", "n_points", "n_iter"))
 
 
+# Boltzmann constant in eV per kelvin, and the offset from Celsius to kelvin.
+BOLTZMANN_EV_PER_K = 8.617333262e-5
+KELVIN_OFFSET = 273.15
+
+
+def arrhenius(fits: DataFrame, param: str, by=("sample_id",)) -> DataFrame:
+    """Activation energy per ``by`` group from one fitted resistance over temperature.
+
+    For a fixed sample geometry the conductivity is proportional to 1/R, and
+    the Arrhenius law for ionic conduction reads sigma * T = A * exp(-Ea / (k T)).
+    A least-squares line of ln(T / R) against 1/T (T in kelvin) over every
+    converged fit with a positive ``param`` and a known temperature has slope
+    -Ea / k. The line comes from Spark's regression aggregates, which combine
+    partial sums, so a group with a large share of all fits is reduced on the
+    map side before the shuffle. ``ea_ev`` is NULL for a group measured at
+    fewer than two temperatures.
+    """
+    by = list(by)
+    r = F.get(F.col("params"), F.array_position("param_names", param).cast("int") - 1)
+    kelvin = F.col("temp_c").cast("double") + F.lit(KELVIN_OFFSET)
+    ok = (F.col("error").isNull() & F.col("converged").eqNullSafe(True)
+          & F.col("temp_c").isNotNull() & (r > 0))
+    rows = fits.filter(ok).select(*by, "temp_c", (F.lit(1.0) / kelvin).alias("_x"),
+                                  F.log(kelvin / r).alias("_y"))
+    out = rows.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_fits"),
+        F.countDistinct("temp_c").alias("n_temps"),
+        F.min("temp_c").alias("temp_min_c"), F.max("temp_c").alias("temp_max_c"),
+        F.regr_slope("_y", "_x").alias("_slope"),
+        F.regr_intercept("_y", "_x").alias("ln_prefactor"),
+        F.regr_r2("_y", "_x").alias("r2"))
+    two = F.col("n_temps") >= 2
+    return out.select(*by, "n_fits", "n_temps", "temp_min_c", "temp_max_c",
+                      F.when(two, -F.col("_slope") * F.lit(BOLTZMANN_EV_PER_K)).alias("ea_ev"),
+                      F.when(two, F.col("ln_prefactor")).alias("ln_prefactor"),
+                      F.when(two, F.col("r2")).alias("r2"))
+
+
 __all__ = ["MAX_ITER", "Transform", "fit_batch", "fit_circuits", "scaled_start",
            "fit_with_restart", "relative_error", "fit_quality", "parameter_table",
-           "fit_rejects", "FIT_FIELDS"]
+           "fit_rejects", "arrhenius", "FIT_FIELDS"]

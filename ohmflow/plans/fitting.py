@@ -82,6 +82,19 @@ def fit_quality_summary(spark, data_dir):
     return FT.fit_quality(fits, tables.rect_spectra(spark, data_dir), SPECTRUM, ["sample_id"])
 
 
+def arrhenius_conductivity(spark, data_dir, param: str = "R1"):
+    """Activation energy per sample from the Randles-type fits' arc resistance over temperature.
+
+    Sample host, dopant and content ride along so materials can be compared.
+    """
+    fits = fit_spectra(spark, data_dir, [RANDLES_BOUNDED])
+    energies = FT.arrhenius(fits, param, ["sample_id"])
+    samples = tables.samples(spark, data_dir).select("sample_id", "host", "dopant", "mol_pct")
+    return energies.join(samples, "sample_id", "left").select(
+        "sample_id", "host", "dopant", "mol_pct", "n_fits", "n_temps", "temp_min_c",
+        "temp_max_c", "ea_ev", "ln_prefactor", "r2")
+
+
 def bode_fit_table(points: DataFrame, fits: DataFrame, keys, specs) -> DataFrame:
     """Measured and fitted magnitude and phase at every point.
 
@@ -210,7 +223,7 @@ def analyze_trials(spark, data_dir):
 
 __all__ = ["specs_named", "join_keys", "fit_spectra", "fit_interface_bounded",
            "fit_interface_default", "fit_randles_bounded", "fit_parameter_report", "fit_rejects",
-           "fit_quality_summary",
+           "fit_quality_summary", "arrhenius_conductivity",
            "bode_fit_table", "fit_bode_comparison", "average_spectra", "analyze_average_tables",
            "analyze_average", "analyze_trimmed_tables", "analyze_trimmed", "trial_points",
            "analyze_trials_tables", "analyze_trials"]

@@ -119,6 +119,17 @@ WITH {WORKBOOK_BLOCKS_CTE}, s AS (
 )
 SELECT * FROM s WHERE freq_hz IS NOT NULL"""
 
+WORKBOOK_TRIAL_ROWS_SQL = f"""
+WITH {WORKBOOK_BLOCKS_CTE}, t AS (
+  SELECT path, string_split(path, '/')[-2] AS sample_id, sheet, block_idx, label,
+         TRY_CAST(NULLIF(regexp_extract(label, '_([0-9]+)C', 1), '') AS INTEGER) AS label_temp_c,
+         TRY_CAST(NULLIF(regexp_extract(label, '_T([0-9]+)', 1), '') AS INTEGER) AS trial,
+         row_idx, temp_c, {_number('v1')} AS freq_hz, {_number('v2')} AS z_mod,
+         {_number('v4')} AS z_phz
+  FROM d WHERE sheet IN ('EIS_Data', 'Data', 'Sheet1')
+)
+SELECT * FROM t WHERE freq_hz IS NOT NULL"""
+
 WORKBOOK_RECTANGULAR_EXPORT_SQL = f"""
 WITH {WORKBOOK_BLOCKS_CTE}, v AS (
   SELECT path, block_idx, label, row_idx, {_number('v1')} AS freq_hz, {_number('v2')} AS m,

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ohmflow.functions import MAX_EXPORT_HZ, polar_to_rect
 from ohmflow.operators import kk as KK
-from ohmflow.operators.landings import complete_point
+from ohmflow.operators.landings import complete_point, eis_rows
 from ohmflow.operators.spectra import trim_ends
-from ohmflow.operators.summary import complete_means, export_rectangular
+from ohmflow.operators.summary import complete_means, export_rectangular, replicate_stats
 from ohmflow.plans.common import current_points, summary_of, write_and_read
 from ohmflow.plans.landed import TRIAL_TEMPERATURE_C
 from ohmflow.sources import tables
@@ -53,12 +53,20 @@ def kk_auto_points(spark, data_dir):
                       "res_re", "res_im")
 
 
-def trial_spectra(current: DataFrame, temp_c: int | None = TRIAL_TEMPERATURE_C) -> DataFrame:
-    """Single trials in rectangular form; incomplete rows give no usable point."""
+def trial_spectra(current: DataFrame, temp_c: int | None = TRIAL_TEMPERATURE_C,
+                  max_hz: float | None = None) -> DataFrame:
+    """Single trials in rectangular form.
+
+    Incomplete rows, and with ``max_hz`` rows above it, give no usable point
+    but keep their sweep, so a sweep left without points is still reported.
+    """
     rows = current if temp_c is None else current.filter(F.col("temp_c") == temp_c)
+    usable = complete_point()
+    if max_hz is not None:
+        usable = usable & (F.col("freq_hz") <= max_hz)
     re, im = polar_to_rect("z_mod", "z_phz")
-    return rows.select("path", "sample_id", "point_idx",
-                       F.when(complete_point(), F.col("freq_hz")).alias("freq_hz"),
+    return rows.select("path", "sample_id", "temp_c", "point_idx",
+                       F.when(usable, F.col("freq_hz")).alias("freq_hz"),
                        re.alias("z_re"), im.alias("z_im"))
 
 
@@ -103,8 +111,9 @@ def kk_verdict_summary(spark, data_dir):
         F.count_if(F.col("verdict") == "REJECTED").alias("n_rejected"))
 
 
-def kk_fixed_order_averages(spark, data_dir, max_hz: float = MAX_EXPORT_HZ):
-    spectra = export_rectangular(summary_of(spark, data_dir), max_hz)
+def average_verdicts(summary: DataFrame, max_hz: float = MAX_EXPORT_HZ) -> DataFrame:
+    """Fixed 25-element verdict of every trial-averaged spectrum as exported (up to ``max_hz``)."""
+    spectra = export_rectangular(summary, max_hz)
     keys = ["sample_id", "temp_c"]
     results = KK.kk_test(spectra, keys, "fixed")
     return results.select(*keys, F.size("freq_hz").cast("long").alias("n_points"), "mu",
@@ -112,7 +121,44 @@ def kk_fixed_order_averages(spark, data_dir, max_hz: float = MAX_EXPORT_HZ):
                           "kk_score", "error")
 
 
+def kk_fixed_order_averages(spark, data_dir, max_hz: float = MAX_EXPORT_HZ):
+    return average_verdicts(summary_of(spark, data_dir), max_hz)
+
+
+def trial_verdicts(current: DataFrame, max_hz: float = MAX_EXPORT_HZ) -> DataFrame:
+    """Fixed 25-element verdict of every single impedance sweep beside its average's verdict.
+
+    Each sweep is tested on its complete points up to ``max_hz``, the same
+    range its trial average is exported and tested on, so a trial that fails
+    while its average passes (or the reverse) shows where averaging hides or
+    causes a problem. The average is matched on sample and folder temperature,
+    a missing temperature matching a missing one; ``agrees`` is NULL when
+    either side has no verdict.
+    """
+    sweeps = eis_rows(current)
+    tested = KK.kk_test(trial_spectra(sweeps, None, max_hz), ["path"], "fixed",
+                        extra=["sample_id", "temp_c"])
+    trials = tested.select(
+        "path", "sample_id", "temp_c", F.size("freq_hz").cast("long").alias("n_points"), "mu",
+        F.when(F.col("error").isNull(), KK.classify_mu("mu")).alias("verdict"),
+        "kk_score", "error")
+    averages = average_verdicts(replicate_stats(sweeps), max_hz).select(
+        F.col("sample_id").alias("_sample"), F.col("temp_c").alias("_temp"),
+        F.col("mu").alias("average_mu"), F.col("verdict").alias("average_verdict"))
+    joined = trials.join(averages, (trials["sample_id"] == averages["_sample"])
+                         & trials["temp_c"].eqNullSafe(averages["_temp"]), "left")
+    agrees = F.when(F.col("verdict").isNotNull() & F.col("average_verdict").isNotNull(),
+                    F.col("verdict") == F.col("average_verdict"))
+    return joined.select("path", "sample_id", "temp_c", "n_points", "mu", "verdict", "kk_score",
+                         "error", "average_mu", "average_verdict", agrees.alias("agrees"))
+
+
+def kk_fixed_order_trials(spark, data_dir, max_hz: float = MAX_EXPORT_HZ):
+    return trial_verdicts(current_points(spark, data_dir), max_hz)
+
+
 __all__ = ["fixed_results", "kk_fixed_order", "kk_fixed_points", "auto_results",
            "kk_auto_order", "kk_auto_points", "trial_spectra", "kk_trial_scores",
            "trimmed_average_spectra", "kk_trimmed_averages", "kk_verdict_summary",
-           "kk_fixed_order_averages"]
+           "average_verdicts", "kk_fixed_order_averages", "trial_verdicts",
+           "kk_fixed_order_trials"]

@@ -21,6 +21,10 @@ def workbook_summary_rows(spark, data_dir):
     return W.workbook_summary_rows(tables.workbook_cells(spark, data_dir))
 
 
+def workbook_trial_rows(spark, data_dir):
+    return W.trial_rows(tables.workbook_cells(spark, data_dir))
+
+
 def averages_to_rect(cells, max_hz: float = MAX_EXPORT_HZ):
     """Averaged blocks of Averages sheets as rectangular spectra capped at ``max_hz``."""
     rows = W.complete_data_rows(cells, ["Averages"])
@@ -44,5 +48,5 @@ def workbook_rectangular_export(spark, data_dir, max_hz: float = MAX_EXPORT_HZ):
     return rect
 
 
-__all__ = ["unpivot_workbooks", "workbook_summary_rows", "averages_to_rect",
+__all__ = ["unpivot_workbooks", "workbook_summary_rows", "workbook_trial_rows", "averages_to_rect",
            "workbook_rectangular_export"]

@@ -95,5 +95,27 @@ def workbook_summary_rows(cells: DataFrame) -> DataFrame:
     return out.filter(F.col("freq_hz").isNotNull())
 
 
+# Sheets whose blocks are single trials (one sweep file each).
+TRIAL_SHEETS = ["EIS_Data", "Data", "Sheet1"]
+
+
+def trial_rows(cells: DataFrame) -> DataFrame:
+    """Trial sheets read back into one row per point of each trial block.
+
+    ``label_temp_c`` and ``trial`` are parsed from labels such as
+    ``Temp_500C_T1``; labels without them (``Temp``, ``temp.``) give NULL.
+    ``temp_c`` is the temperature written on the block's first data row and
+    carried down. Rows without a frequency are dropped.
+    """
+    rows = complete_data_rows(cells, TRIAL_SHEETS)
+    label_temp = F.nullif(F.regexp_extract("label", r"_([0-9]+)C", 1), F.lit("")).try_cast("int")
+    trial = F.nullif(F.regexp_extract("label", r"_T([0-9]+)", 1), F.lit("")).try_cast("int")
+    out = rows.select("path", path_part("path", 2).alias("sample_id"), "sheet", "block_idx",
+                      "label", label_temp.alias("label_temp_c"), trial.alias("trial"),
+                      "row_idx", "temp_c", parse_number("v1").alias("freq_hz"),
+                      parse_number("v2").alias("z_mod"), parse_number("v4").alias("z_phz"))
+    return out.filter(F.col("freq_hz").isNotNull())
+
+
 __all__ = ["BLOCK_WIDTH", "block_rows", "complete_data_rows", "unpivot_workbooks",
-           "workbook_summary_rows", "SUMMARY_FIELDS"]
+           "workbook_summary_rows", "SUMMARY_FIELDS", "TRIAL_SHEETS", "trial_rows"]

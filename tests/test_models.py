@@ -235,3 +235,83 @@ def test_fit_quality_counts_and_errors(spark):
                        ["sample_id"]).first()
     assert (q["n_spectra"], q["n_fitted"], q["n_converged"]) == (2, 1, 1)
     assert q["median_rel_error"] < 1e-6
+
+
+FIT_ROWS_SCHEMA = ("sample_id string, temp_c int, param_names array<string>, params array<double>, "
+                   "converged boolean, error string")
+
+
+def test_arrhenius_recovers_planted_activation_energy(spark):
+    ea, ln_a, k = 0.6, 10.0, FT.BOLTZMANN_EV_PER_K
+    names = RANDLES["param_names"]
+
+    def resistance(t_c):
+        t = t_c + FT.KELVIN_OFFSET
+        return t / math.exp(ln_a - ea / (k * t))
+
+    def fit(sample, t_c, r, converged=True, error=None, param_names=names):
+        return (sample, t_c, param_names, [1e-7, 2.0, r, 1e-4, 0.8], converged, error)
+
+    rows = [fit("a", t, resistance(t)) for t in (500, 550, 600, 650)]
+    rows.append(fit("a", 550, resistance(550) * 1.1))   # a repeated temperature, a little off
+    # Rows the regression must skip: not converged, failed, no temperature,
+    # non-positive resistance, and a model without the parameter.
+    rows += [fit("a", 700, 1e9, converged=False), fit("a", 700, 1.0, error="too_few_points"),
+             fit("a", None, 5.0), fit("a", 700, 0.0),
+             fit("a", 700, 3.0, param_names=["L0", "R0", "Rx", "Q1", "a1"])]
+    rows += [fit("b", 500, 100.0), fit("b", 500, 120.0)]  # one temperature only
+    out = {r["sample_id"]: r for r in FT.arrhenius(
+        spark.createDataFrame(rows, FIT_ROWS_SCHEMA), "R1").collect()}
+    kept = [(t, resistance(t)) for t in (500, 550, 600, 650)] + [(550, resistance(550) * 1.1)]
+    x = np.array([1.0 / (t + FT.KELVIN_OFFSET) for t, _ in kept])
+    y = np.array([math.log((t + FT.KELVIN_OFFSET) / r) for t, r in kept])
+    slope, intercept = np.polyfit(x, y, 1)
+    a = out["a"]
+    assert (a["n_fits"], a["n_temps"], a["temp_min_c"], a["temp_max_c"]) == (5, 4, 500, 650)
+    assert math.isclose(a["ea_ev"], -slope * k, rel_tol=1e-9)
+    assert math.isclose(a["ln_prefactor"], intercept, rel_tol=1e-9)
+    assert abs(a["ea_ev"] - ea) < 0.02
+    b = out["b"]
+    assert (b["n_fits"], b["n_temps"], b["ea_ev"], b["r2"]) == (2, 1, None, None)
+
+
+CURRENT_SCHEMA = ("path string, sample_id string, temp_c int, file_name string, point_idx int, "
+                  "freq_hz double, z_mod double, z_phz double")
+
+
+def test_trial_verdicts_beside_their_average(spark):
+    from ohmflow.plans.validation import trial_verdicts
+    freq = np.logspace(4, -1, 30)
+    z = C.predict_numpy(C.circuit_for(RANDLES["topology"]), RANDLES["initial"], freq)
+    high = np.logspace(6, 4.5, 10)
+
+    def sweep(path, temp, name, f, zs, bad_at=None):
+        out = []
+        for i, (fi, zi) in enumerate(zip(f, zs)):
+            mod, phz = float(abs(zi)), math.degrees(math.atan2(zi.imag, zi.real))
+            if i == bad_at:
+                mod = None
+            out.append((path, "s", temp, name, i, float(fi), mod, phz))
+        return out
+
+    zh = C.predict_numpy(C.circuit_for(RANDLES["topology"]), RANDLES["initial"], high)
+    rows = (sweep("r/s/500C/a_500C_1_EIS.DTA", 500, "a_500C_1_EIS.DTA", freq, z)
+            + sweep("r/s/500C/a_500C_2_EIS.DTA", 500, "a_500C_2_EIS.DTA", freq, z, bad_at=3)
+            + sweep("r/s/500C/a_500C_3_EIS.DTA", 500, "a_500C_3_EIS.DTA", high, zh)
+            + sweep("r/s/misc/a_4_EIS.DTA", None, "a_4_EIS.DTA", freq, z)
+            + sweep("r/s/500C/a_500C_1_OCP.DTA", 500, "a_500C_1_OCP.DTA", freq, z))
+    got = {r["path"]: r for r in trial_verdicts(spark.createDataFrame(rows, CURRENT_SCHEMA))
+           .collect()}
+    assert sorted(got) == ["r/s/500C/a_500C_1_EIS.DTA", "r/s/500C/a_500C_2_EIS.DTA",
+                           "r/s/500C/a_500C_3_EIS.DTA", "r/s/misc/a_4_EIS.DTA"]
+    one = got["r/s/500C/a_500C_1_EIS.DTA"]
+    want = KK.test_spectrum(freq, z, "fixed", KK.FIXED_ORDER)
+    assert math.isclose(one["mu"], want["mu"], rel_tol=1e-6, abs_tol=1e-9)
+    verdict = "PASS" if want["mu"] > 0.98 else "MARGINAL" if want["mu"] > 0.88 else "FAIL"
+    assert (one["n_points"], one["verdict"], one["average_verdict"], one["agrees"]) == \
+        (30, verdict, verdict, True)
+    assert got["r/s/500C/a_500C_2_EIS.DTA"]["n_points"] == 29
+    above = got["r/s/500C/a_500C_3_EIS.DTA"]
+    assert above["n_points"] == 0 and above["error"] is not None and above["agrees"] is None
+    unknown = got["r/s/misc/a_4_EIS.DTA"]
+    assert unknown["temp_c"] is None and unknown["average_verdict"] == verdict
