@@ -12,7 +12,6 @@ from ohmflow.operators.summary import rank_points
 from ohmflow.plans.common import current_points, write_and_read
 from ohmflow.session import new_work_dir
 from ohmflow.sinks import write_group_csv
-from ohmflow.sinks.bucketed import DEFAULT_BUCKETS
 from ohmflow.sinks.point_store import PointStore
 from ohmflow.sources import tables
 
@@ -22,7 +21,7 @@ REFERENCE_CELL = "YSZ_ref-cell_A"
 TRIAL_TEMPERATURE_C = 500
 
 
-def current_sweep_points(spark: SparkSession, data_dir: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def current_sweep_points(spark: SparkSession, data_dir: str, n_buckets: int | None = None) -> DataFrame:
     """Merge all landings into a points table keyed by path; return its rows."""
     points = tables.sweep_points(spark, data_dir)
     store = PointStore(spark, new_work_dir(spark, "current_points"), points.schema, n_buckets)

@@ -10,33 +10,72 @@ a failure leaves the table as it was.
 Each rewritten bucket also receives one marker row (``_live = false``). That
 guarantees the bucket is overwritten even when its new content is empty, so
 rows can be removed without deleting folders. Readers drop marker rows.
+
+The bucket count is part of the table's layout: it is stored in a hidden
+``_layout`` folder beside the data (Spark's file listing skips names that
+start with ``_``) before the first rows are written, and every later run,
+stream restarts included, reads it back. A new table without an explicit
+count takes the session's shuffle width, which a cluster already sizes to
+its data, so buckets grow in number rather than in size as the data grows.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 BUCKET_COL = "_bucket"
-# Buckets per table. Size it so that one bucket holds a few hundred MB at the
-# table's scale: too few make merges rewrite much unchanged data, too many make
-# every merge touch many small folders.
-DEFAULT_BUCKETS = 16
+# Hidden folder holding the table's bucket count.
+LAYOUT_DIR = "_layout"
 LIVE_COL = "_live"
 
 
+def _child(location: str, name: str) -> str:
+    return f"{location.rstrip('/')}/{name}" if "://" in location else os.path.join(location, name)
+
+
 class BucketedTable:
-    """A Parquet table at ``location`` partitioned by ``pmod(xxhash64(keys), n)``."""
+    """A Parquet table at ``location`` partitioned by ``pmod(xxhash64(keys), n)``.
+
+    ``n_buckets`` applies to a new table; a table that exists keeps the count
+    it was created with, and asking for a different one is an error. Size it
+    so one bucket holds a few hundred MB: too few buckets make merges rewrite
+    much unchanged data, too many make every merge touch many small folders.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, keys, n_buckets: int,
+    def __init__(self, spark: SparkSession, location: str, keys, n_buckets: int | None,
                  schema: StructType):
         self.spark = spark
         self.location = location
         self.keys = list(keys)
-        self.n_buckets = int(n_buckets)
         self.schema = schema
+        stored = self._stored_buckets()
+        if stored is not None and n_buckets is not None and int(n_buckets) != stored:
+            raise ValueError(f"{location} has {stored} buckets, not {n_buckets}")
+        self._layout_saved = stored is not None
+        self.n_buckets = stored or int(
+            n_buckets or spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _layout_path(self) -> str:
+        return _child(self.location, LAYOUT_DIR)
+
+    def _stored_buckets(self) -> int | None:
+        try:
+            row = self.spark.read.parquet(self._layout_path()).first()
+        except AnalysisException:
+            return None
+        return int(row["n_buckets"]) if row is not None else None
+
+    def _save_layout(self) -> None:
+        if self._layout_saved:
+            return
+        (self.spark.createDataFrame([(self.n_buckets,)], "n_buckets int").coalesce(1)
+         .write.mode("overwrite").parquet(self._layout_path()))
+        self._layout_saved = True
 
     def bucket_of(self) -> "F.Column":
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.n_buckets)).cast("int")
@@ -73,6 +112,7 @@ class BucketedTable:
 
         ``content`` must not be read from this table's files; checkpoint it first.
         """
+        self._save_layout()
         live = content.select(*self.schema.fieldNames(), BUCKET_COL).withColumn(LIVE_COL, F.lit(True))
         markers = self.spark.createDataFrame([(int(b),) for b in buckets], f"{BUCKET_COL} int")
         for field in self.schema.fields:
@@ -93,4 +133,4 @@ def touched_buckets(df_with_bucket: DataFrame) -> list[int]:
                   if r[0] is not None)
 
 
-__all__ = ["BucketedTable", "touched_buckets", "BUCKET_COL", "LIVE_COL", "DEFAULT_BUCKETS"]
+__all__ = ["BucketedTable", "touched_buckets", "BUCKET_COL", "LIVE_COL", "LAYOUT_DIR"]

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from ohmflow.operators.landings import current_rows, eis_rows
 from ohmflow.operators.summary import replicate_stats
-from ohmflow.sinks.bucketed import BUCKET_COL, DEFAULT_BUCKETS, BucketedTable, touched_buckets
+from ohmflow.sinks.bucketed import BUCKET_COL, BucketedTable, touched_buckets
 
 SUMMARY_SCHEMA = StructType.fromJson({
     "type": "struct", "fields": [
@@ -48,7 +48,7 @@ class PointStore:
     """Current sweep points (and optionally their summary) under ``location``."""
 
     def __init__(self, spark: SparkSession, location: str, point_schema: StructType,
-                 n_buckets: int = DEFAULT_BUCKETS, keep_summary: bool = False):
+                 n_buckets: int | None = None, keep_summary: bool = False):
         self.spark = spark
         self.keep_summary = keep_summary
         schema = StructType([f for f in point_schema.fields if not f.name.startswith("_")])

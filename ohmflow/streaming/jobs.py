@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from ohmflow.operators import kk as KK
 from ohmflow.plans.instruments import parse_nested
-from ohmflow.sinks.bucketed import BUCKET_COL, DEFAULT_BUCKETS, BucketedTable, touched_buckets
+from ohmflow.sinks.bucketed import BUCKET_COL, BucketedTable, touched_buckets
 from ohmflow.sinks.point_store import PointStore
 
 
@@ -75,7 +75,7 @@ class KKResultStore:
     """Spectrum points and their fixed-order KK results, bucketed by ``spectrum_id``."""
 
     def __init__(self, spark: SparkSession, location: str, point_schema: StructType,
-                 n_buckets: int = DEFAULT_BUCKETS):
+                 n_buckets: int | None = None):
         self.spark = spark
         schema = StructType([f for f in point_schema.fields if not f.name.startswith("_")])
         self.point_schema = schema

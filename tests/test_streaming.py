@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
@@ -126,3 +127,21 @@ def test_file_ingest_stream_equals_batch(spark, sf0001, tmp_path):
     assert_same_rows(rows(got, cols), rows(want, cols), cols)
     status = spark.read.parquet(str(out / "status"))
     assert status.count() == files.count()
+
+
+def test_bucket_count_is_stored_with_the_table(spark, tmp_path):
+    from ohmflow.sinks.bucketed import BUCKET_COL, BucketedTable
+    schema = spark.createDataFrame([], "path string, v int").schema
+    where = str(tmp_path / "t")
+    table = BucketedTable(spark, where, ["path"], None, schema)
+    assert table.n_buckets == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = BucketedTable(spark, where, ["path"], 5, schema)
+    rows = table.with_bucket(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], schema))
+    table.overwrite_buckets(rows, sorted({r[BUCKET_COL] for r in rows.collect()}))
+    again = BucketedTable(spark, where, ["path"], None, schema)
+    assert again.n_buckets == 5
+    with pytest.raises(ValueError):
+        BucketedTable(spark, where, ["path"], 6, schema)
+    assert sorted((r["v"], r["path"]) for r in again.read().collect()) == \
+        [(1, "a"), (2, "b"), (3, None)]
+    assert set(spark.read.parquet(where).columns) == {"path", "v", "_live", BUCKET_COL}
