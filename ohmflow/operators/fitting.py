@@ -144,6 +144,14 @@ def scaled_start(spec: dict, freq: np.ndarray, z: np.ndarray) -> np.ndarray:
     return p if np.all(np.isfinite(p)) and np.all(p > 0) else np.asarray(spec["initial"], float)
 
 
+def _damped_step(a: np.ndarray, g: np.ndarray) -> np.ndarray:
+    """Step of one damped system; least squares when it is singular."""
+    try:
+        return np.linalg.solve(a[None], -g[None, :, None])[0, :, 0]
+    except np.linalg.LinAlgError:
+        return np.linalg.lstsq(a, -g, rcond=None)[0]
+
+
 def fit_batch(spec: dict, freqs: list, zs: list, max_iter: int = MAX_ITER, starts=None):
     """Fit one model to a list of spectra; returns a list of result dicts.
 
@@ -191,7 +199,9 @@ def fit_batch(spec: dict, freqs: list, zs: list, max_iter: int = MAX_ITER, start
             try:
                 step = np.linalg.solve(a + 1e-15 * eye[None], -g[:, :, None])[:, :, 0]
             except np.linalg.LinAlgError:
-                step = np.stack([np.linalg.lstsq(a[i], -g[i], rcond=None)[0] for i in range(b)])
+                # Solve one by one so only a singular system takes the least-squares
+                # step: a spectrum's fit must not depend on the batch it shares.
+                step = np.stack([_damped_step(a[i] + 1e-15 * eye, g[i]) for i in range(b)])
             u_new = np.clip(u + step, -U_LIMIT, U_LIMIT)
             r_new = _residuals(tr, u_new, freq, z, mask)
             sse_new = np.sum(r_new * r_new, axis=1)

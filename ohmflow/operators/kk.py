@@ -155,10 +155,14 @@ def gather_spectra(points: DataFrame, keys, extra=()) -> DataFrame:
                   F.col("z_re").alias("re"), F.col("z_im").alias("im"))
     # The solvers that follow are CPU-bound Python: spread spectra over as many
     # tasks as the session's shuffle width. An explicit count keeps adaptive
-    # execution from merging this small shuffle into a few tasks, and the
-    # grouping below reuses the partitioning, so no further exchange is added.
+    # execution from merging this small shuffle into a few tasks. The spread
+    # is on a hash column of the keys, which no earlier step partitions by, so
+    # the optimizer cannot drop it as redundant after a window that already
+    # hashes on the keys (that window's shuffle could be merged). The grouping
+    # includes the hash column and so reuses this partitioning: one exchange.
     width = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grouped = points.repartition(width, *keys).groupBy(*keys).agg(
+    spread = points.withColumn("_spread", F.xxhash64(*[F.col(k) for k in keys]))
+    grouped = spread.repartition(width, "_spread").groupBy("_spread", *keys).agg(
         *[F.max(c).alias(c) for c in extra],
         F.count_if(complete & (F.col("freq_hz") <= 0)).alias("n_nonpositive"),
         F.array_sort(F.array_distinct(F.collect_list(F.when(ok, pt)))).alias("_pts"))

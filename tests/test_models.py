@@ -315,3 +315,25 @@ def test_trial_verdicts_beside_their_average(spark):
     assert above["n_points"] == 0 and above["error"] is not None and above["agrees"] is None
     unknown = got["r/s/misc/a_4_EIS.DTA"]
     assert unknown["temp_c"] is None and unknown["average_verdict"] == verdict
+
+
+def test_fit_of_a_spectrum_does_not_depend_on_its_batch():
+    circuit = C.circuit_for(RANDLES["topology"])
+    rng = np.random.default_rng(7)
+    freqs, zs = [], []
+    for n, scale in [(30, 1.0), (12, 3.0), (45, 0.2), (5, 10.0)]:
+        f = np.logspace(6, -1, n)
+        params = [p * scale for p in RANDLES["initial"][:4]] + [0.85]
+        z = C.predict_numpy(circuit, params, f)
+        zs.append(z * (1 + 0.01 * rng.standard_normal(n)))
+        freqs.append(f)
+    # A spectrum of zeros gives singular systems, which must not steer the others.
+    freqs.append(np.logspace(3, 1, 8))
+    zs.append(np.zeros(8, dtype=complex))
+    together = FT.fit_batch(RANDLES, freqs, zs)
+    for f, z, got in zip(freqs, zs, together):
+        alone = FT.fit_batch(RANDLES, [f], [z])[0]
+        assert (got["n_iter"], got["converged"], got["error"]) == \
+            (alone["n_iter"], alone["converged"], alone["error"])
+        if alone["params"] is not None:
+            assert np.allclose(got["params"], alone["params"], rtol=1e-6, atol=0)
