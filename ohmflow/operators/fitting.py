@@ -144,6 +144,18 @@ def scaled_start(spec: dict, freq: np.ndarray, z: np.ndarray) -> np.ndarray:
     return p if np.all(np.isfinite(p)) and np.all(p > 0) else np.asarray(spec["initial"], float)
 
 
+def _jacobian(tr: Transform, u, r, freq, z, mask):
+    """Forward-difference Jacobian of the residuals in transformed coordinates."""
+    k = u.shape[1]
+    h = 1e-6 * (1.0 + np.abs(u))
+    jac = np.empty((u.shape[0], r.shape[1], k))
+    for j in range(k):
+        up = u.copy()
+        up[:, j] += h[:, j]
+        jac[:, :, j] = (_residuals(tr, up, freq, z, mask) - r) / h[:, j:j + 1]
+    return jac
+
+
 def _damped_step(a: np.ndarray, g: np.ndarray) -> np.ndarray:
     """Step of one damped system; least squares when it is singular."""
     try:
@@ -179,21 +191,20 @@ def fit_batch(spec: dict, freqs: list, zs: list, max_iter: int = MAX_ITER, start
     converged = np.zeros(b, dtype=bool)
     n_iter = np.zeros(b, dtype=int)
     eye = np.eye(k)
-    jac = np.zeros((b, r.shape[1], k))
+    # Each iteration works only on the spectra still running, so a batch costs
+    # the sum of its spectra's iterations, not its slowest spectrum's count
+    # times the batch size.
     for _ in range(max_iter):
-        active = ~done
-        if not active.any():
+        idx = np.flatnonzero(~done)
+        if idx.size == 0:
             break
-        h = 1e-6 * (1.0 + np.abs(u))
-        for j in range(k):
-            up = u.copy()
-            up[:, j] += h[:, j]
-            jac[:, :, j] = (_residuals(tr, up, freq, z, mask) - r) / h[:, j:j + 1]
+        ua, ra, fa, za, ma = u[idx], r[idx], freq[idx], z[idx], mask[idx]
+        jac = _jacobian(tr, ua, ra, fa, za, ma)
         with np.errstate(all="ignore"):
-            g = np.einsum("bnk,bn->bk", jac, r)
+            g = np.einsum("bnk,bn->bk", jac, ra)
             hess = np.einsum("bnk,bnl->bkl", jac, jac)
             diag = np.einsum("bkk->bk", hess) + 1e-12
-            a = hess + lam[:, None, None] * diag[:, :, None] * eye[None]
+            a = hess + lam[idx, None, None] * diag[:, :, None] * eye[None]
             a[~np.isfinite(a)] = 0.0
             g[~np.isfinite(g)] = 0.0
             try:
@@ -201,21 +212,29 @@ def fit_batch(spec: dict, freqs: list, zs: list, max_iter: int = MAX_ITER, start
             except np.linalg.LinAlgError:
                 # Solve one by one so only a singular system takes the least-squares
                 # step: a spectrum's fit must not depend on the batch it shares.
-                step = np.stack([_damped_step(a[i] + 1e-15 * eye, g[i]) for i in range(b)])
-            u_new = np.clip(u + step, -U_LIMIT, U_LIMIT)
-            r_new = _residuals(tr, u_new, freq, z, mask)
+                step = np.stack([_damped_step(a[i] + 1e-15 * eye, g[i])
+                                 for i in range(idx.size)])
+            u_new = np.clip(ua + step, -U_LIMIT, U_LIMIT)
+            r_new = _residuals(tr, u_new, fa, za, ma)
             sse_new = np.sum(r_new * r_new, axis=1)
-        better = active & np.isfinite(sse_new) & (sse_new < sse)
-        rel = np.where(better, (sse - sse_new) / np.maximum(sse, 1e-300), 0.0)
-        u[better] = u_new[better]
-        r[better] = r_new[better]
-        sse[better] = sse_new[better]
-        lam = np.where(better, np.maximum(lam / 3.0, 1e-12), lam * 4.0)
-        n_iter[active] += 1
+        sse_a = sse[idx]
+        better = np.isfinite(sse_new) & (sse_new < sse_a)
+        rel = np.where(better, (sse_a - sse_new) / np.maximum(sse_a, 1e-300), 0.0)
+        moved = idx[better]
+        u[moved] = u_new[better]
+        r[moved] = r_new[better]
+        sse[moved] = sse_new[better]
+        lam_a = np.where(better, np.maximum(lam[idx] / 3.0, 1e-12), lam[idx] * 4.0)
+        lam[idx] = lam_a
+        n_iter[idx] += 1
         small = better & ((rel < REL_TOL) | (np.max(np.abs(step), axis=1) < 1e-10))
-        stuck = active & ~better & (lam > 1e12)
-        converged |= small | stuck
-        done |= small | stuck
+        stuck = ~better & (lam_a > 1e12)
+        finished = idx[small | stuck]
+        converged[finished] = True
+        done[finished] = True
+    # Standard errors use the Jacobian at each spectrum's final parameters.
+    with np.errstate(all="ignore"):
+        jac = _jacobian(tr, u, r, freq, z, mask)
     results = []
     p_all = tr.to_params(u)
     dpdu = tr.derivative(u)
