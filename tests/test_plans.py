@@ -38,3 +38,19 @@ def test_scans_are_pruned_and_filtered(spark, sf0001):
     explained = formatted(nyquist_points(tables.rect_spectra(spark, sf0001)))
     assert "PushedFilters: [IsNotNull(z_re), IsNotNull(z_im)]" in explained
     assert "sample_id" not in explained.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_solver_input_keeps_its_spread_after_a_window_on_the_key(spark, sf0001):
+    """A fixed-width exchange survives before the solvers even when a window hashed the key."""
+    from ohmflow.operators.kk import gather_spectra
+    from ohmflow.operators.spectra import trim_ends
+    trimmed = trim_ends(tables.rect_spectra(spark, sf0001), ["spectrum_id"], 10.0)
+    explained = formatted(gather_spectra(trimmed, ["spectrum_id"]))
+    assert "REPARTITION_BY_NUM" in explained
+    assert explained.count("Exchange (") == 2
+
+
+def test_partitioned_writes_are_rebalanced(spark, sf0001):
+    from ohmflow.plans.common import cluster_for_write
+    summary = replicate_stats(eis_rows(current_rows(tables.sweep_points(spark, sf0001))))
+    assert "REBALANCE_PARTITIONS_BY_COL" in formatted(cluster_for_write(summary, ["temp_c"]))
