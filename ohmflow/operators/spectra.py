@@ -91,8 +91,12 @@ def spectrum_rejects(spectra: DataFrame, min_points: int = 3) -> DataFrame:
 
 
 def model_specs(models: DataFrame) -> list[dict]:
-    """The circuit model table as a list of dicts (a small configuration table)."""
-    rows = models.collect()
+    """The circuit model table as a list of dicts (a small configuration table).
+
+    At most one row past the limit reaches the driver: a larger table is
+    refused rather than collected or cut.
+    """
+    rows = models.limit(MAX_MODELS + 1).collect()
     if len(rows) > MAX_MODELS:
         raise ValueError(f"{len(rows)} circuit models; at most {MAX_MODELS} are supported")
     specs = []
