@@ -75,10 +75,10 @@ def landing_duplicates(points: DataFrame) -> DataFrame:
     occurs a different number of times in two landings, marks a change.
     Grouping treats NULL as equal to NULL and NaN as equal to NaN.
 
-    Every grouping below has ``path`` among its keys, so one hash exchange on
-    ``path`` (shared by all branches) serves them all: the raw rows are
-    shuffled once instead of once per grouping. A path is one sweep file, so
-    no partition grows beyond a file's landings.
+    Every grouping below has ``path`` among its keys, so a hash exchange on
+    ``path`` serves them all and no grouping adds an exchange of its own.
+    Branches that read the same columns share that exchange. A path is one
+    sweep file, so no partition grows beyond a file's landings.
     """
     points = points.repartition("path")
     per_path = points.groupBy("path").agg(
