@@ -54,3 +54,13 @@ def test_partitioned_writes_are_rebalanced(spark, sf0001):
     from ohmflow.plans.common import cluster_for_write
     summary = replicate_stats(eis_rows(current_rows(tables.sweep_points(spark, sf0001))))
     assert "REBALANCE_PARTITIONS_BY_COL" in formatted(cluster_for_write(summary, ["temp_c"]))
+
+
+def test_landing_duplicates_shuffles_only_on_path(spark, sf0001):
+    """Every grouping reuses an exchange on path; none adds one on its own keys."""
+    from ohmflow.operators.landings import landing_duplicates
+    explained = formatted(landing_duplicates(tables.sweep_points(spark, sf0001)))
+    keys = [line.split("hashpartitioning(")[1].split(",")[0]
+            for line in explained.split("\n") if "hashpartitioning(" in line]
+    assert keys and all(k.startswith("path#") for k in keys)
+    assert len(keys) <= 4
