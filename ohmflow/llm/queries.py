@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ohmflow.llm import bpe, jaccard_join, language_id, toxicity
+from ohmflow.llm import bpe, embedding_dedup, jaccard_join, language_id, licences, mixing, nearest_neighbours, toxicity, url_filter
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +54,46 @@ def encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str | None
     encoded = bpe.decode(bpe.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), tables).drop("text"), tables)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings of one label whose cosine is at least 0.93, as groups."""
+    return embedding_dedup.near_duplicates(_table(spark, data_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest rows of every embedding whose id is divisible by 20."""
+    return nearest_neighbours.search(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+#: Hosts with path starts that are judged by rule.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or else by what URLs judged by rule look like."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    return url_filter.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "accept")
+
+
+#: Weights of the mix, by domain and then by language. Sources of a language share equally.
+MIX_LEVELS = ("domain", "lang", "source")
+MIX_WEIGHTS = {("web",): 5.0, ("forum",): 2.0, ("reference",): 3.0,
+               **{(domain, lang): weight for domain in ("web", "forum", "reference") for lang, weight in {"en": 5.0, "de": 2.0, "fr": 2.0, "es": 1.0}.items()}}
+
+
+def with_domain(docs: DataFrame) -> DataFrame:
+    """Documents with the domain of their source. Sources are dealt to the domains by name."""
+    names = F.array(*map(F.lit, ("web", "forum", "reference")))
+    return docs.withColumn("domain", F.element_at(names, (F.crc32(F.coalesce("source", F.lit(""))) % 3 + 1).cast("int")))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of a training mix, once for every epoch that uses them."""
+    docs = with_domain(_table(spark, data_dir, "documents")).withColumn("tokens", mixing.words())
+    return mixing.mix(docs.select("doc_id", *MIX_LEVELS, "tokens"), MIX_LEVELS, MIX_WEIGHTS, tokens=F.col("tokens"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return licences.find_licences(_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "licences", "licence_sentences")
