@@ -2,9 +2,9 @@
 
 A document is a row of an incidence matrix whose columns are shingles. Two rows
 whose similarity reaches the threshold share one of their rarest shingles, so
-only those columns are multiplied. In each column, the smallest document is
-compared with all others first; further pairs of a column are formed only
-between documents that these links leave apart. A column that thousands of near
+only those columns are multiplied. Each column has its most typical document as
+leader, and a document is first compared with the leader it meets most often; further pairs of a column are formed
+only between documents that these links leave apart. A column that thousands of near
 copies share thus costs thousands of pairs, not millions. Pairs whose sizes or
 positions rule out enough overlap are dropped before their overlap is counted
 over whole shingle sets.
@@ -28,7 +28,7 @@ from ohmflow.llm.text_blocks import NOT_SPACE, blocks, mix, word_hashes
 from ohmflow.session import new_work_dir
 
 #: Cells of the table that ranks shingles by how common they are. Any size gives the same links.
-RARITY_CELLS = 1 << 18
+RARITY_CELLS, SLICE = 1 << 22, 1 << 16
 #: Cells of the table that says which sets are to be read again.
 WANTED_CELLS = 1 << 22
 
@@ -53,46 +53,62 @@ def _sets(data: np.ndarray, offsets: np.ndarray, words: int) -> Iterator[np.ndar
 
 
 def _rarity(docs: DataFrame, text: str, words: int) -> np.ndarray:
-    """How many shingles of all documents fall in each cell."""
+    """How many shingles of all documents fall in each cell, summed slice by slice of the table."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(RARITY_CELLS, np.int64)
+        total = np.zeros(RARITY_CELLS, np.uint32)
         for batch in batches:
             for _, data, offsets in blocks(batch, text):
-                cells = np.concatenate(list(_sets(data, offsets, words))) % np.uint64(RARITY_CELLS)
-                total += np.bincount(cells.astype(np.int64), minlength=RARITY_CELLS)
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(total[cells])], names=["cell", "n"])
+                cells = np.sort((np.concatenate(list(_sets(data, offsets, words))) % np.uint64(RARITY_CELLS)).astype(np.int32))
+                first = np.flatnonzero(np.diff(cells, prepend=-1))
+                total[cells[first]] += np.diff(first, append=len(cells)).astype(np.uint32)
+        yield from slices(total)
+
+    def slices(total: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for i in range(0, RARITY_CELLS, SLICE):
+            part = total[i:i + SLICE]
+            if part.any():
+                small = part.astype(np.min_scalar_type(int(part.max())))
+                yield pa.RecordBatch.from_arrays([pa.array([i // SLICE], pa.int32()), pa.array([small.tobytes()])], names=["slice", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(RARITY_CELLS, np.uint32)
+        for batch in batches:
+            for i, counts in zip(batch.column("slice").to_pylist(), batch.column("counts").to_pylist()):
+                total[i * SLICE:(i + 1) * SLICE] += np.frombuffer(counts, f"u{len(counts) // SLICE}")
+        yield from slices(total)
 
-    counts = docs.select(text).mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    schema = "slice int, counts binary"
     out = np.zeros(RARITY_CELLS, np.uint64)
-    out[counts["cell"]] = counts["n"]
+    for row in docs.select(text).mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect():
+        out[row["slice"] * SLICE:(row["slice"] + 1) * SLICE] += np.frombuffer(row["counts"], f"u{len(row['counts']) // SLICE}")
     return out
 
 
 def _summaries(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """Each document's number of shingles, a hash of its set, and its rarest shingles in order."""
+    """Each document's number of shingles, a hash of its set, its rarest shingles in order, and how common these are."""
     rarity = docs.sparkSession.sparkContext.broadcast(_rarity(docs, text, words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = np.minimum(rarity.value, np.uint64((1 << 24) - 1)) << np.uint64(40)
         for batch in batches:
             for part, data, offsets in blocks(batch, text):
-                sizes, names, rarest = [], [], []
+                sizes, names, cores, rarest = [], [], [], []
                 for s in _sets(data, offsets, words):
                     n = len(s)
-                    order = np.argsort(common[s % np.uint64(RARITY_CELLS)] | s >> np.uint64(24), kind="stable")
+                    order = np.argsort(common[s % np.uint64(RARITY_CELLS)] | s >> np.uint64(24), kind="stable")[:n - -(-percent * n // 100) + 1]
                     sizes.append(n)
+                    cores.append(float(np.log1p(rarity.value[s[order] % np.uint64(RARITY_CELLS)].astype(float)).mean()) if n else 0.0)
                     names.append(int(mix(mix(s + np.uint64(n)).sum(keepdims=True))[0].astype(np.int64)) if n else None)
-                    rarest.append(s[order[:n - -(-percent * n // 100) + 1]].astype(np.int64))
+                    rarest.append(s[order].astype(np.int64))
                 ends = np.cumsum([0, *map(len, rarest)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(key), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
+                    [part.column(key), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(cores, pa.float32()),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rarest)))],
-                    names=[key, "n_shingles", "name", "rarest"])
+                    names=[key, "n_shingles", "name", "core", "rarest"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, n_shingles long, name long, rarest array<long>")
+    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, n_shingles long, name long, core float, rarest array<long>")
 
 
 def _enough(percent: int, shared: Column, n: Column, m: Column) -> Column:
@@ -141,26 +157,29 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     summaries = spark.read.parquet(at)
 
     postings = (summaries.where("n_shingles > 0")
-                .select("name", F.col("n_shingles").alias("n"), F.posexplode("rarest").alias("at", "shingle")))
+                .select("name", "core", F.col("n_shingles").alias("n"), F.posexplode("rarest").alias("at", "shingle")))
     # Of two documents, the smaller one needs fewer of its rarest shingles to meet the other.
     indexed = F.col("at") <= F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent))
-    first = postings.where(indexed).groupBy("shingle").agg(F.min(F.struct("n", "name", "at")).alias("first"))
+    # The leader of a column has the commonest shingles: an original has those of its copies, a copy also has its own edits.
+    first = postings.where(indexed).groupBy("shingle").agg(F.max(F.struct("core", "name", "n", "at")).alias("first"))
     at = new_work_dir(spark, "postings")
-    (postings.withColumn("indexed", indexed).join(first, "shingle")
-     .where(F.struct("n", "name") > F.struct("first.n", "first.name")).write.parquet(at))
+    postings.withColumn("indexed", indexed).drop("core").join(first, "shingle").where("name <> first.name").write.parquet(at)
     shared = spark.read.parquet(at)
 
     def may_reach(x: str, y: str) -> Column:
         """Bounds on the overlap of documents x and y from their sizes and where their first common shingle stands."""
         rest = F.least(F.col(f"{x}.n") - F.col(f"{x}.at"), F.col(f"{y}.n") - F.col(f"{y}.at"))
-        return (100 * F.col(f"{x}.n") >= percent * F.col(f"{y}.n")) & _enough(percent, rest, F.col(f"{x}.n"), F.col(f"{y}.n"))
+        sizes = 100 * F.least(f"{x}.n", f"{y}.n") >= percent * F.greatest(f"{x}.n", f"{y}.n")
+        return sizes & _enough(percent, rest, F.col(f"{x}.n"), F.col(f"{y}.n"))
 
     pairs = (shared.select("first", F.struct("n", "name", "at").alias("own")).where(may_reach("first", "own"))
-             .select(F.col("first.name").alias("a"), F.col("own.name").alias("b")).distinct())
+             .groupBy(F.col("own.name").alias("b"), F.col("first.name").alias("a")).count()
+             .groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")))
     links = _verified(pairs, docs, summaries, key, text, words, percent).checkpoint()
     groups = components(links)
 
-    apart = (shared.select("shingle", "name", "n", "at", "indexed").join(groups.withColumnRenamed("node", "name"), "name", "left")
+    leaders = shared.select("shingle", "first.name", "first.n", "first.at", F.lit(True).alias("indexed")).distinct()
+    apart = (shared.select("shingle", "name", "n", "at", "indexed").union(leaders).join(groups.withColumnRenamed("node", "name"), "name", "left")
              .withColumn("component", F.coalesce("component", "name")))
     mixed = apart.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
     apart = apart.join(mixed, "shingle").select("shingle", "component", "indexed", F.struct("n", "name", "at").alias("own")).checkpoint()
