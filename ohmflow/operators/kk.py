@@ -140,11 +140,12 @@ RESULT_FIELDS = [
 ]
 
 
-def gather_spectra(points: DataFrame, keys, extra=()) -> DataFrame:
+def gather_spectra(points: DataFrame, keys, extra=(), keep_equal: bool = False) -> DataFrame:
     """One row per spectrum: sorted arrays of its usable points (freq > 0, parts present).
 
     Spectra with no usable point keep a row with empty arrays, so they are
-    reported rather than lost. Duplicate ``point_idx`` rows are kept once.
+    reported rather than lost. Equal points are
+    kept once unless ``keep_equal``.
     ``n_nonpositive`` counts complete points whose frequency is not positive.
     """
     keys, extra = list(keys), list(extra)
@@ -162,10 +163,11 @@ def gather_spectra(points: DataFrame, keys, extra=()) -> DataFrame:
     # includes the hash column and so reuses this partitioning: one exchange.
     width = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = points.withColumn("_spread", F.xxhash64(*[F.col(k) for k in keys]))
+    collected = F.collect_list(F.when(ok, pt))
     grouped = spread.repartition(width, "_spread").groupBy("_spread", *keys).agg(
         *[F.max(c).alias(c) for c in extra],
         F.count_if(complete & (F.col("freq_hz") <= 0)).alias("n_nonpositive"),
-        F.array_sort(F.array_distinct(F.collect_list(F.when(ok, pt)))).alias("_pts"))
+        F.array_sort(collected if keep_equal else F.array_distinct(collected)).alias("_pts"))
     return grouped.select(
         *keys, *extra, "n_nonpositive",
         F.transform("_pts", lambda p: p["i"]).alias("point_idx"),
@@ -175,7 +177,7 @@ def gather_spectra(points: DataFrame, keys, extra=()) -> DataFrame:
 
 
 def kk_test(points: DataFrame, keys, mode: str = "fixed", m: int | None = None,
-            extra=(), reject_nonpositive: bool = False) -> DataFrame:
+            extra=(), reject_nonpositive: bool = False, keep_equal: bool = False) -> DataFrame:
     """Kramers-Kronig results, one row per spectrum of ``points``.
 
     ``mode`` is ``fixed`` (``m`` RC elements, unweighted, default 25) or
@@ -184,10 +186,11 @@ def kk_test(points: DataFrame, keys, mode: str = "fixed", m: int | None = None,
     ``extra``, m, mu, kk_score, coefs, the arrays of the usable points and
     their fitted values, and error. With ``reject_nonpositive`` a spectrum
     holding a point at frequency <= 0 is rejected instead of skipping the point.
+    ``keep_equal`` counts measurements that agree in every value each.
     """
     keys, extra = list(keys), list(extra)
     m = m or (FIXED_ORDER if mode == "fixed" else AUTO_MAX_ORDER)
-    gathered = gather_spectra(points, keys, extra)
+    gathered = gather_spectra(points, keys, extra, keep_equal)
     passthrough = [f for f in gathered.schema.fields if f.name in keys + extra]
     schema = StructType(passthrough + RESULT_FIELDS)
     names = [f.name for f in passthrough]

@@ -13,7 +13,6 @@ from ohmflow.operators.spectra import (model_specs, predict_models, smooth_grid,
                                        usable_point)
 from ohmflow.operators.summary import complete_means, rank_points
 from ohmflow.plans.common import current_points, summary_of, write_and_read
-from ohmflow.plans.validation import trimmed_average_spectra
 from ohmflow.sources import tables
 
 SPECTRUM = ["spectrum_id"]
@@ -95,7 +94,7 @@ def arrhenius_conductivity(spark, data_dir, param: str = "R1"):
         "temp_max_c", "ea_ev", "ln_prefactor", "r2")
 
 
-def bode_fit_table(points: DataFrame, fits: DataFrame, keys, specs) -> DataFrame:
+def bode_fit_table(points: DataFrame, fits: DataFrame, keys, specs, with_params: bool = False) -> DataFrame:
     """Measured and fitted magnitude and phase at every point.
 
     ``points`` has ``keys``, ``point_idx``, ``freq_hz``, ``z_re``, ``z_im`` and
@@ -112,17 +111,26 @@ def bode_fit_table(points: DataFrame, fits: DataFrame, keys, specs) -> DataFrame
         "fit_im", F.when(ok, F.col("_im")))
     mod, phz = rect_to_polar("z_re", "z_im")
     fmod, fphz = rect_to_polar("fit_re", "fit_im")
+    values = [F.col("params")] if with_params else []
     return rows.select(*keys, "model_name", "point_idx", "freq_hz", "kept",
                        mod.alias("z_mod"), phz.alias("z_phz"),
-                       fmod.alias("fit_mod"), fphz.alias("fit_phz"))
+                       fmod.alias("fit_mod"), fphz.alias("fit_phz"), *values)
 
 
 def fit_bode_comparison(spark, data_dir, percent: float = 10.0):
-    """Fit each model to the trimmed spectra; compare at every usable point."""
+    """Fit each model to the trimmed spectra; compare at every measured point.
+
+    Points that cannot be used stay without a fit; a frequency of 0 or less
+    rejects its spectrum, as in the other fits.
+    """
     specs = specs_named(spark, data_dir)
-    usable = tables.rect_spectra(spark, data_dir).filter(usable_point())
-    flagged = trim_ends(usable, SPECTRUM, percent, flag_only=True)
-    fits = FT.fit_circuits(flagged.filter("kept"), SPECTRUM, specs)
+    columns = [*SPECTRUM, "point_idx", "freq_hz", "z_re", "z_im"]
+    points = tables.rect_spectra(spark, data_dir).select(*columns)
+    usable = F.coalesce(usable_point(), F.lit(False))
+    flagged = trim_ends(points.filter(usable), SPECTRUM, percent, flag_only=True).select(*columns, "kept")
+    flagged = flagged.union(points.filter(~usable).withColumn("kept", F.lit(False)))
+    to_fit = flagged.withColumn("freq_hz", F.when(F.col("kept") | (F.col("freq_hz") <= 0), F.col("freq_hz")))
+    fits = FT.fit_circuits(to_fit, SPECTRUM, specs)
     fits = write_and_read(fits, spark, "trimmed_fits")
     return bode_fit_table(flagged.select(*SPECTRUM, "point_idx", "freq_hz", "z_re", "z_im", "kept"),
                           fits, SPECTRUM, specs)
@@ -155,19 +163,14 @@ def analyze_trimmed_tables(spark, data_dir, percent: float = 10.0) -> dict:
     """Trim, score (automatic KK) and fit (default interface) every averaged spectrum."""
     specs = specs_named(spark, data_dir, [INTERFACE_DEFAULT])
     summary = summary_of(spark, data_dir)
-    full = write_and_read(average_spectra(summary), spark, "avg_spectra")
-    trimmed = write_and_read(trimmed_average_spectra(summary, percent), spark, "trimmed_spectra")
+    full = average_spectra(summary)
+    full = write_and_read(trim_ends(full, AVERAGE, percent, flag_only=True), spark, "flagged_averages")
+    trimmed = full.filter("kept").drop("kept", "pos")
     kk = write_and_read(KK.kk_test(trimmed, AVERAGE, "auto", reject_nonpositive=True),
                         spark, "trimmed_kk")
     fits = write_and_read(FT.fit_circuits(trimmed, AVERAGE, specs), spark, "trimmed_fits")
-    residuals = KK.kk_points(kk, AVERAGE, percent=True)
-    # Bode data over the full spectrum: trimmed-off points keep no prediction.
-    kept = trimmed.select(*AVERAGE, "freq_hz").withColumn("kept", F.lit(True))
-    flagged = join_keys(full, kept.withColumnRenamed("freq_hz", "_f"), AVERAGE, "left")
-    flagged = flagged.filter(F.col("_f").isNull() | (F.col("_f") == F.col("freq_hz")))
-    flagged = (flagged.groupBy(*AVERAGE, "point_idx", "freq_hz", "z_re", "z_im")
-               .agg(F.max(F.coalesce("kept", F.lit(False))).alias("kept")))
-    bode = bode_fit_table(flagged, fits, AVERAGE, specs)
+    residuals = write_and_read(KK.kk_points(kk, AVERAGE, percent=True), spark, "trimmed_residuals")
+    bode = write_and_read(bode_fit_table(full, fits, AVERAGE, specs, with_params=True), spark, "trimmed_bode")
     report = join_keys(
         KK.kk_summary(kk, AVERAGE, with_verdict=False).withColumnRenamed("error", "kk_error"),
         fits.select(*AVERAGE, "model_name", "params", "sse", "converged",
@@ -180,9 +183,15 @@ def analyze_trimmed(spark, data_dir):
     return analyze_trimmed_tables(spark, data_dir)["report"]
 
 
+def trimmed_average_fits(spark, data_dir):
+    """Measured and fitted magnitude of every trimmed average; excluded points stay without a fit."""
+    bode = analyze_trimmed_tables(spark, data_dir)["bode"]
+    return bode.select(*AVERAGE, "point_idx", "freq_hz", "z_mod", (~F.col("kept")).alias("excluded"), "fit_mod", "params")
+
+
 def trial_points(current: DataFrame) -> DataFrame:
     """Every trial cleaned of incomplete rows, renumbered and in rectangular form."""
-    rows = current.filter(complete_point())
+    rows = current.filter(complete_point() & (F.col("freq_hz") > 0))
     rows = rank_points(rows, ["path"], sweep_order_columns(), "pos")
     re, im = polar_to_rect("z_mod", "z_phz")
     return rows.select("path", "sample_id", "temp_c", F.col("pos").alias("point_idx"),
@@ -206,14 +215,15 @@ def analyze_trials_tables(spark, data_dir, n_grid: int = 200) -> dict:
     grid = predict_models(grid, specs, out=("_re", "_im"))
     fmod, fphz = rect_to_polar("_re", "_im")
     smooth = grid.select("path", "model_name", "grid_idx", "freq_hz",
-                         fmod.alias("fit_mod"), fphz.alias("fit_phz"))
+                         fmod.alias("fit_mod"), fphz.alias("fit_phz"), "params")
+    smooth = write_and_read(smooth, spark, "trial_curves")
+    residuals = write_and_read(KK.kk_points(kk, keys, percent=True), spark, "trial_residuals")
     report = join_keys(
         KK.kk_summary(kk, keys, ["sample_id", "temp_c"], with_verdict=False)
         .withColumnRenamed("error", "kk_error"),
         fits.select("path", "model_name", "params", "sse", "converged",
                     F.col("error").alias("fit_error")), keys, "left")
-    return {"report": report, "kk": kk, "fits": fits, "smooth": smooth,
-            "residuals": KK.kk_points(kk, keys, percent=True)}
+    return {"report": report, "kk": kk, "fits": fits, "smooth": smooth, "residuals": residuals}
 
 
 def analyze_trials(spark, data_dir):
@@ -221,7 +231,13 @@ def analyze_trials(spark, data_dir):
     return analyze_trials_tables(spark, data_dir)["report"]
 
 
-__all__ = ["specs_named", "join_keys", "fit_spectra", "fit_interface_bounded",
+def trial_fit_curves(spark, data_dir):
+    """The 200-point curve of the Randles-type circuit fitted to every single trial."""
+    curves = analyze_trials_tables(spark, data_dir)["smooth"]
+    return curves.select("path", "grid_idx", "freq_hz", "fit_mod", "params")
+
+
+__all__ = ["trimmed_average_fits", "trial_fit_curves", "specs_named", "join_keys", "fit_spectra", "fit_interface_bounded",
            "fit_interface_default", "fit_randles_bounded", "fit_parameter_report", "fit_rejects",
            "fit_quality_summary", "arrhenius_conductivity",
            "bode_fit_table", "fit_bode_comparison", "average_spectra", "analyze_average_tables",

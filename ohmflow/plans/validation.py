@@ -72,7 +72,7 @@ def trial_spectra(current: DataFrame, temp_c: int | None = TRIAL_TEMPERATURE_C,
 
 def kk_trial_scores(spark, data_dir):
     results = KK.kk_test(trial_spectra(current_points(spark, data_dir)), ["path"], "auto",
-                         extra=["sample_id"])
+                         extra=["sample_id"], keep_equal=True)
     return KK.kk_summary(results, ["path"], ["sample_id"], with_verdict=False)
 
 
@@ -86,15 +86,31 @@ def trimmed_average_spectra(summary: DataFrame, percent: float = 10.0) -> DataFr
 
 
 def kk_trimmed_averages(spark, data_dir):
-    spectra = trimmed_average_spectra(summary_of(spark, data_dir))
+    """Automatic KK test of the trimmed averages; a group without a complete average keeps an error row."""
+    averages = write_and_read(summary_of(spark, data_dir), spark, "averages")
+    spectra = trimmed_average_spectra(averages)
     keys = ["sample_id", "temp_c"]
-    counts = spectra.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_kept"))
+    kept = spectra.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_kept"))
+    every = averages.select(*keys).distinct()
+    counts = every.join(kept, [every.sample_id == kept.sample_id, every.temp_c.eqNullSafe(kept.temp_c)], "left").select(
+        every.sample_id, every.temp_c, F.coalesce("n_kept", F.lit(0).cast("long")).alias("n_kept"))
     results = KK.kk_test(spectra, keys, "auto", reject_nonpositive=True)
     summary = KK.kk_summary(results, keys, with_verdict=False)
-    joined = summary.join(counts, [summary.sample_id == counts.sample_id,
-                                   summary.temp_c.eqNullSafe(counts.temp_c)])
-    return joined.select(summary.sample_id, summary.temp_c, "n_kept", "m", "mu",
-                         "kk_score", "error")
+    joined = counts.join(summary, [summary.sample_id == counts.sample_id,
+                                   summary.temp_c.eqNullSafe(counts.temp_c)], "left")
+    error = F.when(F.col("n_kept") == 0, "no_points").otherwise(F.col("error"))
+    return joined.select(counts.sample_id, counts.temp_c, "n_kept", "m", "mu",
+                         "kk_score", error.alias("error"))
+
+
+def trial_kk_residuals(spark, data_dir):
+    """Percent residuals of the automatic KK test at every point of every single trial."""
+    trials = trial_spectra(current_points(spark, data_dir), temp_c=None)
+    trials = trials.filter((F.col("freq_hz") > 0) | F.col("freq_hz").isNull())
+    results = write_and_read(KK.kk_test(trials, ["path"], "auto", keep_equal=True), spark, "trial_kk_results")
+    write_and_read(results.filter(F.col("error").isNotNull()).select("path", "error"), spark, "untested_trials")
+    residuals = KK.kk_points(results, ["path"], percent=True).withColumnsRenamed({"res_re": "res_re_pct", "res_im": "res_im_pct"})
+    return write_and_read(residuals.drop("fit_re", "fit_im"), spark, "trial_kk_residuals")
 
 
 def kk_verdict_summary(spark, data_dir):

@@ -113,7 +113,8 @@ def nested_status(sections: DataFrame, samples: DataFrame) -> DataFrame:
     known = samples.select(F.col("sample_id").alias("sample_dir"),
                            F.lit(True).alias("_known")).distinct()
     s = sections.join(known, "sample_dir", "left")
-    has_cols = (F.col("freq_pos") > 0) & (F.col("mod_pos") > 0) & (F.col("phz_pos") > 0)
+    # A file that ends at its marker has no header, so no positions either.
+    has_cols = F.least(*(F.coalesce(c, F.lit(0)) for c in ("freq_pos", "mod_pos", "phz_pos"))) > 0
     status = (F.when(~is_dta_name("file_name"), "not_dta")
               .when(F.col("_known").isNull(), "wrong_depth")
               .when(~is_eis_name("file_name"), "excluded_name")

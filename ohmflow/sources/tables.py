@@ -49,3 +49,11 @@ def rect_spectra(spark, data_dir):
 
 def circuit_models(spark, data_dir):
     return read_table(spark, data_dir, "circuit_models")
+
+
+def series_points(spark, data_dir):
+    return read_table(spark, data_dir, "series_points")
+
+
+def instruments(spark, data_dir):
+    return read_table(spark, data_dir, "instruments")

@@ -89,7 +89,7 @@ def workbook_summary_rows(cells: DataFrame) -> DataFrame:
     """Averages sheets read back as summary rows; rows without a frequency dropped."""
     rows = complete_data_rows(cells, ["Averages"])
     values = [parse_number(f"v{k + 1}").alias(name) for k, name in enumerate(SUMMARY_FIELDS)]
-    temp = F.nullif(F.regexp_extract("label", r"([0-9]+)", 1), F.lit("")).try_cast("int")
+    temp = F.nullif(F.regexp_extract("label", r"Temp_([0-9]+)C", 1), F.lit("")).try_cast("int")
     out = rows.select("path", path_part("path", 2).alias("sample_id"), "block_idx", "row_idx",
                       temp.alias("temp_c"), *values)
     return out.filter(F.col("freq_hz").isNotNull())
