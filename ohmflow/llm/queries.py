@@ -25,9 +25,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score"))
 
 
+#: Labels up to this number (about 50 MB) are sent to all tasks; more are joined by a shuffle.
+SENT_LABELS = 2_000_000
+
+
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``text`` and ``toxic`` of the documents that learning may use; a document with several labels counts once, as toxic if any says so."""
     labels = labels.where(_fold("doc_id", 4) != 2).groupBy("doc_id").agg(F.max("toxic").alias("toxic")).where("toxic is not null")
+    if labels.count() <= SENT_LABELS:
+        labels = F.broadcast(labels)
     return docs.where(_fold("doc_id", 4) != 2).select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
 
 

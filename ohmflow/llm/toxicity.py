@@ -32,6 +32,8 @@ WORD_BITS, PAIR_BITS, PAIR_STEP = 19, 19, 40503
 #: Shared observations that stand beside a class's own counts of an expression.
 BACKOFF = 4.0
 CLASSES = ("ordinary", "toxic")
+#: Cells that are sent to the driver in one row.
+SLICE = 1 << 15
 #: Words of a passage whose own ratio counts beside that of the whole text.
 PASSAGE = 4
 RATIO = StructType([StructField(c, DoubleType()) for c in ("ratio", "peak", "words")])
@@ -95,12 +97,17 @@ def _tables(pairs: DataFrame) -> ToxicityModel:
         row(0, word, lambda n: F.least(n, one)), row(1, before, lambda n: n),
         row(2, F.when(repeated, _pair_cell(before, word)), lambda n: F.greatest(n - 1, zero)))).alias("x"))
         .select("x.*").where("cell >= 0")
-        .groupBy("role", "cell").agg(*(F.sum(c).cast("float").alias(c) for c in CLASSES)).toPandas())
-    tables = []
-    for role, bits in enumerate((WORD_BITS, WORD_BITS, PAIR_BITS)):
-        own, table = sums[sums["role"] == role], np.zeros((2, 1 << bits), np.float32)
-        table[:, own["cell"]] = own[list(CLASSES)].to_numpy().T
-        tables.append(table)
+        .groupBy("role", "cell").agg(*(F.sum(c).cast("float").alias(c) for c in CLASSES))
+        .withColumn("slice", F.floor(F.col("cell") / SLICE).cast("int")))
+
+    def pack(part: pa.Table) -> pa.Table:
+        counts = np.zeros((2, SLICE), np.float32)
+        counts[:, part["cell"].to_numpy() % SLICE] = [part[c].to_numpy() for c in CLASSES]
+        return pa.table({"role": part["role"][:1], "slice": part["slice"][:1], "counts": [counts.tobytes()]})
+
+    tables = [np.zeros((2, 1 << bits), np.float32) for bits in (WORD_BITS, WORD_BITS, PAIR_BITS)]
+    for r in sums.groupBy("role", "slice").applyInArrow(pack, "role int, slice int, counts binary").collect():
+        tables[r["role"]][:, r["slice"] * SLICE:(r["slice"] + 1) * SLICE] = np.frombuffer(r["counts"], np.float32).reshape(2, SLICE)
     return ToxicityModel(*tables, ())
 
 
