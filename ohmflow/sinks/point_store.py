@@ -14,7 +14,9 @@ Landings are merged batch by batch:
    even when one path's rows fall in several groups.
 
 Every step rewrites only touched buckets and is idempotent, so a replayed
-batch leaves all tables unchanged.
+batch leaves all tables unchanged. The path-bucketed table is written last: after
+a stop between two writes, the replay still sees each path's earlier rows and
+takes them out of the groups that the path has left.
 """
 
 from __future__ import annotations
@@ -84,9 +86,10 @@ class PointStore:
         # The write below replaces files that ``staged`` reads; cut the lineage
         # first. A first merge reads no stored files and needs no cut.
         staged = staged.checkpoint(eager=True) if had_rows else staged
-        self.by_path.overwrite_buckets(staged.filter(F.col(_ROLE) != "old"), buckets)
         if self.keep_summary:
             self._merge_groups(staged, paths)
+        # Last, since a replay finds in this table which groups a path has left.
+        self.by_path.overwrite_buckets(staged.filter(F.col(_ROLE) != "old"), buckets)
 
     def _merge_groups(self, staged: DataFrame, paths: DataFrame) -> None:
         cols = self.schema.fieldNames()

@@ -94,6 +94,28 @@ def test_replayed_batch_changes_nothing(spark, sf0001, tmp_path):
     assert store.points().count() == current_rows(points).count()
 
 
+@pytest.mark.parametrize("table", ["by_group", "summary", "by_path"])
+def test_merge_stopped_before_a_write_is_mended_by_its_replay(spark, sf0001, tmp_path, monkeypatch, table):
+    """A sweep that moves to another temperature counts in its new group only."""
+    points = tables.sweep_points(spark, sf0001)
+    path = points.where("temp_c is not null").agg(F.min("path")).first()[0]
+    moved = (current_rows(points).where(F.col("path") == path).withColumn("temp_c", F.col("temp_c") + 20)
+             .withColumn("ingested_at", F.expr("ingested_at + interval 9999 days")).select(*points.columns))
+    store = PointStore(spark, str(tmp_path / "store"), points.schema, n_buckets=4, keep_summary=True)
+    store.merge(points)
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(getattr(store, table), "overwrite_buckets", stop)
+        with pytest.raises(InterruptedError):
+            store.merge(moved)
+    store.merge(moved)
+    expected = replicate_stats(eis_rows(current_rows(points.unionByName(moved))))
+    assert_same_rows(rows(store.summary_rows(), SUMMARY_COLUMNS), rows(expected, SUMMARY_COLUMNS), SUMMARY_COLUMNS)
+
+
 def test_kk_stream_equals_batch(spark, sf0001, tmp_path):
     spectra = tables.rect_spectra(spark, sf0001)
     src = str(tmp_path / "src")
