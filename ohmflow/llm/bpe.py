@@ -299,7 +299,43 @@ def _ranges(begin: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(total[-1] if len(total) else 0) + np.repeat(begin - total + counts, counts)
 
 
-_encoders: dict[int, Encoder] = {}
+#: The encoder of this worker process. A later job's vocabulary replaces it, so a long session keeps one table of words.
+_current: list[Encoder] = []
+
+
+def _encoder(vocabulary: Vocabulary) -> Encoder:
+    if not _current or _current[0].v is not vocabulary:
+        _current[:] = []
+        _current.append(Encoder(vocabulary))
+    return _current[0]
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, text: str, keep: list[str], ids: str) -> Iterator[pa.RecordBatch]:
+    encoder = _encoder(vocabulary)
+    for batch in batches:
+        for part, _, _ in blocks(batch, text):
+            tokens, offsets = encoder.encode(pc.fill_null(part.column(text), "").to_pylist())
+            column = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(tokens))
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), column], names=[*keep, ids])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], strings: list[str], ids: str, keep: list[str], decoded: str) -> Iterator[pa.RecordBatch]:
+    table = pa.array([s or None for s in strings])
+    for batch in batches:
+        for first in range(0, batch.num_rows, 500):
+            part = batch.slice(first, 500)
+            lists = part.column(ids)
+            known = pc.and_(pc.greater_equal(lists.flatten(), 0), pc.less(lists.flatten(), len(table)))
+            tokens = table.take(pc.if_else(known, lists.flatten(), None))
+            lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+            if tokens.null_count:
+                valid = tokens.is_valid().to_numpy(zero_copy_only=False)
+                kept = np.concatenate([[0], np.cumsum(valid)])
+                offsets, tokens = kept[np.concatenate([[0], np.cumsum(lengths)])], tokens.drop_null()
+            else:
+                offsets = np.concatenate([[0], np.cumsum(lengths)])
+            text = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), tokens), " ")
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), text], names=[*keep, decoded])
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -307,16 +343,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     keep = [c for c in docs.columns if c != ids]
     schema = StructType([docs.schema[c] for c in keep] + [StructField(ids, ArrayType(IntegerType()))])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.get(id(shared.value)) or _encoders.setdefault(id(shared.value), Encoder(shared.value))
-        for batch in batches:
-            for part, _, _ in blocks(batch, text):
-                tokens, offsets = encoder.encode(pc.fill_null(part.column(text), "").to_pylist())
-                column = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(tokens))
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), column], names=schema.names)
-
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(lambda batches: _encoded(batches, shared.value, text, keep, ids), schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -328,23 +355,19 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids", decoded
     strings = encoded.sparkSession.sparkContext.broadcast(vocabulary.strings)
     keep = [c for c in encoded.columns if c != decoded]
     schema = StructType([encoded.schema[c] for c in keep] + [StructField(decoded, StringType())])
+    return encoded.mapInArrow(lambda batches: _decoded(batches, strings.value, ids, keep, decoded), schema)
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """Replace every text by its token ids and the text that these decode to.
+
+    Gives what ``encode`` and then ``decode`` give, in one Python process for a task instead of two.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    keep = [c for c in docs.columns if c not in (text, ids, decoded)]
+    schema = StructType([docs.schema[c] for c in keep] + [StructField(ids, ArrayType(IntegerType())), StructField(decoded, StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.array([s or None for s in strings.value])
-        for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                lists = part.column(ids)
-                known = pc.and_(pc.greater_equal(lists.flatten(), 0), pc.less(lists.flatten(), len(table)))
-                tokens = table.take(pc.if_else(known, lists.flatten(), None))
-                lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-                if tokens.null_count:
-                    valid = tokens.is_valid().to_numpy(zero_copy_only=False)
-                    kept = np.concatenate([[0], np.cumsum(valid)])
-                    offsets, tokens = kept[np.concatenate([[0], np.cumsum(lengths)])], tokens.drop_null()
-                else:
-                    offsets = np.concatenate([[0], np.cumsum(lengths)])
-                text = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), tokens), " ")
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), text], names=schema.names)
-
-    return encoded.mapInArrow(run, schema)
+        return _decoded(_encoded(batches, shared.value, text, keep, ids), shared.value.strings, ids, [*keep, ids], decoded)
+
+    return docs.mapInArrow(run, schema)

@@ -57,7 +57,7 @@ def encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str | None
     the folder that the environment variable TOKENIZER_DIR names.
     """
     tables = bpe.load_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    encoded = bpe.decode(bpe.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), tables).drop("text"), tables)
+    encoded = bpe.encode_and_decode(_table(spark, data_dir, "documents").select("doc_id", "text"), tables)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
