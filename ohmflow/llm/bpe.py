@@ -362,6 +362,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text
     """Replace every text by its token ids and the text that these decode to.
 
     Gives what ``encode`` and then ``decode`` give, in one Python process for a task instead of two.
+    Columns of ``docs`` with the names of added ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     keep = [c for c in docs.columns if c not in (text, ids, decoded)]

@@ -72,7 +72,7 @@ def test_bpe_matches_the_tokenizers_library(spark, vocabulary_path):
     docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], DOCS)
     rows = bpe.decode(bpe.encode(docs, vocabulary), vocabulary).collect()
     at_once = bpe.encode_and_decode(docs, vocabulary)
-    assert at_once.columns == [c for c in docs.columns if c != "text"] + ["ids", "decoded"]
+    assert at_once.columns == ["doc_id", "score", "ids", "decoded"]
     assert sorted(map(tuple, at_once.select("ids", "decoded").collect())) == sorted((r["ids"], r["decoded"]) for r in rows)
     assert len(rows) == len(texts)
     for r in rows:
