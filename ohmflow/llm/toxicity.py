@@ -7,8 +7,9 @@ text add nothing. Both levels back off to counts that the classes share, so an
 expression that was seen a few times says little. The shared part of the two
 likelihoods cancels out, so only how much likelier an expression is in either
 class is computed. A document's score compares its log-likelihoods, divided by
-its length, does the same for its most toxic passage, and is calibrated to a probability on documents that were not
-counted.
+its length, and weighs its most toxic single word beside them, since an insult
+among hundreds of ordinary words hardly moves the mean. The score is calibrated
+to a probability on documents that were not counted.
 
 Words are counted by hashed cells in Spark over all labelled documents; only
 tables of a fixed number of cells are sent to the tasks. Texts that are null or
@@ -28,14 +29,12 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ohmflow.llm.text_blocks import ALPHANUMERIC, blocks, sums_by_text, with_columns, word_hashes
 
-WORD_BITS, PAIR_BITS, PAIR_STEP = 19, 19, 40503
+WORD_BITS, PAIR_BITS, PAIR_STEP = 20, 19, 40503
 #: Shared observations that stand beside a class's own counts of an expression.
 BACKOFF = 4.0
 CLASSES = ("ordinary", "toxic")
 #: Cells that are sent to the driver in one row.
 SLICE = 1 << 15
-#: Words of a passage whose own ratio counts beside that of the whole text.
-PASSAGE = 4
 RATIO = StructType([StructField(c, DoubleType()) for c in ("ratio", "peak", "words")])
 
 
@@ -121,7 +120,11 @@ def _likelier(own: np.ndarray, share: np.ndarray, below: np.ndarray | float) ->
 
 
 def _ratios(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
-    """Add each text's mean log-likelihood ratio of toxic to ordinary, and its number of words."""
+    """Add each text's mean log-likelihood ratio of toxic to ordinary, the largest of a single word, and its number of words.
+
+    The largest is taken over single words and not over pairs, because copies
+    of one text can repeat a pair but add nothing to the count of a word.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
@@ -135,19 +138,16 @@ def _ratios(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
         share = model.context[:, before] + BACKOFF * overall
         logs = np.log(np.where(follows, _likelier(model.pair[:, pairs], share, alone), alone))
         n, ratio = np.diff(starts), logs[1] - logs[0]
-        sums, text = np.concatenate([[0], np.cumsum(ratio, dtype=float)]), np.repeat(starts[:-1], n)
-        here = np.arange(len(ratio))
-        passages = (sums[1:] - sums[np.maximum(here + 1 - PASSAGE, text)]) / PASSAGE
         peak = np.zeros(len(n))
         if len(ratio):
-            peak[n > 0] = np.maximum.reduceat(passages, starts[:-1][n > 0])
+            peak[n > 0] = np.maximum.reduceat(np.log(alone[1] / alone[0]), starts[:-1][n > 0])
         return {"ratio": sums_by_text(ratio, starts) / np.maximum(n, 1), "peak": peak, "words": n.astype(float)}
 
     return with_columns(docs, text, RATIO, score)
 
 
 def _features(ratio, peak, words, log1p, sqrt) -> list:
-    """What the calibration weighs: the length-normalised ratio of the text and of its most toxic passage, and the certainty that length gives."""
+    """What the calibration weighs: the length-normalised ratio of the text and of its most toxic word, and the certainty that length gives."""
     return [ratio, ratio * sqrt(words), log1p(words), peak, peak * log1p(words)]
 
 
