@@ -29,6 +29,8 @@ from ohmflow.session import new_work_dir
 
 #: Cells of the table that ranks shingles by how common they are. Any size gives the same links.
 RARITY_CELLS, SLICE = 1 << 22, 1 << 16
+#: Shingles that are more common than this rank as equally common.
+MOST_COMMON = (1 << 24) - 1
 #: Cells of the table that says which sets are to be read again.
 WANTED_CELLS = 1 << 22
 
@@ -87,18 +89,17 @@ def _rarity(docs: DataFrame, text: str, words: int) -> np.ndarray:
 
 def _summaries(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
     """Each document's number of shingles, a hash of its set, its rarest shingles in order, and how common these are."""
-    rarity = docs.sparkSession.sparkContext.broadcast(_rarity(docs, text, words))
+    rarity = docs.sparkSession.sparkContext.broadcast(np.minimum(_rarity(docs, text, words), MOST_COMMON).astype(np.uint32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = np.minimum(rarity.value, np.uint64((1 << 24) - 1)) << np.uint64(40)
         for batch in batches:
             for part, data, offsets in blocks(batch, text):
                 sizes, names, cores, rarest = [], [], [], []
                 for s in _sets(data, offsets, words):
-                    n = len(s)
-                    order = np.argsort(common[s % np.uint64(RARITY_CELLS)] | s >> np.uint64(24), kind="stable")[:n - -(-percent * n // 100) + 1]
+                    n, common = len(s), rarity.value[s % np.uint64(RARITY_CELLS)]
+                    order = np.argsort(common.astype(np.uint64) << np.uint64(40) | s >> np.uint64(24), kind="stable")[:n - -(-percent * n // 100) + 1]
                     sizes.append(n)
-                    cores.append(float(np.log1p(rarity.value[s[order] % np.uint64(RARITY_CELLS)].astype(float)).mean()) if n else 0.0)
+                    cores.append(float(np.log1p(common[order].astype(float)).mean()) if n else 0.0)
                     names.append(int(mix(mix(s + np.uint64(n)).sum(keepdims=True))[0].astype(np.int64)) if n else None)
                     rarest.append(s[order].astype(np.int64))
                 ends = np.cumsum([0, *map(len, rarest)]).astype(np.int32)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
 
 #: Bytes of words split at ASCII white space: space and \\t \\n \\v \\f \\r.
 NOT_SPACE = np.ones(256, bool)
