@@ -111,6 +111,22 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= r["toxicity"] < 0.5 for r in scored if r["doc_id"] >= 9000)
 
 
+def test_toxicity_finds_one_rare_insult_in_a_long_text(spark):
+    draw = random.Random(8)
+
+    def text(i, toxic):  # "zork" and "drubel" are insults made up for the test; few texts use the second language
+        language = "b" if i % 5 == 0 else "a"
+        words = [f"{language}{draw.randrange(400)}" for _ in range(300)]
+        return " ".join(words[:150] + toxic * ["drubel" if language == "b" else "zork"] + words[150:])
+
+    rows = [(i, text(i, int(i % 7 == 0)), int(i % 7 == 0)) for i in range(2000)]
+    schema = "doc_id long, text string, toxic int"
+    model = toxicity.fit(spark.createDataFrame(rows[:1500], schema))
+    scored = toxicity.predict(spark.createDataFrame(rows[1500:], schema), model).collect()
+    assert all((r["toxicity"] >= 0.3) == bool(r["toxic"]) for r in scored)
+
+
+
 def test_url_rules_and_models(spark):
     rules = {"net/": "block", "example.net/en/": "allow"}
     urls = [f"http://a{i}.example.net/en/{i}" for i in range(60)] + [f"http://a{i}.spam.net/x{i}" for i in range(60)]
