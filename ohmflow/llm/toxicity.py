@@ -11,10 +11,11 @@ its length, and weighs its most toxic single word beside them, since an insult
 among hundreds of ordinary words hardly moves the mean. The score is calibrated
 to a probability on documents that were not counted.
 
-Words are counted by hashed cells in Spark over all labelled documents; only
-tables of a fixed number of cells are sent to the tasks. Texts that are null or
-hold no word get the share of toxic documents as their score. Rows with a null
-label are not learned from; without both labels every score is that share.
+Words and pairs are known by 64-bit hashes. Their weights are a stored table
+with a row for each, which is joined with the words and pairs of the documents,
+so what is learned grows with the text. Texts that are null or hold no word get
+the share of toxic documents as their score. Rows with a null label are not
+learned from; without both labels every score is that share.
 """
 
 from __future__ import annotations
@@ -24,126 +25,123 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql import Column, DataFrame, functions as F
 
-from ohmflow.llm.text_blocks import ALPHANUMERIC, blocks, sums_by_text, with_columns, word_hashes
+from ohmflow.llm.term_sums import terms_of, with_sums
+from ohmflow.llm.text_blocks import ALPHANUMERIC, blocks, word_hashes
+from ohmflow.session import new_work_dir
 
-WORD_BITS, PAIR_BITS, PAIR_STEP = 20, 19, 40503
 #: Shared observations that stand beside a class's own counts of an expression.
 BACKOFF = 4.0
 CLASSES = ("ordinary", "toxic")
-#: Cells that are sent to the driver in one row.
-SLICE = 1 << 15
-RATIO = StructType([StructField(c, DoubleType()) for c in ("ratio", "peak", "words")])
+FEATURES = ("ratio", "peak", "words")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    word: np.ndarray      # (2, cells): distinct words before a word, in ordinary and toxic text
-    context: np.ndarray   # (2, cells): counts of a word as the first of a pair
-    pair: np.ndarray      # (2, cells): counts of word pairs, less one
+    weights: DataFrame    # term, weight: log-likelihood ratio of a word, and what a word pair adds to that of its second word
     calibration: tuple[float, ...]
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word cells, whether a word follows another of its text, and where each text's words start."""
-    hashes, starts = word_hashes(data, offsets, ALPHANUMERIC)
-    follows = np.ones(len(hashes), bool)
-    follows[starts[:-1][np.diff(starts) > 0]] = False
-    return (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64), follows, starts
+    """Word hashes, those of the words before them (0 at a text's start), and where each text's words start."""
+    words, starts = word_hashes(data, offsets, ALPHANUMERIC)
+    words = words.view(np.int64)
+    before = np.roll(words, 1)
+    before[starts[:-1][np.diff(starts) > 0]] = 0
+    return words, before, starts
 
 
-def _pair_cell(before, word):
-    """Cell of a word pair, from two arrays or two columns of word cells."""
-    return (before * PAIR_STEP + word) % (1 << PAIR_BITS)
+def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Terms of words are odd, those of word pairs even."""
+    words, before, starts = _words(data, offsets)
+    lengths = np.diff(starts)
+    texts, follows = np.repeat(np.arange(len(lengths)), lengths), before != 0
+    turned = (before << 1) | (before < 0)
+    return np.concatenate([words | 1, ((turned ^ words) & ~1)[follows]]), np.concatenate([texts, texts[follows]]), lengths
+
+
+WORD_TERM = "word | 1L"
+PAIR_TERM = "((shiftleft(before, 1) | shiftrightunsigned(before, 63)) ^ word) & ~1L"
 
 
 def count_pairs(labelled: DataFrame) -> DataFrame:
     """How often each word pair occurs in ordinary and toxic text.
 
     ``labelled`` has ``text`` and ``toxic`` (0 or 1). A text's first word pairs
-    with the context -1.
+    with the context 0.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in blocks(batch, "text"):
-                words, follows, starts = _words(data, offsets)
-                if not len(words):
-                    continue
-                before = np.where(follows, np.roll(words, 1), -1)
+                words, before, starts = _words(data, offsets)
                 toxic = np.repeat(part.column("toxic").to_numpy(zero_copy_only=False), np.diff(starts)).astype(np.int64)
-                keys, n = np.unique((before + 1 << WORD_BITS | words) << 1 | toxic, return_counts=True)
-                toxic, keys = keys & 1, keys >> 1
+                order = np.lexsort((toxic, before, words))
+                rows = np.stack([before, words, toxic])[:, order]
+                first = np.flatnonzero(np.append(True, (rows[:, 1:] != rows[:, :-1]).any(0))[:len(words)])
+                n, (before, words, toxic) = np.diff(first, append=len(order)), rows[:, first]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys), pa.array((n * (1 - toxic)).astype(np.int32)), pa.array((n * toxic).astype(np.int32))],
-                    names=["pair", "ordinary", "toxic"])
+                    [pa.array(before), pa.array(words), pa.array((n * (1 - toxic)).astype(np.int32)), pa.array((n * toxic).astype(np.int32))],
+                    names=["before", "word", *CLASSES])
 
     return (labelled.select("text", F.col("toxic").cast("int").alias("toxic"))
-            .mapInArrow(count, "pair long, ordinary int, toxic int")
-            .groupBy("pair").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
-
-
-def _tables(pairs: DataFrame) -> ToxicityModel:
-    """Sum the pair counts into tables of fixed size."""
-    word = F.expr(f"pair & {(1 << WORD_BITS) - 1}")
-    before = F.expr(f"shiftright(pair, {WORD_BITS}) - 1")
-    row = lambda role, cell, count: F.struct(F.lit(role).alias("role"), cell.alias("cell"), *(count(F.col(c)).alias(c) for c in CLASSES))
-    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
-    repeated = (before >= 0) & ((F.col("ordinary") > 1) | (F.col("toxic") > 1))
-    sums = (pairs.select(F.explode(F.array(
-        row(0, word, lambda n: F.least(n, one)), row(1, before, lambda n: n),
-        row(2, F.when(repeated, _pair_cell(before, word)), lambda n: F.greatest(n - 1, zero)))).alias("x"))
-        .select("x.*").where("cell >= 0")
-        .groupBy("role", "cell").agg(*(F.sum(c).cast("float").alias(c) for c in CLASSES))
-        .withColumn("slice", F.floor(F.col("cell") / SLICE).cast("int")))
-
-    def pack(part: pa.Table) -> pa.Table:
-        counts = np.zeros((2, SLICE), np.float32)
-        counts[:, part["cell"].to_numpy() % SLICE] = [part[c].to_numpy() for c in CLASSES]
-        return pa.table({"role": part["role"][:1], "slice": part["slice"][:1], "counts": [counts.tobytes()]})
-
-    tables = [np.zeros((2, 1 << bits), np.float32) for bits in (WORD_BITS, WORD_BITS, PAIR_BITS)]
-    for r in sums.groupBy("role", "slice").applyInArrow(pack, "role int, slice int, counts binary").collect():
-        tables[r["role"]][:, r["slice"] * SLICE:(r["slice"] + 1) * SLICE] = np.frombuffer(r["counts"], np.float32).reshape(2, SLICE)
-    return ToxicityModel(*tables, ())
-
-
-def _likelier(own: np.ndarray, share: np.ndarray, below: np.ndarray | float) -> np.ndarray:
+            .mapInArrow(count, "before long, word long, ordinary int, toxic int")
+            .groupBy("before", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
+
+
+def _likelier(own: list[Column], share: list[Column], below: list[Column]) -> list[Column]:
     """How much likelier expressions are in each class than in all text.
 
     ``own`` has their counts and ``share`` the part of all text that each class
-    makes up; ``below`` is the same figure one level down, for the backoff.
+    makes up; ``below`` is the same figure one level down, for the backoff. An
+    expression without counts has the figure one level down.
     """
-    return (own + BACKOFF * below) / (share * own.sum(0) / np.maximum(share.sum(0), 1e-9) + BACKOFF)
-
-
-def _ratios(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
+    return [(o + BACKOFF * b) / (s * (own[0] + own[1]) / (share[0] + share[1]) + BACKOFF) for o, s, b in zip(own, share, below)]
+
+
+def _weights(pairs: DataFrame) -> DataFrame:
+    """The stored table of ``term`` and ``weight``."""
+    spark = pairs.sparkSession
+
+    def row(before: Column, word: Column, count) -> Column:
+        return F.struct(before.alias("before"), word.alias("word"), *(count(F.col(c)).alias(c) for c in CLASSES))
+
+    none, one = F.lit(None).cast("long"), F.lit(1).cast("long")
+    before, word = F.col("before"), F.col("word")
+    # Rows without a context count the different words before a word, those without a word count contexts.
+    repeated = (before != 0) & ((F.col("ordinary") > 1) | (F.col("toxic") > 1))
+    at = new_work_dir(spark, "expressions")
+    (pairs.select(F.explode(F.array(row(none, word, lambda n: F.least(n, one)), F.when(before != 0, row(before, none, lambda n: n)),
+                                    F.when(repeated, row(before, word, lambda n: F.greatest(n - 1, F.lit(0)))))).alias("x"))
+     .where("x is not null").select("x.*").groupBy("before", "word").agg(*(F.sum(c).cast("double").alias(c) for c in CLASSES)).write.parquet(at))
+    counts = spark.read.parquet(at)
+    words = counts.where("before is null").drop("before")
+    total = [(x or 0) + 1 for x in words.agg(*(F.sum(c) for c in CLASSES)).first()]
+    overall = [F.lit(x / sum(total)) for x in total]
+    alone = _likelier([F.col(c) for c in CLASSES], overall, [F.lit(1.0)] * 2)
+    words = words.select("word", *(x.alias(f"{c}_alone") for c, x in zip(CLASSES, alone)))
+    contexts = counts.where("word is null").select("before", *(F.col(c).alias(f"{c}_context") for c in CLASSES))
+    ratio = F.log(F.col("toxic_alone") / F.col("ordinary_alone"))
+    both = _likelier([F.col(c) for c in CLASSES], [F.col(f"{c}_context") + BACKOFF * s for c, s in zip(CLASSES, overall)], [F.col(f"{c}_alone") for c in CLASSES])
+    known = counts.where("before is not null and word is not null").join(contexts, "before").join(words, "word")
+    at = new_work_dir(spark, "toxicity_weights")
+    (words.select(F.expr(WORD_TERM).alias("term"), ratio.alias("weight"))
+     .union(known.select(F.expr(PAIR_TERM), F.log(both[1] / both[0]) - ratio)).write.parquet(at))
+    return spark.read.parquet(at)
+
+
+def _ratios(docs: DataFrame, weights: DataFrame, text: str) -> DataFrame:
     """Add each text's mean log-likelihood ratio of toxic to ordinary, the largest of a single word, and its number of words.
 
     The largest is taken over single words and not over pairs, because copies
     of one text can repeat a pair but add nothing to the count of a word.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
-        model = shared.value
-        words, follows, starts = _words(data, offsets)
-        before = np.roll(words, 1)
-        pairs = _pair_cell(before, words)
-        overall = model.word.sum(1, keepdims=True) + 1
-        overall /= overall.sum()
-        alone = _likelier(model.word[:, words], overall, 1.0)
-        share = model.context[:, before] + BACKOFF * overall
-        logs = np.log(np.where(follows, _likelier(model.pair[:, pairs], share, alone), alone))
-        n, ratio = np.diff(starts), logs[1] - logs[0]
-        peak = np.zeros(len(n))
-        if len(ratio):
-            peak[n > 0] = np.maximum.reduceat(np.log(alone[1] / alone[0]), starts[:-1][n > 0])
-        return {"ratio": sums_by_text(ratio, starts) / np.maximum(n, 1), "peak": peak, "words": n.astype(float)}
-
-    return with_columns(docs, text, RATIO, score)
+    weight, is_word = F.coalesce("weight", F.lit(0.0)), F.expr("term & 1L") == 1
+    sums = (terms_of(docs, text, _terms).join(weights, "term", "left").groupBy("text_key")
+            .agg((F.sum(F.col("n") * weight) / F.sum(F.when(is_word, F.col("n")))).alias("ratio"),
+                 F.max(F.when(is_word, weight)).alias("peak"), F.max("length").cast("double").alias("words")))
+    return with_sums(docs, text, sums)
 
 
 def _features(ratio, peak, words, log1p, sqrt) -> list:
@@ -159,12 +157,12 @@ def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic", calibrati
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(toxic).alias("toxic")).where("text is not null and toxic in (0, 1)")
     draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_000))
-    model = _tables(count_pairs(rows.where(draw >= 200_000)))
+    weights = _weights(count_pairs(rows.where(draw >= 200_000)))
     known = labelled.where(F.col(toxic).isin(0, 1)).count()
     share = min(1.0, calibration_rows / max(1, 0.2 * known))
-    held = _ratios(rows.where(draw < int(200_000 * share)), model, "text").select("ratio", "peak", "words", "toxic").toPandas()
+    held = _ratios(rows.where(draw < int(200_000 * share)), weights, "text").select("ratio", "peak", "words", "toxic").toPandas()
     y = held["toxic"].to_numpy(float)
-    columns = _features(*(held[c].to_numpy() for c in RATIO.names), np.log1p, np.sqrt)
+    columns = _features(*(held[c].to_numpy() for c in FEATURES), np.log1p, np.sqrt)
     x = np.column_stack([*columns, np.ones(len(held))])
     w = np.zeros(x.shape[1])
     if 0 < y.sum() < len(y):
@@ -176,13 +174,12 @@ def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic", calibrati
             w += step * min(1, 5 / max(np.abs(step).max(), 1e-9))
     else:
         w[-1] = np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5))
-    return ToxicityModel(model.word, model.context, model.pair, tuple(w.tolist()))
+    return ToxicityModel(weights, tuple(w.tolist()))
 
 
 def predict(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "toxicity") -> DataFrame:
     """Add the probability that a text is toxic as column ``name``; other columns stay."""
-    weights = model.calibration
-    scored = _ratios(docs.drop(name), model, text)
-    terms = _features(*map(F.col, RATIO.names), F.log1p, F.sqrt)
-    z = sum((t * w for t, w in zip(terms, weights)), F.lit(weights[-1]))
+    scored = _ratios(docs.drop(name), model.weights, text)
+    terms = _features(*map(F.col, FEATURES), F.log1p, F.sqrt)
+    z = sum((t * w for t, w in zip(terms, model.calibration)), F.lit(model.calibration[-1]))
     return scored.withColumn(name, 1 / (1 + F.exp(-z))).select(*[c for c in docs.columns if c != name], name)

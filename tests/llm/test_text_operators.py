@@ -126,6 +126,13 @@ def test_toxicity_finds_one_rare_insult_in_a_long_text(spark):
     assert all((r["toxicity"] >= 0.3) == bool(r["toxic"]) for r in scored)
 
 
+def test_toxicity_of_unknown_words_does_not_depend_on_known_ones(spark):
+    schema = "doc_id long, text string, toxic int"  # the words are made up for the test
+    rows = [(i, " ".join(f"{'ab'[i % 2]}{i}x{k}" for k in range(50)), i % 2) for i in range(400)]
+    model = toxicity.fit(spark.createDataFrame(rows, schema))
+    unknown = spark.createDataFrame([(i, f"c{i} d{i}", None) for i in range(3000)], schema)
+    assert len({round(r["toxicity"], 9) for r in toxicity.predict(unknown, model).collect()}) == 1
+
 
 def test_url_rules_and_models(spark):
     rules = {"net/": "block", "example.net/en/": "allow"}
