@@ -1,8 +1,9 @@
 """Licence recognition by known sentences and ordered rules.
 
-A text is cut into sentences, which are normalised to lower-case words and
-looked up among sentences of well-known licences. The identifiers found, in the
-order of the text, are matched against rules: a rule names the licence that an
+Sentences of well-known licences are looked for where a line or a sentence of
+the text starts and ends; they may be wrapped over several lines. Only their
+words count, in any case. The identifiers found, in the order of the text, are
+matched against rules: a rule names the licence that an
 uninterrupted sequence of identifiers stands for. Of rules that overlap, the
 longest counts, so a three-clause licence is not also reported as one of two.
 
@@ -12,6 +13,7 @@ Repeated notices are reported once.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -55,6 +57,24 @@ def normalise(sentence: Column) -> Column:
     return F.regexp_replace(F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " ")), "^[0-9] (?=[a-z])", "")
 
 
+def _pattern(sentences: Sequence[str]) -> str:
+    """A regular expression whose first group is any of the sentences, from one line's or sentence's start to another's end.
+
+    Between two words may stand anything but letters and digits. A sentence's
+    end or an empty line may stand there only if the known sentence has it too,
+    as after the colon of an SPDX tag.
+    """
+    gap, end = "[^a-z0-9]", r"[.:;]\s"
+    within = rf"(?!{gap}*?(?:{end}|\n\s*\n)){gap}++"
+
+    def words(sentence: str) -> str:
+        parts = re.split("([^a-z0-9]+)", re.sub("^[^a-z0-9]+|[^a-z0-9]+$", "", sentence.lower()))
+        return "".join((f"{gap}++" if re.search(end, part) else within) if i % 2 else part for i, part in enumerate(parts))
+
+    known = "|".join(words(s) for s in sorted(sentences, key=len, reverse=True))
+    return rf"(?i)(?:\A|[\r\n]|{end}){gap}*+(?:[0-9]{gap}++)?({known})(?={gap}*?(?:\z|[\r\n]|{end}))"
+
+
 def find_licences(docs: DataFrame, text: str = "text", sentences: Mapping[str, Sequence[str]] = SENTENCES,
                   rules: Sequence[tuple[str, Sequence[str]]] = RULES) -> DataFrame:
     """Add ``licence_sentences`` (identifiers in order) and ``licences`` (names, sorted) to every row."""
@@ -63,14 +83,10 @@ def find_licences(docs: DataFrame, text: str = "text", sentences: Mapping[str, S
     known = spark.createDataFrame(texts, "name string, sentence string").select(normalise(F.col("sentence")), "name").collect()
     lookup = F.create_map([F.lit(x) for pair in dict(known).items() for x in pair])
     first_words = sorted({" ".join(s.split(" ")[:2]) for s, _ in known})
-    # Sentences end at a line's end, or at a mark before white space. Licence texts wrap lines, so a single line end is tried as a space too.
-    pieces = lambda t: F.filter(F.transform(F.split(t, r"(?<=[.:;])\s+|[\r\n]+"), normalise), lambda s: s != "")
-    wrapped = F.regexp_replace(text, r"(?<![.:;\r\n])\r?\n(?!\s*\n)", " ")
-    ids = lambda t: F.filter(F.transform(pieces(t), lambda s: lookup[s]), lambda x: x.isNotNull())
-    by_line, by_paragraph = ids(F.col(text)), ids(wrapped)
     candidate = F.col(text).rlike("(?i)(" + "|".join(w.replace(" ", "[^a-z0-9]+") for w in first_words) + ")")
     none = F.array().cast("array<string>")
-    found = F.when(candidate, F.when(F.size(by_line) >= F.size(by_paragraph), by_line).otherwise(by_paragraph)).otherwise(none)
+    quoted = F.regexp_extract_all(text, F.lit(_pattern([s for _, s in texts])), F.lit(1))
+    found = F.when(candidate, F.transform(quoted, lambda s: lookup[normalise(s)])).otherwise(none)
     out = docs.drop("licence_sentences", "licences").withColumn("licence_sentences", F.coalesce(found, none))
 
     # Longest rules first; what a rule has matched is cut from the sequence.

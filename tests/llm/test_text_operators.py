@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -188,3 +189,14 @@ def test_licences_follow_the_order_of_sentences(spark):
              " * " + bsd[0][:60].replace(" permitted", "\npermitted") + bsd[0][60:], "Licensed under CC BY-NC 4.0.\n" * 2]
     rows = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [r["licences"] for r in rows] == [[], [], [], ["MIT"], ["BSD-3-Clause"], ["BSD-2-Clause"], [], [], ["CC-BY-NC-4.0"]]
+
+
+def test_licences_by_tag_and_under_wrapped_text(spark):
+    grant, notice = (licences.SENTENCES[s][0] for s in ("mit_grant", "mit_notice"))
+    wrapped = "\n".join(textwrap.wrap(grant, 70)) + "\n\n" + "\n".join(textwrap.wrap(notice, 70))
+    gpl = "GNU General Public License\nVersion 3, 29 June 2007\n"
+    texts = ["// SPDX-License-Identifier: MIT\nint x;", "# SPDX-License-Identifier: Apache-2.0", "/* SPDX-License-Identifier: GPL-3.0-or-later */\r\n",
+             gpl + "\n" + wrapped, gpl + wrapped, "SPDX-License-Identifier: MITRE", "The MIT. License", "See the MIT License text"]
+    rows = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["licences"] for r in rows] == [["MIT"], ["Apache-2.0"], ["GPL-3.0"], ["GPL-3.0", "MIT"], ["GPL-3.0", "MIT"], [], [], []]
+    assert rows[3]["licence_sentences"] == ["gpl_name", "version_3", "mit_grant", "mit_notice"]
