@@ -78,8 +78,9 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id
             if not batch.num_rows:
                 continue
             x, places = matrix(batch.column("vector")), []
-            ties = np.random.default_rng(batch.num_rows).integers(0, 1 << TIE_BITS, batch.num_rows)
+            draw = np.random.default_rng(batch.num_rows)
             for turn, shift in turns:
+                ties = draw.integers(0, 1 << TIE_BITS, batch.num_rows)  # anew, so that equal vectors meet others on each curve
                 inside = np.clip(x @ turn / spread / 8 + 0.5, 0, 1) / 2 + shift / 2
                 places.append(hilbert((inside * ((1 << BITS) - 1)).astype(np.int64), BITS) << TIE_BITS | ties)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(np.stack(places, 1)), pa.list_(pa.int64()))], names=[*batch.schema.names, "places"])

@@ -47,6 +47,16 @@ def test_search_finds_the_nearest(spark):
     assert hits >= 0.9 * 5 * len(found)
 
 
+def test_search_among_many_equal_vectors(spark):
+    draw = np.random.default_rng(9)
+    x = draw.normal(size=(3000, 16))
+    x[::3] = 2 * x[0]
+    rows = [(i, v.tolist(), 0, "x") for i, v in enumerate(x)]
+    got = nearest_neighbours.search(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 60 == 0).collect()
+    hits = sum(r["vec_id"] in [i for i in range(0, 63, 3) if i != r["query_id"]][:20] for r in got)
+    assert hits >= 0.97 * 20 * 50
+
+
 def test_hilbert_neighbours_touch():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     place = nearest_neighbours.hilbert(grid, 3)
