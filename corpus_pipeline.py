@@ -15,8 +15,6 @@ from ohmflow.session import new_work_dir
 
 #: Probability that a document's language needs; 99.4 % or more of held-out documents in known languages reach it.
 SURE = 0.8
-#: Documents that are this likely to be toxic go.
-TOXIC = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the models of labelled documents find toxic."""
     labelled = queries.labelled_documents(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return toxicity.predict(docs, toxicity.fit(labelled), name="_toxicity").where(F.col("_toxicity") < TOXIC).select(*docs.columns)
+    return toxicity.predict(docs, toxicity.fit(labelled), name="_toxicity").where(F.col("_toxicity") < toxicity.TOXIC).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

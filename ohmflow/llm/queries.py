@@ -42,7 +42,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     model = toxicity.fit(labelled_documents(docs, _table(spark, data_dir, "labels")))
     return (toxicity.predict(docs, model, name="score")
-            .select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
+            .select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted")))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

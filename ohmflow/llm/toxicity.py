@@ -33,6 +33,8 @@ from ohmflow.session import new_work_dir
 
 #: Shared observations that stand beside a class's own counts of an expression.
 BACKOFF = 4.0
+#: Documents that are this likely to be toxic count as toxic.
+TOXIC = 0.3
 CLASSES = ("ordinary", "toxic")
 FEATURES = ("ratio", "peak", "words")
 

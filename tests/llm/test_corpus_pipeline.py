@@ -2,7 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from ohmflow.llm import toxicity
 
 DOCS = "doc_id long, lang string, source string, text string"
 
@@ -17,3 +20,11 @@ def test_language_stage_rejects_what_fits_no_language(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [r[0] for r in rows]
     unnamed = spark.createDataFrame([(i, None, s, t) for i, _, s, t in rows[:5] + odd], DOCS)
     assert sorted(r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, unnamed, "").collect()) == [0, 1, 2, 3, 4, 1000]
+
+
+def test_toxicity_stage_drops_what_counts_as_toxic(spark, monkeypatch, tmp_path):
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    monkeypatch.setattr(toxicity, "fit", lambda labelled: None)
+    monkeypatch.setattr(toxicity, "predict", lambda docs, model, name: docs.withColumn(name, F.col("text").cast("double")))
+    docs = spark.createDataFrame([(i, "aa", "s", str(i / 10)) for i in range(10)], DOCS)
+    assert sorted(r["doc_id"] for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()) == [0, 1, 2]
