@@ -36,10 +36,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = jaccard_join.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows without an id are all kept. Of rows with the same id and text one is
+    kept; different texts with the same id count as different documents.
+    """
+    named = docs.where("doc_id is not null").withColumn("_document", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    groups = jaccard_join.near_duplicates(named, "_document")
+    kept = groups.where("_document = component_id").select("_document").distinct()
+    return (named.join(kept, "_document", "left_semi").dropDuplicates(["_document"]).select(*docs.columns)
+            .union(docs.where("doc_id is null")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

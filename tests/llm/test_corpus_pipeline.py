@@ -28,3 +28,11 @@ def test_toxicity_stage_drops_what_counts_as_toxic(spark, monkeypatch, tmp_path)
     monkeypatch.setattr(toxicity, "predict", lambda docs, model, name: docs.withColumn(name, F.col("text").cast("double")))
     docs = spark.createDataFrame([(i, "aa", "s", str(i / 10)) for i in range(10)], DOCS)
     assert sorted(r["doc_id"] for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()) == [0, 1, 2]
+
+
+def test_near_duplicate_stage_with_missing_and_repeated_ids(spark):
+    one, two, three = (" ".join(f"{x}{i}" for i in range(50)) for x in "abc")
+    rows = [(1, one), (1, one), (1, two), (2, one + " more"), (3, three), (None, three), (None, three), (4, None)]
+    docs = spark.createDataFrame([(i, "aa", "s", text) for i, text in rows], DOCS)
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (1, two), (3, three), (None, three), (None, three), (4, None)], key=str)
