@@ -5,8 +5,10 @@ URLs. Every order backs off to the next shorter one in proportion to how little
 its context was seen. A URL's log-likelihood difference, divided by its length,
 is calibrated on URLs that were not counted.
 
-Characters are counted by hashed cells in Spark over all labelled URLs. A null
-URL counts as empty and gets the verdict of the calibration's constant.
+Every string of up to six bytes has its own count, over all labelled URLs. The
+counts are a stored table that is joined with the distinct strings of the URLs
+to score. A null URL counts as empty and gets the verdict of the calibration's
+constant.
 """
 
 from __future__ import annotations
@@ -16,11 +18,13 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ohmflow.llm.text_blocks import blocks, mix, sums_by_text, with_columns
+from ohmflow.llm.term_sums import terms_of, with_sums
+from ohmflow.llm.text_blocks import blocks
+from ohmflow.session import new_work_dir
 
-ORDERS, CELLS = 6, 1 << 17
+ORDERS = 6
+CLASSES = ("rejected", "accepted")
 #: Observations of a context that weigh as much as all shorter contexts.
 BACKOFF = 4.0
 
@@ -41,49 +45,70 @@ def fitting_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def _grams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each order: the cell of every character with its context, that of the context, and whether the text reaches back so far."""
-    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    cell = lambda x, order: (mix(x + np.uint64(order)) % np.uint64(CELLS)).astype(np.int64)
-    before, letters = np.zeros(len(data), np.uint64), data.astype(np.uint64) + np.uint64(1)
+def _strings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The string of up to ``ORDERS`` bytes that ends at each byte, the number of its text, and the length of every text.
+
+    A string is its bytes, the last one lowest, below its length from bit 48 on.
+    """
+    lengths = np.diff(offsets)
+    place = np.arange(len(data)) - np.repeat(offsets[:-1], lengths)
+    strings = np.minimum(place + 1, ORDERS) << 48
+    for back in range(min(ORDERS, len(data))):
+        strings[back:] |= np.where(place[back:] >= back, data[:len(data) - back].astype(np.int64) << 8 * back, 0)
+    return strings, np.repeat(np.arange(len(lengths)), lengths), lengths
+
+
+def _keys(string: str) -> list[tuple[Column, Column]]:
+    """For each order, the keys of a string's last byte with its context and of the context alone; null beyond its length."""
+    keys = []
     for order in range(ORDERS):
-        gram = before * np.uint64(0x100000001B3) + letters
-        yield cell(gram, order), cell(before, order + 100), place >= order
-        before = np.concatenate([[np.uint64(0)], gram[:-1]])
+        end = F.col(string).bitwiseAND((1 << 8 * (order + 1)) - 1)
+        reaches = F.shiftright(string, 48) > order
+        keys.append((F.when(reaches, end.bitwiseOR(order + 1 << 48)), F.when(reaches, F.shiftright(end, 8).bitwiseOR(1 << 52 | order << 48))))
+    return keys
 
 
-def _counts(urls: DataFrame) -> np.ndarray:
-    """Counts by order, role (with the character, context alone), class (rejected, accepted) and cell."""
-    shape = (ORDERS, 2, 2, CELLS)
+def _counts(urls: DataFrame) -> DataFrame:
+    """The stored table of ``key`` and its counts in rejected and accepted URLs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape, np.int64)
         for batch in batches:
             for part, data, offsets in blocks(batch, "url"):
-                accepted = np.repeat(part.column("accepted").to_numpy(zero_copy_only=False).astype(np.int64), np.diff(offsets))
-                for order, (gram, context, reaches) in enumerate(_grams(data, offsets)):
-                    for role, cells in enumerate((gram, context)):
-                        total[order, role] += np.bincount((accepted * CELLS + cells)[reaches], minlength=2 * CELLS).reshape(2, CELLS)
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total.ravel()[cells])], names=["cell", "n"])
-
-    sums = urls.select("url", "accepted").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(np.prod(shape), np.float32)
-    out[sums["cell"]] = sums["n"]
-    return out.reshape(shape)
-
-
-def _ratios(urls: DataFrame, counts: np.ndarray, url: str, name: str) -> DataFrame:
-    shared = urls.sparkSession.sparkContext.broadcast(counts)
-
-    def score(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
-        p = np.full((2, len(data)), 1 / 256)
-        for order, (gram, context, reaches) in enumerate(_grams(data, offsets)):
-            seen, total = shared.value[order, 0][:, gram], shared.value[order, 1][:, context]
-            p = np.where(reaches, (np.minimum(seen, total) + BACKOFF * p) / (total + BACKOFF), p)
-        return {name: sums_by_text(np.log(p[1]) - np.log(p[0]), offsets) / np.maximum(np.diff(offsets), 1)}
-
-    return with_columns(urls, url, StructType([StructField(name, DoubleType())]), score)
+                strings, texts, _ = _strings(data, offsets)
+                accepted = part.column("accepted").to_numpy(zero_copy_only=False).astype(np.int64)[texts]
+                keys, n = np.unique(strings << 1 | accepted, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys >> 1), pa.array(n * (1 - (keys & 1))), pa.array(n * (keys & 1))], names=["term", *CLASSES])
+
+    sums = [F.sum(c).alias(c) for c in CLASSES]
+    strings = urls.select("url", "accepted").mapInArrow(count, "term long, rejected long, accepted long").groupBy("term").agg(*sums)
+    at = new_work_dir(urls.sparkSession, "url_strings")
+    (strings.select(F.explode(F.array(*(key for pair in _keys("term") for key in pair))).alias("key"), *CLASSES)
+     .where("key is not null").groupBy("key").agg(*sums).write.parquet(at))
+    return urls.sparkSession.read.parquet(at)
+
+
+def _weights(strings: DataFrame, counts: DataFrame) -> DataFrame:
+    """``term`` and ``weight``: how much likelier the last byte of each string is in accepted URLs, as a logarithm."""
+    asked = strings.select("term", F.posexplode(F.array(*(key for pair in _keys("term") for key in pair))).alias("at", "key")).where("key is not null")
+    # Every string asks for its last bytes. There are few of these, so they are sent to all tasks instead of meeting in one.
+    short = F.shiftright("key", 48).bitwiseAND(15) <= 2
+    found = asked.where(short).join(F.broadcast(counts.where(short)), "key").unionByName(asked.where(~short).join(counts.where(~short), "key"))
+    n = lambda at, c: F.coalesce(F.sum(F.when(F.col("at") == at, F.col(c))), F.lit(0)).alias(f"{c}_{at}")
+    wide = found.groupBy("term").agg(*(n(at, c) for at in range(2 * ORDERS) for c in CLASSES))
+    for c in CLASSES:
+        wide = wide.withColumn(c, F.lit(1 / 256))
+        for order in range(ORDERS):
+            seen, total = F.col(f"{c}_{2 * order}"), F.col(f"{c}_{2 * order + 1}")
+            wide = wide.withColumn(c, (seen + BACKOFF * F.col(c)) / (total + BACKOFF))
+    return wide.select("term", F.log(F.col("accepted") / F.col("rejected")).alias("weight"))
+
+
+def _ratios(urls: DataFrame, counts: DataFrame, url: str, name: str) -> DataFrame:
+    """Add each URL's mean log-likelihood ratio of accepted to rejected."""
+    terms = terms_of(urls, url, _strings)
+    weights = _weights(terms.select("term").distinct(), counts)
+    mean = F.sum(F.col("n") * F.coalesce("weight", F.lit(0.0))) / F.sum("n")
+    return with_sums(urls, url, terms.join(weights, "term", "left").groupBy("text_key").agg(mean.alias(name)))
 
 
 def accept(urls: DataFrame, accepted: Column, url: str = "url", name: str = "accept", calibration_rows: int = 20_000, seed: int = 5) -> DataFrame:

@@ -148,6 +148,14 @@ def test_url_rules_and_models(spark):
     assert (got[124][3], got[125][3]) == ("allow", "block")
 
 
+def test_url_models_of_unknown_characters_do_not_depend_on_known_ones(spark):
+    draw = random.Random(6)
+    rows = [("".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123456789/.-"[i % 2:], k=40)), i % 2 == 0) for i in range(3000)]
+    rows += [("".join(draw.choices("éèêëàâäùûüîïôöç", k=5)), None) for _ in range(200)]
+    scored = url_filter.accept(spark.createDataFrame(rows, "url string, known boolean"), F.col("known"))
+    assert len({round(r["accept"], 9) for r in scored.where("known is null").collect()}) == 1
+
+
 def test_chat_format_reads_back(spark):
     rows = [(1, 0, "user", "a</turn>\n<turn assistant>\n&lt; & &amp;lt;"), (1, 1, "assistant", "\\</turn> ok"), (1, 1, "assistant", "é\n"),
             (1, 2, None, None), (2, 0, "assistant", None)]  # made-up chat that imitates the marks
