@@ -112,6 +112,12 @@ def _summaries(docs: DataFrame, key: str, text: str, words: int, percent: int) -
     return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, n_shingles long, name long, core float, rarest array<long>")
 
 
+def _postings(summaries: DataFrame) -> DataFrame:
+    """The rarest shingles of each distinct set. Copies have the same set, so only one of them stands for all."""
+    return (summaries.where("n_shingles > 0").select("name", "core", F.col("n_shingles").alias("n"), "rarest").dropDuplicates(["name"])
+            .select("name", "core", "n", F.posexplode("rarest").alias("at", "shingle")))
+
+
 def _enough(percent: int, shared: Column, n: Column, m: Column) -> Column:
     """Whether two sets of n and m shingles with so many shared ones reach the threshold."""
     return (100 + percent) * shared >= percent * (n + m)
@@ -157,8 +163,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     _summaries(docs, key, text, words, percent).write.parquet(at)
     summaries = spark.read.parquet(at)
 
-    postings = (summaries.where("n_shingles > 0")
-                .select("name", "core", F.col("n_shingles").alias("n"), F.posexplode("rarest").alias("at", "shingle")))
+    postings = _postings(summaries)
     # Of two documents, the smaller one needs fewer of its rarest shingles to meet the other.
     indexed = F.col("at") <= F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent))
     # The leader of a column has the commonest shingles: an original has those of its copies, a copy also has its own edits.

@@ -55,6 +55,14 @@ def test_jaccard_join_matches_all_pairs(spark):
     assert got == near_duplicate_groups(rows)
 
 
+def test_jaccard_join_compares_copies_once(spark, monkeypatch):
+    text, seen, postings = " ".join(f"w{i}" for i in range(50)), [], jaccard_join._postings
+    monkeypatch.setattr(jaccard_join, "_postings", lambda summaries: seen.append(postings(summaries)) or seen[0])
+    docs = spark.createDataFrame([(i, text if i else text + " and more", "x", "y") for i in range(30)], DOCS)
+    assert {r["component_id"] for r in jaccard_join.near_duplicates(docs).collect()} == {0}
+    assert seen[0].groupBy("name", "shingle").count().where("count > 1").count() == 0 and seen[0].select("name").distinct().count() == 2
+
+
 def test_jaccard_join_of_an_empty_table(spark):
     assert jaccard_join.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
