@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ohmflow.llm import bpe, embedding_dedup, jaccard_join, language_id, licences, mixing, nearest_neighbours, toxicity, url_filter
+from ohmflow.llm import (bpe, byte_bpe, embedding_dedup, jaccard_join, language_id, licences, mixing, nearest_neighbours, toxicity,
+                         url_filter, whitening)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,6 +63,18 @@ def encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str | None
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def byte_encoded_documents(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
+    """Token counts and digests of every document's ids in a byte-level vocabulary and of the bytes decoded from them.
+
+    ``ranks`` is a rank file; the default is ``byte_bpe_multi_50k.tiktoken`` in
+    the folder that the environment variable TOKENIZER_DIR names.
+    """
+    vocabulary = byte_bpe.load_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = byte_bpe.encode_and_decode(_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings of one label whose cosine is at least 0.93, as groups."""
     return embedding_dedup.near_duplicates(_table(spark, data_dir, "embeddings"))
@@ -72,6 +85,19 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours.search(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding on its first 32 whitened components, one row for each.
+
+    Components count from 1. Vectors are brought to whole numbers first, in
+    steps of a 64th, so equal ones are found exactly.
+    """
+    rows = _table(spark, data_dir, "embeddings")
+    whole = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    white = whitening.whiten(whitening.complete(rows, "embedding").select("vec_id", whole.alias("x")), "vec_id", "x", components=32)
+    return white.select("vec_id", F.posexplode(F.arrays_zip("whitened", "explained")).alias("component", "c"), "n", "deviation", "identity_error").select(
+        "vec_id", (F.col("component") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error")
+
+
 #: Hosts with path starts that are judged by rule.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
