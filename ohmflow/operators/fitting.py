@@ -1,18 +1,16 @@
 """Equivalent-circuit fits of every spectrum, in parallel on executors.
 
 Each spectrum is gathered into one row of arrays (see ``kk.gather_spectra``)
-and paired with each requested model by exploding a small literal array, so
-no join or shuffle is added. ``mapInPandas`` then fits a whole Arrow batch of
+and paired with each row of a table of models. ``mapInPandas`` then fits a whole Arrow batch of
 spectra at once with a vectorised Levenberg-Marquardt loop (Marquardt 1963):
 spectra are padded to a common length with a mask, each keeps its own
 damping factor, and the normal equations of the batch are solved together.
 
-Parameters span many decades, so the solver works in transformed
-coordinates: ``log p`` for a parameter without an upper bound, and a logistic
-map of ``log p`` into ``[log lower, log upper]`` for a bounded one (a zero
-lower bound becomes a tiny positive floor). Every fitted value therefore stays
-inside its bounds. The objective is the unweighted sum of squared real and
-imaginary errors.
+Parameters span many decades, so the solver works on their logarithms (a zero
+lower bound becomes a tiny positive floor). Steps end at the bounds, and a value
+that the error pushes against its bound is held there while the others move. The
+objective is the unweighted sum of squared real and imaginary errors. Every
+spectrum is fitted from several starts (see ``starts``).
 """
 
 from __future__ import annotations
@@ -20,33 +18,40 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, StringType,
                                StructField, StructType)
 
-from ohmflow.operators.circuits import circuit_for, param_kinds, predict_numpy
+from ohmflow.operators.circuits import KNOWN_CIRCUITS, circuit_for, param_kinds, predict_numpy
 from ohmflow.operators.kk import gather_spectra, typed_frame
-
-MAX_ITER = 200
-# Relative fit error above which a spectrum is fitted again from a data-scaled start.
-RETRY_ABOVE = 1e-2
+from ohmflow.operators.spectra import with_models
+from ohmflow.operators.starts import scanned_starts
+
+MAX_ITER = 2000
+# A search tries several starts for a few steps each and follows the best of them to the end.
+SCANNED_STARTS, TRIAL_ITER, FOLLOWED = 6, 30, 3
+# Among the starts are this many around the stored values on the spectrum's own scales, apart by factors of about e^SPREAD.
+SPREAD_STARTS, SPREAD, SEED = 10, 2.0, 5
+# A fit that finds no better point is at its minimum if the error's slope is below this, as a cosine.
+FLAT_SLOPE = 1e-4
 # Relative decrease of the error below which an accepted step counts as converged.
 REL_TOL = 1e-10
 # A zero lower bound becomes this fraction of the upper bound.
 ZERO_FLOOR = 1e-12
-# Bounds used for a model stored without bounds: positive values, exponents <= 1.
+# Bounds used for a model stored without bounds: exponents up to 1, and positive values.
 UNBOUNDED_ALPHA = (1e-3, 1.0)
-# Transformed coordinates stay within +-U_LIMIT: unbounded values within e^+-80.
-U_LIMIT = 80.0
+UNBOUNDED = (1e-30, 1e30)
 
 FIT_FIELDS = [
     StructField("model_name", StringType()),
+    StructField("topology", StringType()),
     StructField("param_names", ArrayType(StringType())),
     StructField("initial", ArrayType(DoubleType())),
     StructField("params", ArrayType(DoubleType())),
     StructField("std_errors", ArrayType(DoubleType())),
     StructField("sse", DoubleType()),
+    StructField("energy", DoubleType()),
     StructField("n_points", IntegerType()),
     StructField("n_iter", IntegerType()),
     StructField("converged", BooleanType()),
@@ -55,49 +60,27 @@ FIT_FIELDS = [
 
 
 class Transform:
-    """Maps unconstrained ``u`` to parameters inside their bounds, per parameter."""
+    """Logarithms of the parameters and the box that they stay in."""
 
     def __init__(self, spec: dict):
-        circuit = circuit_for(spec["topology"])
-        kinds = param_kinds(circuit)
+        self.circuit = circuit_for(spec["topology"])
+        kinds = param_kinds(self.circuit)
         k = len(spec["initial"])
         if len(kinds) != k:
             raise ValueError(f"model {spec['model_name']} has {k} values for {len(kinds)} parameters")
-        lo = np.full(k, np.nan)
-        hi = np.full(k, np.inf)
         if spec.get("lower") is not None and spec.get("upper") is not None:
-            lo[:] = np.asarray(spec["lower"], dtype=float)
-            hi[:] = np.asarray(spec["upper"], dtype=float)
+            self.upper = np.asarray(spec["upper"], dtype=float)
+            self.lower = np.maximum(np.asarray(spec["lower"], dtype=float), self.upper * ZERO_FLOOR)
         else:
-            for i, kind in enumerate(kinds):
-                if kind == "alpha":
-                    lo[i], hi[i] = UNBOUNDED_ALPHA
-        boxed = np.isfinite(hi)
-        floor = np.where(np.isfinite(hi), hi * ZERO_FLOOR, np.nan)
-        lo = np.where(boxed & ~(lo > 0), floor, lo)
-        self.circuit = circuit
-        self.boxed = boxed
-        self.log_lo = np.where(boxed, np.log(np.where(boxed, lo, 1.0)), 0.0)
-        self.log_span = np.where(boxed, np.log(np.where(boxed, hi, 1.0)) - self.log_lo, 1.0)
+            exponent = np.array([kind == "alpha" for kind in kinds])
+            self.lower, self.upper = (np.where(exponent, a, v) for a, v in zip(UNBOUNDED_ALPHA, UNBOUNDED))
+        self.low, self.high = np.log(self.lower), np.log(self.upper)
 
     def to_params(self, u):
-        u = np.clip(u, -U_LIMIT, U_LIMIT)
-        s = 1.0 / (1.0 + np.exp(-u))
-        v = np.where(self.boxed, self.log_lo + self.log_span * s, u)
-        return np.exp(v)
-
-    def derivative(self, u):
-        """dp/du at ``u``."""
-        p = self.to_params(u)
-        u = np.clip(u, -U_LIMIT, U_LIMIT)
-        s = 1.0 / (1.0 + np.exp(-u))
-        return np.where(self.boxed, p * self.log_span * s * (1.0 - s), p)
+        return np.clip(np.exp(u), self.lower, self.upper)
 
     def from_params(self, p):
-        p = np.maximum(np.asarray(p, dtype=float), 1e-300)
-        v = np.log(p)
-        s = np.clip((v - self.log_lo) / self.log_span, 1e-9, 1 - 1e-9)
-        return np.where(self.boxed, np.log(s / (1.0 - s)), v)
+        return np.log(np.clip(np.asarray(p, dtype=float), self.lower, self.upper))
 
 
 def _residuals(tr: Transform, u, freq, z, mask):
@@ -147,7 +130,7 @@ def scaled_start(spec: dict, freq: np.ndarray, z: np.ndarray) -> np.ndarray:
 def _jacobian(tr: Transform, u, r, freq, z, mask):
     """Forward-difference Jacobian of the residuals in transformed coordinates."""
     k = u.shape[1]
-    h = 1e-6 * (1.0 + np.abs(u))
+    h = np.where(u >= tr.high, -1e-6, 1e-6)
     jac = np.empty((u.shape[0], r.shape[1], k))
     for j in range(k):
         up = u.copy()
@@ -164,28 +147,28 @@ def _damped_step(a: np.ndarray, g: np.ndarray) -> np.ndarray:
         return np.linalg.lstsq(a, -g, rcond=None)[0]
 
 
-def fit_batch(spec: dict, freqs: list, zs: list, max_iter: int = MAX_ITER, starts=None):
-    """Fit one model to a list of spectra; returns a list of result dicts.
-
-    ``starts`` optionally gives one start vector per spectrum (default: the
-    model's stored start values for all).
-    """
-    tr = Transform(spec)
-    b, k = len(freqs), len(spec["initial"])
-    p_len = max(len(f) for f in freqs)
-    freq = np.ones((b, p_len))
-    z = np.zeros((b, p_len), dtype=complex)
-    mask = np.zeros((b, p_len))
+def _padded(freqs: list, zs: list):
+    """Spectra of different lengths as matrices, with a mask of the points they have."""
+    shape = len(freqs), max(len(f) for f in freqs)
+    freq, z, mask = np.ones(shape), np.zeros(shape, dtype=complex), np.zeros(shape)
     for i, (f, zz) in enumerate(zip(freqs, zs)):
         freq[i, :len(f)] = f
         z[i, :len(f)] = zz
         mask[i, :len(f)] = 1.0
-    if starts is None:
-        u = np.tile(tr.from_params(spec["initial"]), (b, 1))
-    else:
-        u = np.stack([tr.from_params(p0) for p0 in starts])
+    return freq, z, mask
+
+
+def _descend(tr: Transform, u, freq, z, mask, max_iter: int):
+    """Levenberg-Marquardt steps for every row of ``u`` until it stops or ``max_iter`` is reached.
+
+    Returns the last point, residuals, error sum of squares, steps and whether
+    a minimum was reached.
+    """
+    b, k = u.shape
+    u = u.copy()
     r = _residuals(tr, u, freq, z, mask)
     sse = np.sum(r * r, axis=1)
+    energy = np.sum(np.abs(z * mask) ** 2, axis=1)
     lam = np.full(b, 1e-3)
     done = ~np.isfinite(sse)
     converged = np.zeros(b, dtype=bool)
@@ -204,6 +187,10 @@ def fit_batch(spec: dict, freqs: list, zs: list, max_iter: int = MAX_ITER, start
             g = np.einsum("bnk,bn->bk", jac, ra)
             hess = np.einsum("bnk,bnl->bkl", jac, jac)
             diag = np.einsum("bkk->bk", hess) + 1e-12
+            # A value on its bound stays there while the error falls beyond it.
+            held = ((ua <= tr.low) & (g > 0)) | ((ua >= tr.high) & (g < 0))
+            g = np.where(held, 0.0, g)
+            hess = np.where(held[:, :, None] | held[:, None, :], 0.0, hess)
             a = hess + lam[idx, None, None] * diag[:, :, None] * eye[None]
             a[~np.isfinite(a)] = 0.0
             g[~np.isfinite(g)] = 0.0
@@ -214,7 +201,7 @@ def fit_batch(spec: dict, freqs: list, zs: list, max_iter: int = MAX_ITER, start
                 # step: a spectrum's fit must not depend on the batch it shares.
                 step = np.stack([_damped_step(a[i] + 1e-15 * eye, g[i])
                                  for i in range(idx.size)])
-            u_new = np.clip(ua + step, -U_LIMIT, U_LIMIT)
+            u_new = np.clip(ua + step, tr.low, tr.high)
             r_new = _residuals(tr, u_new, fa, za, ma)
             sse_new = np.sum(r_new * r_new, axis=1)
         sse_a = sse[idx]
@@ -228,18 +215,25 @@ def fit_batch(spec: dict, freqs: list, zs: list, max_iter: int = MAX_ITER, start
         lam[idx] = lam_a
         n_iter[idx] += 1
         small = better & ((rel < REL_TOL) | (np.max(np.abs(step), axis=1) < 1e-10))
+        slope = np.max(np.abs(g) / np.sqrt(diag * np.maximum(sse_a, 1e-300)[:, None]), axis=1)
+        flat = (slope < FLAT_SLOPE) | (sse_a < 1e-20 * energy[idx])
         stuck = ~better & (lam_a > 1e12)
-        finished = idx[small | stuck]
-        converged[finished] = True
-        done[finished] = True
+        converged[idx[small | (stuck & flat)]] = True
+        done[idx[small | stuck]] = True
+    return u, r, sse, n_iter, converged
+
+
+def _report(tr: Transform, freqs: list, freq, z, mask, state) -> list[dict]:
+    """Parameters, standard errors and state of each spectrum's fit."""
+    u, r, sse, n_iter, converged = state
+    k = u.shape[1]
     # Standard errors use the Jacobian at each spectrum's final parameters.
     with np.errstate(all="ignore"):
         jac = _jacobian(tr, u, r, freq, z, mask)
     results = []
     p_all = tr.to_params(u)
-    dpdu = tr.derivative(u)
-    for i in range(b):
-        n = len(freqs[i])
+    for i, f in enumerate(freqs):
+        n = len(f)
         res = {"params": None, "std_errors": None, "sse": None, "n_points": n,
                "n_iter": int(n_iter[i]), "converged": bool(converged[i]), "error": None}
         if not np.isfinite(sse[i]) or not np.all(np.isfinite(p_all[i])):
@@ -250,38 +244,58 @@ def fit_batch(spec: dict, freqs: list, zs: list, max_iter: int = MAX_ITER, start
         stderr = [None] * k
         if dof > 0:
             with np.errstate(all="ignore"):
-                jj = jac[i].T @ jac[i]
+                jj = np.nan_to_num(jac[i].T @ jac[i])
                 cov = np.linalg.pinv(jj) * (sse[i] / dof)
-                se = np.abs(dpdu[i]) * np.sqrt(np.clip(np.diag(cov), 0, None))
+                se = p_all[i] * np.sqrt(np.clip(np.diag(cov), 0, None))
             stderr = [float(x) if np.isfinite(x) else None for x in se]
         res.update(params=p_all[i].tolist(), std_errors=stderr, sse=float(sse[i]))
         results.append(res)
     return results
 
 
-def relative_error(res: dict, z: np.ndarray) -> float:
-    """Root of the error sum of squares relative to the spectrum's energy."""
-    if res.get("sse") is None:
-        return float("inf")
-    energy = float(np.sum(np.abs(z) ** 2))
-    return math.sqrt(res["sse"] / energy) if energy > 0 else float("inf")
+def fit_batch(spec: dict, freqs: list, zs: list, max_iter: int = MAX_ITER, starts=None):
+    """Fit one model to a list of spectra from one start each; returns a list of result dicts.
 
+    ``starts`` optionally gives one start vector per spectrum (default: the
+    model's stored start values for all).
+    """
+    tr = Transform(spec)
+    data = _padded(freqs, zs)
+    u = np.stack([tr.from_params(p) for p in (starts or [spec["initial"]] * len(freqs))])
+    return _report(tr, freqs, *data, _descend(tr, u, *data, max_iter))
 
-def fit_with_restart(spec: dict, freqs: list, zs: list, retry_above: float = RETRY_ABOVE):
-    """Fit from the stored start values; spectra fitted worse than ``retry_above``
-    (relative error) are fitted again from their data-scaled start, and the
-    better of the two results is kept."""
-    first = fit_batch(spec, freqs, zs)
-    again = [i for i, (r, z) in enumerate(zip(first, zs)) if relative_error(r, z) > retry_above]
-    if again:
-        starts = [scaled_start(spec, freqs[i], zs[i]) for i in again]
-        second = fit_batch(spec, [freqs[i] for i in again], [zs[i] for i in again],
-                           starts=starts)
-        for i, r in zip(again, second):
-            if relative_error(r, zs[i]) < relative_error(first[i], zs[i]):
-                r["n_iter"] += first[i]["n_iter"]
-                first[i] = r
-    return first
+
+def search(spec: dict, freqs: list, zs: list) -> list[dict]:
+    """The best fit of one model to each spectrum over several starts.
+
+    Starts are the stored values, the stored values on the spectrum's own scales
+    with others spread around them, and the valleys found by scanning. All take
+    a few steps; the best of them are then followed until they stop.
+    """
+    tr = Transform(spec)
+    # The same for every spectrum, whatever batch it is in.
+    spread = np.random.default_rng(SEED).normal(0.0, SPREAD, (SPREAD_STARTS, len(spec["initial"])))
+    owner, starts = [], []
+    for i, (f, z) in enumerate(zip(freqs, zs)):
+        scaled = tr.from_params(scaled_start(spec, f, z))
+        scanned = scanned_starts(tr.circuit, f, z, spec.get("lower"), spec.get("upper"), SCANNED_STARTS)
+        own = [tr.from_params(spec["initial"]), scaled, *map(tr.from_params, scanned), *np.clip(scaled + spread, tr.low, tr.high)]
+        owner += [i] * len(own)
+        starts += own
+    data = _padded(freqs, zs)
+    return _report(tr, freqs, *data, _follow(tr, np.array(owner), np.stack(starts), data))
+
+
+def _follow(tr: Transform, owner: np.ndarray, starts: np.ndarray, data) -> tuple:
+    """The best end among each owner's starts, of which only the most promising go all the way."""
+    u, _, sse, first, _ = _descend(tr, starts, *(x[owner] for x in data), TRIAL_ITER)
+    order = np.lexsort((np.nan_to_num(sse, nan=np.inf), owner))
+    order = order[np.arange(len(order)) - np.searchsorted(owner[order], owner[order]) < FOLLOWED]
+    owner = owner[order]
+    u, r, sse, steps, converged = _descend(tr, u[order], *(x[owner] for x in data), MAX_ITER)
+    best = np.lexsort((np.nan_to_num(sse, nan=np.inf), owner))
+    best = best[np.unique(owner[best], return_index=True)[1]]
+    return tuple(x[best] for x in (u, r, sse, steps + first[order], converged))
 
 
 def fit_reject_reason(freq, z, n_nonpositive: int, k: int) -> str | None:
@@ -296,28 +310,31 @@ def fit_reject_reason(freq, z, n_nonpositive: int, k: int) -> str | None:
     return None
 
 
-def fit_circuits(points: DataFrame, keys, specs: list[dict], extra=()) -> DataFrame:
-    """Fit every model in ``specs`` to every spectrum of ``points``.
+MODEL_COLUMNS = ["model_name", "topology", "param_names", "initial", "lower", "upper"]
+
+
+def fit_circuits(points: DataFrame, keys, models: DataFrame, extra=()) -> DataFrame:
+    """Fit every row of ``models`` to every spectrum of ``points``.
 
     ``points`` has ``keys``, ``point_idx``, ``freq_hz``, ``z_re`` and ``z_im``.
     One output row per spectrum and model with the fitted parameters, their
-    standard errors, the error sum of squares, ``converged`` and, for spectra
-    that cannot be fitted, an ``error`` reason. A failure never stops others.
+    standard errors, the error sum of squares, the spectrum's own sum of squares
+    as ``energy``, ``converged`` and, for pairs that cannot be fitted, an
+    ``error`` reason (``unknown_circuit`` for a topology that no circuit has).
+    A failure never stops others.
     """
     keys, extra = list(keys), list(extra)
-    gathered = gather_spectra(points, keys, extra)
-    names = F.array(*[F.lit(s["model_name"]) for s in specs])
-    paired = gathered.withColumn("model_name", F.explode(names))
+    paired = with_models(gather_spectra(points, keys, extra), models.select(*MODEL_COLUMNS))
     passthrough = [f for f in paired.schema.fields if f.name in keys + extra]
     schema = StructType(passthrough + FIT_FIELDS)
-    by_name = {s["model_name"]: s for s in specs}
     key_names = [f.name for f in passthrough]
 
     def run(batches):
         for pdf in batches:
             rows = []
-            for name, group in pdf.groupby("model_name", sort=False):
-                spec = by_name[name]
+            for name, group in pdf.groupby("model_name", sort=False, dropna=False):
+                first = group.iloc[0]
+                spec = {c: first[c] for c in MODEL_COLUMNS}
                 k = len(spec["initial"])
                 todo, todo_rows = [], []
                 for rec in group.itertuples(index=False):
@@ -325,9 +342,11 @@ def fit_circuits(points: DataFrame, keys, specs: list[dict], extra=()) -> DataFr
                     freq = np.asarray(rec["freq_hz"], dtype=float)
                     z = np.asarray(rec["z_re"], dtype=float) + 1j * np.asarray(rec["z_im"], dtype=float)
                     row = {c: rec[c] for c in key_names}
-                    row.update(model_name=name, param_names=list(spec["param_names"]),
-                               initial=[float(v) for v in spec["initial"]])
+                    row.update(model_name=name, topology=spec["topology"], param_names=list(spec["param_names"]),
+                               initial=[float(v) for v in spec["initial"]], energy=float(np.sum(np.abs(z) ** 2)))
                     reason = fit_reject_reason(freq, z, rec["n_nonpositive"], k)
+                    if spec["topology"] not in KNOWN_CIRCUITS:
+                        reason = "unknown_circuit"
                     if reason:
                         row.update(params=None, std_errors=None, sse=None, n_points=int(freq.size),
                                    n_iter=0, converged=False, error=reason)
@@ -336,7 +355,7 @@ def fit_circuits(points: DataFrame, keys, specs: list[dict], extra=()) -> DataFr
                         todo.append((freq, z))
                         todo_rows.append(row)
                 if todo:
-                    fitted = fit_with_restart(spec, [t[0] for t in todo], [t[1] for t in todo])
+                    fitted = search(spec, [t[0] for t in todo], [t[1] for t in todo])
                     for row, res in zip(todo_rows, fitted):
                         row.update(res)
                         rows.append(row)
@@ -345,6 +364,20 @@ def fit_circuits(points: DataFrame, keys, specs: list[dict], extra=()) -> DataFr
     return paired.mapInPandas(run, schema)
 
 
+def best_models(fits: DataFrame, keys, floor: float = 1e-8) -> DataFrame:
+    """The fits with ``aic``, Akaike's criterion, and whether each is its spectrum's ``best``.
+
+    An error sum of squares below ``floor`` of the spectrum's own counts as that
+    much, so that noise-free spectra choose the circuit with fewer parameters.
+    Ties go to the first name. Failed fits have no ``aic`` and are never the best.
+    """
+    n = 2.0 * F.col("n_points")
+    aic = n * F.log(F.greatest("sse", floor * F.col("energy")) / n) + 2.0 * F.size("params")
+    scored = fits.withColumn("aic", F.when(F.col("params").isNotNull(), aic))
+    order = Window.partitionBy(*keys).orderBy(F.col("aic").asc_nulls_last(), "model_name")
+    return scored.withColumn("best", F.col("aic").isNotNull() & (F.row_number().over(order) == 1))
+
+
 def parameter_table(fits: DataFrame, keys) -> DataFrame:
     """One row per fitted parameter: name, start value, fitted value, percent change."""
     keys = list(keys)
@@ -427,5 +460,5 @@ def arrhenius(fits: DataFrame, param: str, by=("sample_id",)) -> DataFrame:
 
 
 __all__ = ["MAX_ITER", "Transform", "fit_batch", "fit_circuits", "scaled_start",
-           "fit_with_restart", "relative_error", "fit_quality", "parameter_table",
+           "search", "best_models", "fit_quality", "parameter_table",
            "fit_rejects", "arrhenius", "FIT_FIELDS"]

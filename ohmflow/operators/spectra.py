@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ohmflow.functions import log_grid, rect_to_polar
-from ohmflow.operators.circuits import circuit_for, with_prediction
+from ohmflow.operators.circuits import KNOWN_CIRCUITS, param_kinds, with_prediction
 
-# Most circuit models a job evaluates at once; the model table is configuration.
-MAX_MODELS = 1000
+#: Models up to this number (a few MB) are sent to all tasks.
+SENT_MODELS = 10_000
 
 
 def complete_rect() -> Column:
@@ -90,63 +90,46 @@ def spectrum_rejects(spectra: DataFrame, min_points: int = 3) -> DataFrame:
             .select("spectrum_id", "sample_id", "reason"))
 
 
-def model_specs(models: DataFrame) -> list[dict]:
-    """The circuit model table as a list of dicts (a small configuration table).
+def with_models(df: DataFrame, models: DataFrame) -> DataFrame:
+    """Every row of ``df`` paired with every row of ``models``.
 
-    At most one row past the limit reaches the driver: a larger table is
-    refused rather than collected or cut.
+    A table of up to ``SENT_MODELS`` models is sent to the tasks. A larger one is
+    joined by a shuffle in which the rows of ``df`` are spread over all tasks.
     """
-    rows = models.limit(MAX_MODELS + 1).collect()
-    if len(rows) > MAX_MODELS:
-        raise ValueError(f"{len(rows)} circuit models; at most {MAX_MODELS} are supported")
-    specs = []
-    for r in rows:
-        specs.append({"model_name": r["model_name"], "topology": r["topology"],
-                      "param_names": list(r["param_names"]), "initial": list(r["initial"]),
-                      "lower": None if r["lower"] is None else list(r["lower"]),
-                      "upper": None if r["upper"] is None else list(r["upper"])})
-    return specs
-
-
-def with_models(df: DataFrame, specs: list[dict], which: str = "initial") -> DataFrame:
-    """One row per input row and model, carrying the model's name and values.
-
-    The models ride along as a literal array that is exploded in place, so the
-    rows are never shuffled or joined.
-    """
-    structs = [F.struct(F.lit(s["model_name"]).alias("model_name"),
-                        F.lit(s["topology"]).alias("topology"),
-                        F.array(*[F.lit(float(v)) for v in s[which]]).alias("values"))
-               for s in specs]
-    return df.withColumn("_model", F.explode(F.array(*structs))).select(
-        "*", "_model.model_name", "_model.topology", F.col("_model.values").alias("params")
-    ).drop("_model")
+    small = models.count() <= SENT_MODELS
+    parts = 1 if small else int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    models = models.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    spread = df.withColumn("_part", F.pmod(F.xxhash64(*df.columns), F.lit(parts)))
+    return spread.join(F.broadcast(models) if small else models, "_part").drop("_part")
 
 
-def predict_models(df: DataFrame, specs: list[dict], freq_col: str = "freq_hz",
-                   out=("fit_re", "fit_im")) -> DataFrame:
+def predict_models(df: DataFrame, freq_col: str = "freq_hz", out=("fit_re", "fit_im")) -> DataFrame:
     """Add predicted real and imaginary parts for rows carrying ``topology`` and ``params``.
 
-    Each topology is evaluated stage by stage into helper columns, then the
-    row's own topology picks its prediction; the helpers are dropped.
+    Each known topology is evaluated stage by stage into helper columns, then the
+    row's own topology picks its prediction; the helpers are dropped. Rows with
+    an unknown topology have no prediction.
     """
-    re, im, helpers = None, None, []
-    for k, topology in enumerate(sorted({s["topology"] for s in specs})):
-        circuit = circuit_for(topology)
-        n = len(next(s for s in specs if s["topology"] == topology)["initial"])
+    re, im, helpers = F.lit(None).cast("double"), F.lit(None).cast("double"), []
+    for k, (topology, circuit) in enumerate(KNOWN_CIRCUITS.items()):
         hit = F.col("topology") == topology
         # Rows of another topology get NULL parameters, so their stages stay NULL.
-        params = [F.when(hit, F.get(F.col("params"), F.lit(i))) for i in range(n)]
+        params = [F.when(hit, F.get(F.col("params"), F.lit(i))) for i in range(len(param_kinds(circuit)))]
         df, z_re, z_im, names = with_prediction(df, circuit, params, freq_col, f"_c{k}_")
         helpers += names
-        re = F.when(hit, z_re) if re is None else re.when(hit, z_re)
-        im = F.when(hit, z_im) if im is None else im.when(hit, z_im)
+        re, im = F.when(hit, z_re).otherwise(re), F.when(hit, z_im).otherwise(im)
     return df.withColumn(out[0], re).withColumn(out[1], im).drop(*helpers)
 
 
-def circuit_initial_curves(spectra: DataFrame, specs: list[dict]) -> DataFrame:
+def _initial(models: DataFrame) -> DataFrame:
+    """Models with a known circuit, at their start values."""
+    return (models.where(F.col("topology").isin(*KNOWN_CIRCUITS))
+            .select("model_name", "topology", F.col("initial").alias("params")))
+
+
+def circuit_initial_curves(spectra: DataFrame, models: DataFrame) -> DataFrame:
     rows = spectra.filter(F.col("freq_hz") > 0).select("spectrum_id", "point_idx", "freq_hz")
-    rows = predict_models(with_models(rows, specs), specs)
+    rows = predict_models(with_models(rows, _initial(models)))
     return rows.select("model_name", "spectrum_id", "point_idx", "freq_hz", "fit_re", "fit_im")
 
 
@@ -163,15 +146,15 @@ def smooth_grid(ranges: DataFrame, keys, n: int = 200) -> DataFrame:
     return grid.withColumn("grid_idx", F.col("grid_idx").cast("int"))
 
 
-def circuit_smooth_grid(spectra: DataFrame, specs: list[dict], n: int = 200) -> DataFrame:
-    grid = with_models(smooth_grid(frequency_range(spectra), ["spectrum_id"], n), specs)
-    grid = predict_models(grid, specs, out=("_re", "_im"))
+def circuit_smooth_grid(spectra: DataFrame, models: DataFrame, n: int = 200) -> DataFrame:
+    grid = with_models(smooth_grid(frequency_range(spectra), ["spectrum_id"], n), _initial(models))
+    grid = predict_models(grid, out=("_re", "_im"))
     mod, phz = rect_to_polar("_re", "_im")
     return grid.select("model_name", "spectrum_id", "grid_idx", "freq_hz",
                        mod.alias("fit_mod"), phz.alias("fit_phz"))
 
 
 __all__ = ["complete_rect", "usable_point", "trim_ends", "trim_spectra", "polar_spectra",
-           "nyquist_points", "spectrum_profile", "spectrum_rejects", "model_specs",
+           "nyquist_points", "spectrum_profile", "spectrum_rejects",
            "with_models", "predict_models", "circuit_initial_curves", "frequency_range",
            "smooth_grid", "circuit_smooth_grid"]

@@ -9,7 +9,7 @@ from ohmflow.functions import polar_to_rect, rect_to_polar
 from ohmflow.operators import fitting as FT
 from ohmflow.operators import kk as KK
 from ohmflow.operators.landings import complete_point, sweep_order_columns
-from ohmflow.operators.spectra import (model_specs, predict_models, smooth_grid, trim_ends,
+from ohmflow.operators.spectra import (complete_rect, predict_models, smooth_grid, spectrum_rejects, trim_ends,
                                        usable_point)
 from ohmflow.operators.summary import complete_means, rank_points
 from ohmflow.plans.common import current_points, summary_of, write_and_read
@@ -23,12 +23,13 @@ INTERFACE_BOUNDED, INTERFACE_DEFAULT, RANDLES_BOUNDED = (
     "interface_bounded", "interface_default", "randles_bounded")
 
 
-def specs_named(spark, data_dir, names=None) -> list[dict]:
-    specs = model_specs(tables.circuit_models(spark, data_dir))
+def models_named(spark, data_dir, names=None) -> DataFrame:
+    """The stored circuit models, or those with the given names, all of which must exist."""
+    models = tables.circuit_models(spark, data_dir)
     if names is None:
-        return specs
-    chosen = [s for s in specs if s["model_name"] in names]
-    missing = set(names) - {s["model_name"] for s in chosen}
+        return models
+    chosen = models.where(F.col("model_name").isin(*names))
+    missing = set(names) - {r["model_name"] for r in chosen.select("model_name").distinct().collect()}
     if missing:
         raise ValueError(f"circuit models not found: {sorted(missing)}")
     return chosen
@@ -49,7 +50,7 @@ def join_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> Da
 def fit_spectra(spark, data_dir, names) -> DataFrame:
     """Fit the named models to every stored spectrum; written once, read back."""
     fits = FT.fit_circuits(tables.rect_spectra(spark, data_dir), SPECTRUM,
-                           specs_named(spark, data_dir, names), extra=SPECTRUM_EXTRA)
+                           models_named(spark, data_dir, names), extra=SPECTRUM_EXTRA)
     return write_and_read(fits, spark, "fits")
 
 
@@ -94,18 +95,15 @@ def arrhenius_conductivity(spark, data_dir, param: str = "R1"):
         "temp_max_c", "ea_ev", "ln_prefactor", "r2")
 
 
-def bode_fit_table(points: DataFrame, fits: DataFrame, keys, specs, with_params: bool = False) -> DataFrame:
+def bode_fit_table(points: DataFrame, fits: DataFrame, keys, with_params: bool = False) -> DataFrame:
     """Measured and fitted magnitude and phase at every point.
 
     ``points`` has ``keys``, ``point_idx``, ``freq_hz``, ``z_re``, ``z_im`` and
     ``kept``; points that are not kept, and points of failed fits, stay with a
     NULL prediction.
     """
-    by_topology = {s["model_name"]: s["topology"] for s in specs}
-    topo = F.create_map(*[x for n, t in by_topology.items() for x in (F.lit(n), F.lit(t))])
-    fits = fits.select(*keys, "model_name", "params").withColumn(
-        "topology", topo[F.col("model_name")])
-    rows = predict_models(join_keys(points, fits, keys), specs, out=("_re", "_im"))
+    fits = fits.select(*keys, "model_name", "topology", "params")
+    rows = predict_models(join_keys(points, fits, keys), out=("_re", "_im"))
     ok = F.col("kept") & F.col("params").isNotNull()
     rows = rows.withColumn("fit_re", F.when(ok, F.col("_re"))).withColumn(
         "fit_im", F.when(ok, F.col("_im")))
@@ -123,17 +121,17 @@ def fit_bode_comparison(spark, data_dir, percent: float = 10.0):
     Points that cannot be used stay without a fit; a frequency of 0 or less
     rejects its spectrum, as in the other fits.
     """
-    specs = specs_named(spark, data_dir)
+    models = models_named(spark, data_dir)
     columns = [*SPECTRUM, "point_idx", "freq_hz", "z_re", "z_im"]
     points = tables.rect_spectra(spark, data_dir).select(*columns)
     usable = F.coalesce(usable_point(), F.lit(False))
     flagged = trim_ends(points.filter(usable), SPECTRUM, percent, flag_only=True).select(*columns, "kept")
     flagged = flagged.union(points.filter(~usable).withColumn("kept", F.lit(False)))
     to_fit = flagged.withColumn("freq_hz", F.when(F.col("kept") | (F.col("freq_hz") <= 0), F.col("freq_hz")))
-    fits = FT.fit_circuits(to_fit, SPECTRUM, specs)
+    fits = FT.fit_circuits(to_fit, SPECTRUM, models)
     fits = write_and_read(fits, spark, "trimmed_fits")
     return bode_fit_table(flagged.select(*SPECTRUM, "point_idx", "freq_hz", "z_re", "z_im", "kept"),
-                          fits, SPECTRUM, specs)
+                          fits, SPECTRUM)
 
 
 def average_spectra(summary: DataFrame) -> DataFrame:
@@ -145,11 +143,11 @@ def average_spectra(summary: DataFrame) -> DataFrame:
 
 def analyze_average_tables(spark, data_dir) -> dict:
     """Bounded interface fit of every averaged spectrum: fits, parameters, Bode data."""
-    specs = specs_named(spark, data_dir, [INTERFACE_BOUNDED])
+    models = models_named(spark, data_dir, [INTERFACE_BOUNDED])
     spectra = write_and_read(average_spectra(summary_of(spark, data_dir)), spark, "avg_spectra")
-    fits = write_and_read(FT.fit_circuits(spectra, AVERAGE, specs), spark, "avg_fits")
+    fits = write_and_read(FT.fit_circuits(spectra, AVERAGE, models), spark, "avg_fits")
     params = FT.parameter_table(fits, AVERAGE)
-    bode = bode_fit_table(spectra.withColumn("kept", F.lit(True)), fits, AVERAGE, specs)
+    bode = bode_fit_table(spectra.withColumn("kept", F.lit(True)), fits, AVERAGE)
     return {"fits": fits, "parameters": params,
             "bode": write_and_read(bode, spark, "avg_bode")}
 
@@ -161,16 +159,16 @@ def analyze_average(spark, data_dir):
 
 def analyze_trimmed_tables(spark, data_dir, percent: float = 10.0) -> dict:
     """Trim, score (automatic KK) and fit (default interface) every averaged spectrum."""
-    specs = specs_named(spark, data_dir, [INTERFACE_DEFAULT])
+    models = models_named(spark, data_dir, [INTERFACE_DEFAULT])
     summary = summary_of(spark, data_dir)
     full = average_spectra(summary)
     full = write_and_read(trim_ends(full, AVERAGE, percent, flag_only=True), spark, "flagged_averages")
     trimmed = full.filter("kept").drop("kept", "pos")
     kk = write_and_read(KK.kk_test(trimmed, AVERAGE, "auto", reject_nonpositive=True),
                         spark, "trimmed_kk")
-    fits = write_and_read(FT.fit_circuits(trimmed, AVERAGE, specs), spark, "trimmed_fits")
+    fits = write_and_read(FT.fit_circuits(trimmed, AVERAGE, models), spark, "trimmed_fits")
     residuals = write_and_read(KK.kk_points(kk, AVERAGE, percent=True), spark, "trimmed_residuals")
-    bode = write_and_read(bode_fit_table(full, fits, AVERAGE, specs, with_params=True), spark, "trimmed_bode")
+    bode = write_and_read(bode_fit_table(full, fits, AVERAGE, with_params=True), spark, "trimmed_bode")
     report = join_keys(
         KK.kk_summary(kk, AVERAGE, with_verdict=False).withColumnRenamed("error", "kk_error"),
         fits.select(*AVERAGE, "model_name", "params", "sse", "converged",
@@ -198,32 +196,37 @@ def trial_points(current: DataFrame) -> DataFrame:
                        "freq_hz", re.alias("z_re"), im.alias("z_im"))
 
 
-def analyze_trials_tables(spark, data_dir, n_grid: int = 200) -> dict:
-    """Clean, score and fit every single trial; smooth fitted curve over its range."""
-    specs = specs_named(spark, data_dir, [RANDLES_BOUNDED])
-    trials = write_and_read(trial_points(current_points(spark, data_dir)), spark, "trials")
-    keys = ["path"]
-    kk = KK.kk_test(trials, keys, "auto", extra=["sample_id", "temp_c"])
-    kk = write_and_read(kk, spark, "trial_kk")
-    fits = write_and_read(FT.fit_circuits(trials, keys, specs), spark, "trial_fits")
+def trial_fit_tables(trials: DataFrame, models: DataFrame, n_grid: int = 200) -> dict:
+    """Fits of every trial, the smooth curve of each over its range, and the trials without a fit."""
+    spark, keys = trials.sparkSession, ["path"]
+    fits = write_and_read(FT.fit_circuits(trials, keys, models), spark, "trial_fits")
     ranges = trials.filter(usable_point()).groupBy("path").agg(
         F.min("freq_hz").alias("lo"), F.max("freq_hz").alias("hi"))
     grid = join_keys(smooth_grid(ranges, keys, n_grid),
                      fits.filter(F.col("params").isNotNull()).select(
-                         "path", "model_name", "params"), keys)
-    grid = grid.withColumn("topology", F.lit(specs[0]["topology"]))
-    grid = predict_models(grid, specs, out=("_re", "_im"))
+                         "path", "model_name", "topology", "params"), keys)
+    grid = predict_models(grid, out=("_re", "_im"))
     fmod, fphz = rect_to_polar("_re", "_im")
     smooth = grid.select("path", "model_name", "grid_idx", "freq_hz",
                          fmod.alias("fit_mod"), fphz.alias("fit_phz"), "params")
-    smooth = write_and_read(smooth, spark, "trial_curves")
+    return {"fits": fits, "smooth": write_and_read(smooth, spark, "trial_curves")}
+
+
+def analyze_trials_tables(spark, data_dir) -> dict:
+    """Clean, score and fit every single trial; smooth fitted curve over its range."""
+    models = models_named(spark, data_dir, [RANDLES_BOUNDED])
+    trials = write_and_read(trial_points(current_points(spark, data_dir)), spark, "trials")
+    keys = ["path"]
+    kk = KK.kk_test(trials, keys, "auto", extra=["sample_id", "temp_c"])
+    kk = write_and_read(kk, spark, "trial_kk")
+    made = trial_fit_tables(trials, models)
     residuals = write_and_read(KK.kk_points(kk, keys, percent=True), spark, "trial_residuals")
     report = join_keys(
         KK.kk_summary(kk, keys, ["sample_id", "temp_c"], with_verdict=False)
         .withColumnRenamed("error", "kk_error"),
-        fits.select("path", "model_name", "params", "sse", "converged",
-                    F.col("error").alias("fit_error")), keys, "left")
-    return {"report": report, "kk": kk, "fits": fits, "smooth": smooth, "residuals": residuals}
+        made["fits"].select("path", "model_name", "params", "sse", "converged",
+                            F.col("error").alias("fit_error")), keys, "left")
+    return {"report": report, "kk": kk, "residuals": residuals, **made}
 
 
 def analyze_trials(spark, data_dir):
@@ -231,13 +234,41 @@ def analyze_trials(spark, data_dir):
     return analyze_trials_tables(spark, data_dir)["report"]
 
 
+def trial_fit_curve_tables(spark, data_dir) -> dict:
+    """Curves and fits of every trial, and ``unfitted``: those without a fit and the reason.
+
+    A trial of which no row is usable has no points to fit and is listed too.
+    """
+    current = current_points(spark, data_dir)
+    trials = write_and_read(trial_points(current), spark, "trials")
+    made = trial_fit_tables(trials, models_named(spark, data_dir, [RANDLES_BOUNDED]))
+    failed = made["fits"].where("params is null").select("path", F.col("error").alias("reason"))
+    empty = current.select("path").distinct().join(made["fits"], "path", "left_anti").select("path", F.lit("no_points").alias("reason"))
+    return {**made, "unfitted": write_and_read(failed.union(empty), spark, "trials_without_fit")}
+
+
 def trial_fit_curves(spark, data_dir):
     """The 200-point curve of the Randles-type circuit fitted to every single trial."""
-    curves = analyze_trials_tables(spark, data_dir)["smooth"]
+    curves = trial_fit_curve_tables(spark, data_dir)["smooth"]
     return curves.select("path", "grid_idx", "freq_hz", "fit_mod", "params")
 
 
-__all__ = ["trimmed_average_fits", "trial_fit_curves", "specs_named", "join_keys", "fit_spectra", "fit_interface_bounded",
+def winning_circuit(spark, data_dir):
+    """For every usable spectrum the stored circuit that describes it best without needless parameters.
+
+    All fits are written with their criterion, then the winners. A spectrum
+    that no circuit fits keeps a row without one.
+    """
+    spectra = tables.rect_spectra(spark, data_dir)
+    fits = FT.fit_circuits(spectra, SPECTRUM, models_named(spark, data_dir))
+    fits = write_and_read(FT.best_models(fits, SPECTRUM), spark, "fits_by_aic")
+    usable = (spectra.groupBy(*SPECTRUM).agg(F.count_if(complete_rect()).alias("n"))
+              .join(spectrum_rejects(spectra), SPECTRUM, "left_anti"))
+    winners = usable.join(fits.where("best").select(*SPECTRUM, "model_name", "params", "aic"), SPECTRUM, "left")
+    return write_and_read(winners, spark, "winning_circuits")
+
+
+__all__ = ["winning_circuit", "trimmed_average_fits", "trial_fit_curves", "models_named", "join_keys", "fit_spectra", "fit_interface_bounded",
            "fit_interface_default", "fit_randles_bounded", "fit_parameter_report", "fit_rejects",
            "fit_quality_summary", "arrhenius_conductivity",
            "bode_fit_table", "fit_bode_comparison", "average_spectra", "analyze_average_tables",

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from ohmflow.operators import kk
+from ohmflow.operators import kk, spectra
 from ohmflow.operators.summary import complete_means
 from ohmflow.plans import fitting, series, validation
 from ohmflow.plans.common import current_points, summary_of
@@ -30,6 +30,21 @@ def test_trial_curves_span_the_measured_range(spark, sf0001):
     assert all(math.isclose(r[c], measured[r["path"]][c], rel_tol=1e-9) for r in ends for c in ("low", "high"))
 
 
+def test_trials_without_a_fit_are_listed(spark, sf0001):
+    made = fitting.trial_fit_curve_tables(spark, sf0001)
+    paths = current_points(spark, sf0001).select("path").distinct().count()
+    assert made["smooth"].select("path").distinct().count() + made["unfitted"].count() == paths
+    assert made["unfitted"].where("reason is null").count() == 0
+
+
+def test_every_usable_spectrum_has_a_winning_circuit(spark, sf0001):
+    rows = fitting.winning_circuit(spark, sf0001)
+    assert rows.columns == ["spectrum_id", "n", "model_name", "params", "aic"]
+    rejected = spectra.spectrum_rejects(tables.rect_spectra(spark, sf0001))
+    assert rows.count() == tables.rect_spectra(spark, sf0001).select("spectrum_id").distinct().count() - rejected.count()
+    assert rows.where("model_name is null").count() == 0
+
+
 def test_equal_measurements_count_each_when_asked(spark):
     points = spark.createDataFrame([("a", 0, 10.0, 1.0, -1.0)] * 2 + [("a", 1, 5.0, 2.0, -1.0)], "path string, point_idx int, freq_hz double, z_re double, z_im double")
     sizes = [len(kk.gather_spectra(points, ["path"], keep_equal=keep).first()["freq_hz"]) for keep in (False, True)]

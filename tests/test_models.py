@@ -27,6 +27,12 @@ INTERFACE = {"model_name": "interface_default", "topology": "p(L1,R2)-R3-CPE4-p(
              "lower": None, "upper": None}
 
 
+def models(spark, *specs):
+    return spark.createDataFrame([tuple(spec.values()) for spec in specs],
+                                 "model_name string, topology string, param_names array<string>, initial array<double>, "
+                                 "lower array<double>, upper array<double>")
+
+
 def spectra_frame(spark, spectra):
     rows = [(sid, i, float(f), float(z.real), float(z.imag))
             for sid, (freq, zs) in spectra.items() for i, (f, z) in enumerate(zip(freq, zs))]
@@ -113,8 +119,8 @@ def test_auto_kk_stops_at_threshold_and_failures_stay_apart(spark):
 def test_circuit_columns_match_numpy(spark):
     freq = np.logspace(6, -1, 30)
     rows = [(0, i, float(f), 0.0, 0.0) for i, f in enumerate(freq)]
-    df = with_models(spark.createDataFrame(rows, SPECTRUM_SCHEMA), [RANDLES, INTERFACE])
-    df = predict_models(df, [RANDLES, INTERFACE], out=("re", "im"))
+    df = with_models(spark.createDataFrame(rows, SPECTRUM_SCHEMA), models(spark, RANDLES, INTERFACE)).withColumn("params", F.col("initial"))
+    df = predict_models(df, out=("re", "im"))
     got = df.select("model_name", "freq_hz", "re", "im").collect()
     for spec in (RANDLES, INTERFACE):
         want = C.predict_numpy(C.circuit_for(spec["topology"]), spec["initial"], freq)
@@ -134,7 +140,7 @@ def test_randles_fit_recovers_planted_spectra_within_bounds(spark):
         p[4] = min(p[4], 0.98)
         spectra[sid] = (freq, C.predict_numpy(circuit, list(p), freq))
         truth[sid] = p
-    fits = FT.fit_circuits(spectra_frame(spark, spectra), ["spectrum_id"], [RANDLES]).collect()
+    fits = FT.fit_circuits(spectra_frame(spark, spectra), ["spectrum_id"], models(spark, RANDLES)).collect()
     close = 0
     for r in fits:
         assert r["error"] is None
@@ -145,7 +151,39 @@ def test_randles_fit_recovers_planted_spectra_within_bounds(spark):
         if math.sqrt(r["sse"] / np.sum(np.abs(z) ** 2)) < 1e-6:
             close += 1
             assert np.allclose(p, truth[r["spectrum_id"]], rtol=1e-3)
-    assert close >= 30
+    assert close == 40
+
+
+def test_the_circuit_behind_a_spectrum_wins(spark):
+    """Noise-free spectra of both circuits get their own circuit back, and its values."""
+    freq, spectra, truth = np.logspace(6, -1, 60), {}, {}
+    rng = np.random.default_rng(12)
+    for sid in range(12):
+        spec = (RANDLES, INTERFACE)[sid % 2]
+        p = np.array(spec["initial"]) * np.exp(rng.normal(0, 0.1, len(spec["initial"])))
+        p[4] = min(p[4], 0.98)
+        spectra[sid], truth[sid] = (freq, C.predict_numpy(C.circuit_for(spec["topology"]), list(p), freq)), (spec["model_name"], p)
+    fits = FT.best_models(FT.fit_circuits(spectra_frame(spark, spectra), ["spectrum_id"], models(spark, RANDLES, INTERFACE)), ["spectrum_id"])
+    best = {r["spectrum_id"]: r for r in fits.where("best").collect()}
+    assert {i: r["model_name"] for i, r in best.items()} == {i: name for i, (name, _) in truth.items()}
+    for i, r in best.items():
+        n, sse = len(freq), max(r["sse"], 1e-8 * np.sum(np.abs(spectra[i][1]) ** 2))
+        assert math.isclose(r["aic"], 2 * n * math.log(sse / (2 * n)) + 2 * len(r["params"]), rel_tol=1e-9)
+
+
+def test_any_number_of_models_and_unknown_circuits(spark, monkeypatch):
+    """Too many models for sending them to all tasks, one of which has no known circuit."""
+    from ohmflow.operators import spectra as SP
+    monkeypatch.setattr(SP, "SENT_MODELS", 1000)
+    freq = np.logspace(5, 0, 6)
+    z = C.predict_numpy(C.circuit_for(RANDLES["topology"]), RANDLES["initial"], freq)
+    many = [{**RANDLES, "model_name": f"m{i}", "topology": "X0-R1" if i == 7 else RANDLES["topology"]} for i in range(1001)]
+    made = SP.circuit_initial_curves(spectra_frame(spark, {1: (freq, z)}), models(spark, *many))
+    assert made.count() == 1000 * 6 and made.where("fit_re is null").count() == 0
+    monkeypatch.setattr(SP, "SENT_MODELS", 2)
+    fits = FT.fit_circuits(spectra_frame(spark, {1: (freq, z), 2: (freq, 2 * z)}), ["spectrum_id"], models(spark, *many[6:9])).collect()
+    assert sorted((r["spectrum_id"], r["model_name"], r["error"]) for r in fits) == [
+        (i, m, "unknown_circuit" if m == "m7" else None) for i in (1, 2) for m in ("m6", "m7", "m8")]
 
 
 def test_failed_fits_do_not_stop_others(spark):
@@ -153,7 +191,7 @@ def test_failed_fits_do_not_stop_others(spark):
     good = C.predict_numpy(C.circuit_for(RANDLES["topology"]), RANDLES["initial"], freq)
     df = spectra_frame(spark, {1: (freq, good), 2: (freq[:2], good[:2]),
                                3: (freq, np.zeros(20, dtype=complex))})
-    res = {r["spectrum_id"]: r for r in FT.fit_circuits(df, ["spectrum_id"], [RANDLES]).collect()}
+    res = {r["spectrum_id"]: r for r in FT.fit_circuits(df, ["spectrum_id"], models(spark, RANDLES)).collect()}
     assert res[1]["error"] is None and res[1]["converged"]
     assert res[2]["error"] == "too_few_points" and res[3]["error"] == "all_zero"
     rejects = FT.fit_rejects(spark.createDataFrame(list(res.values())), ["spectrum_id"]).collect()
@@ -219,7 +257,7 @@ def test_spectra_far_from_start_values_are_still_fitted(spark):
         p[[0, 1, 2]] *= s
         p[3] = p[3] / s * t ** p[4]
         spectra[sid] = (freq, C.predict_numpy(circuit, list(p), freq))
-    fits = FT.fit_circuits(spectra_frame(spark, spectra), ["spectrum_id"], [RANDLES]).collect()
+    fits = FT.fit_circuits(spectra_frame(spark, spectra), ["spectrum_id"], models(spark, RANDLES)).collect()
     for r in fits:
         z = spectra[r["spectrum_id"]][1]
         assert math.sqrt(r["sse"] / np.sum(np.abs(z) ** 2)) < 1e-3
@@ -229,7 +267,7 @@ def test_fit_quality_counts_and_errors(spark):
     freq = np.logspace(6, -1, 30)
     good = C.predict_numpy(C.circuit_for(RANDLES["topology"]), RANDLES["initial"], freq)
     spectra = spectra_frame(spark, {1: (freq, good), 2: (freq[:2], good[:2])})
-    fits = FT.fit_circuits(spectra, ["spectrum_id"], [RANDLES])
+    fits = FT.fit_circuits(spectra, ["spectrum_id"], models(spark, RANDLES))
     labelled = spectra.withColumn("sample_id", F.lit("s"))
     q = FT.fit_quality(fits.withColumn("sample_id", F.lit("s")), labelled, ["spectrum_id"],
                        ["sample_id"]).first()
