@@ -20,6 +20,18 @@ def summary_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return replicate_stats(eis_rows(current_points(spark, data_dir)))
 
 
+def join_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating NULL as equal to NULL (a missing temperature is a group)."""
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    joined = left.join(right, cond, how)
+    for k in keys:
+        joined = joined.drop(right[k])
+    return joined
+
+
 def cluster_for_write(df: DataFrame, partition_by) -> DataFrame:
     """Lay rows out so a partitioned write makes few files and no straggler.
 

@@ -12,7 +12,7 @@ from ohmflow.operators.landings import complete_point, sweep_order_columns
 from ohmflow.operators.spectra import (complete_rect, predict_models, smooth_grid, spectrum_rejects, trim_ends,
                                        usable_point)
 from ohmflow.operators.summary import complete_means, rank_points
-from ohmflow.plans.common import current_points, summary_of, write_and_read
+from ohmflow.plans.common import current_points, join_keys, summary_of, write_and_read
 from ohmflow.sources import tables
 
 SPECTRUM = ["spectrum_id"]
@@ -35,18 +35,6 @@ def models_named(spark, data_dir, names=None) -> DataFrame:
     return chosen
 
 
-def join_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
-    """Join on ``keys`` treating NULL as equal to NULL (a missing temperature is a group)."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    joined = left.join(right, cond, how)
-    for k in keys:
-        joined = joined.drop(right[k])
-    return joined
-
-
 def fit_spectra(spark, data_dir, names) -> DataFrame:
     """Fit the named models to every stored spectrum; written once, read back."""
     fits = FT.fit_circuits(tables.rect_spectra(spark, data_dir), SPECTRUM,
@@ -268,7 +256,7 @@ def winning_circuit(spark, data_dir):
     return write_and_read(winners, spark, "winning_circuits")
 
 
-__all__ = ["winning_circuit", "trimmed_average_fits", "trial_fit_curves", "models_named", "join_keys", "fit_spectra", "fit_interface_bounded",
+__all__ = ["winning_circuit", "trimmed_average_fits", "trial_fit_curves", "models_named", "fit_spectra", "fit_interface_bounded",
            "fit_interface_default", "fit_randles_bounded", "fit_parameter_report", "fit_rejects",
            "fit_quality_summary", "arrhenius_conductivity",
            "bode_fit_table", "fit_bode_comparison", "average_spectra", "analyze_average_tables",

@@ -59,8 +59,8 @@ def locate_sections(files: DataFrame, marker: str = SWEEP_MARKER) -> DataFrame:
     Columns added: ``file_name``, ``folder``, ``sample_dir`` (two levels above
     the file), ``marker_line`` (1-based, 0 when absent), ``header`` (names cut
     to their first whitespace-separated token), the 1-based positions of the
-    three measured columns (0 when absent), and ``data_lines``: the non-blank
-    lines after the units line.
+    three measured columns (0 when absent), ``data_lines``, the non-blank lines
+    after the units line, and their number as ``n_lines``.
     """
     lines = _lines(F.col("content"))
     df = (files.select("path", lines.alias("_lines"))
@@ -85,7 +85,7 @@ def locate_sections(files: DataFrame, marker: str = SWEEP_MARKER) -> DataFrame:
                     _header_position(F.col("header"), FREQ_HEADER).alias("freq_pos"),
                     _header_position(F.col("header"), MOD_HEADER).alias("mod_pos"),
                     _header_position(F.col("header"), PHASE_HEADER).alias("phz_pos"),
-                    "data_lines"))
+                    "data_lines", F.size("data_lines").alias("n_lines")))
 
 
 def _cell(cells: Column, pos: Column) -> Column:
@@ -104,6 +104,22 @@ def explode_rows(sections: DataFrame, keep=()) -> DataFrame:
                        _cell(cells, F.col("phz_pos")).alias("z_phz"))
 
 
+def parse_files(files: DataFrame) -> DataFrame:
+    """Each file's layout with its measurements as an array of numbers, ``points``.
+
+    This is the form to store when several results come from one archive: each
+    file is decoded once, and text of files never reaches a shuffle. Only files
+    named like impedance sweeps are decoded; the others have no points.
+    """
+    sweep = is_dta_name(path_part("path", 1)) & is_eis_name(path_part("path", 1))
+    sections = locate_sections(files.select("path", F.when(sweep, F.col("content")).alias("content")))
+    cells = F.transform("data_lines", lambda line: F.split(line, "\t"))
+    points = F.transform(cells, lambda row: F.struct(
+        _cell(row, F.col("freq_pos")).alias("freq_hz"), _cell(row, F.col("mod_pos")).alias("z_mod"),
+        _cell(row, F.col("phz_pos")).alias("z_phz")))
+    return sections.withColumn("points", points).drop("data_lines", "header")
+
+
 def nested_status(sections: DataFrame, samples: DataFrame) -> DataFrame:
     """What nested ingestion does with each file, and its number of data lines.
 
@@ -120,10 +136,10 @@ def nested_status(sections: DataFrame, samples: DataFrame) -> DataFrame:
               .when(~is_eis_name("file_name"), "excluded_name")
               .when(F.col("marker_line") == 0, "no_marker")
               .when(~has_cols, "missing_column")
-              .when(F.size("data_lines") == 0, "no_rows")
+              .when(F.col("n_lines") == 0, "no_rows")
               .otherwise("parsed"))
     return s.withColumn("status", status).withColumn(
-        "n_points", F.when(F.col("status") == "parsed", F.size("data_lines")).otherwise(0)
+        "n_points", F.when(F.col("status") == "parsed", F.col("n_lines")).otherwise(0)
         .cast("long"))
 
 
@@ -131,7 +147,11 @@ def nested_points(status: DataFrame) -> DataFrame:
     """Points of the files that nested ingestion parses, with labels from the path."""
     parsed = status.filter(F.col("status") == "parsed").withColumn(
         "sample_id", F.col("sample_dir"))
-    rows = explode_rows(parsed, keep=["path", "sample_id", "folder", "file_name"])
+    keep = ["path", "sample_id", "folder", "file_name"]
+    if "points" in status.columns:  # numbers already
+        rows = parsed.select(*keep, F.posexplode("points").alias("point_idx", "_p")).select(*keep, "point_idx", "_p.*")
+    else:
+        rows = explode_rows(parsed, keep=keep)
     return rows.select(
         "path", "sample_id", "folder", "file_name",
         folder_temperature("folder").alias("temp_c"),
@@ -169,5 +189,5 @@ def temperature_mismatches(files: DataFrame) -> DataFrame:
 
 
 __all__ = ["scan_flat_folder", "scan_nested_folders", "stream_nested_folders",
-           "locate_sections", "explode_rows", "nested_status", "nested_points",
+           "locate_sections", "explode_rows", "parse_files", "nested_status", "nested_points",
            "flat_points", "temperature_mismatches"]

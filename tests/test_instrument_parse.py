@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 import re
 
+import numpy as np
 import pytest
 
 from conftest import assert_same_rows
+from ohmflow.operators import kk as KK
 from ohmflow.plans import instruments
 from ohmflow.sources import instrument as I
 from ohmflow.sources import tables
@@ -204,3 +207,50 @@ def test_binary_folder_round_trip(spark, tmp_path):
                   if r["path"].count("/") == 4)
     assert got == want
     assert os.path.isdir(tmp_path / "root")
+
+
+def test_one_bad_file_fails_its_whole_sample(spark):
+    good, lacking = sweep([row(0, "100", "2", "-3"), row(1, "10", "4", "-5")]), b"TAG\tEISPOT\nno table here\n"
+    files = {"S1/500C/a_1_EIS.DTA": good, "S1/500C/b_2_EIS.DTA": lacking, "S1/misc/a_3_EIS.DTA": sweep([row(0, "1", "2", "3")], header="\tPt\tFreq"),
+             "S2/500C/a_1_EIS.DTA": good, "S2/500C/a_2_EIS.DTA": sweep([]), "S2/500C/bad_OCP.DTA": lacking, "S3/500C/a_1_EIS.txt": good, "S4/500C/a_1_EIS.DTA": good}
+    df = spark.createDataFrame([(f"/in/{p}", bytearray(c)) for p, c in files.items()], "path string, content binary")
+    made = instruments.load_samples_strictly(spark, df, spark.createDataFrame([("S1",), ("S2",), ("S3",)], "sample_id string"))
+    assert sorted(map(tuple, made["samples"].collect())) == [
+        ("S1", "failed", 3, 2, "/in/S1/500C/b_2_EIS.DTA", 0), ("S2", "loaded", 2, 0, None, 2)]
+    assert {(r["sample_id"], r["file_name"]) for r in made["points"].collect()} == {("S2", "a_1_EIS.DTA")}
+    assert sorted((r["path"], r["reason"]) for r in made["bad_files"].collect()) == [
+        ("/in/S1/500C/b_2_EIS.DTA", "no_marker"), ("/in/S1/misc/a_3_EIS.DTA", "missing_column")]
+
+
+def test_archive_gives_averages_csv_files_and_verdicts(spark, tmp_path):
+    """Two trials of one arc, a sweep above the cap and one without a temperature; values are made up."""
+    def arc(factor):
+        rows = []
+        for i in range(12):
+            f = 10 ** (4.5 - i / 4)
+            z = factor * (5 + 100 / (1 + 1j * f / 50))
+            rows.append(row(i, repr(f), repr(abs(z)), repr(math.degrees(math.atan2(z.imag, z.real)))))
+        return sweep(rows)
+
+    files = {"S1/500C/a_1_EIS.DTA": arc(1.0), "S1/500C/a_2_EIS.DTA": arc(3.0), "S1/600C/a_1_EIS.DTA": sweep([row(0, "20000", "2", "-3")]),
+             "S1/misc/a_1_EIS.DTA": sweep([row(0, "0", "2", "-3"), row(1, "10", "2", "-3")])}
+    df = spark.createDataFrame([(f"/in/{p}", bytearray(c)) for p, c in files.items()], "path string, content binary")
+    made = instruments.validate_archive(spark, df, spark.createDataFrame([("S1",)], "sample_id string"))
+    got = {r["temp_c"]: r for r in made["verdicts"].collect()}
+    assert {t: (r["n_files"], r["n_kept"], r["error"]) for t, r in got.items()} == {
+        500: (2, 10, None), 600: (1, 0, "no_points"), None: (1, 2, "too_few_points")}
+    freq = np.array([10 ** (4.5 - i / 4) for i in range(2, 12)])
+    want = KK.test_spectrum(freq, 2 * (5 + 100 / (1 + 1j * freq / 50)), "fixed", KK.FIXED_ORDER)
+    assert math.isclose(got[500]["kk_score"], want["kk_score"], abs_tol=1e-9) and got[500]["verdict"] in ("PASS", "MARGINAL", "FAIL")
+    folder = os.path.join(made["csv"], "sample_id=S1", "temp_c=500")
+    exported = [open(os.path.join(folder, f)).read().splitlines() for f in os.listdir(folder) if f.endswith(".csv")]
+    assert len(exported) == 1 and exported[0][0] == "Frequency (Hz),Z' (Ohm),Z'' (Ohm)" and len(exported[0]) == 11
+    first = [float(v) for v in exported[0][1].split(",")]
+    z = 2 * (5 + 100 / (1 + 1j * freq[0] / 50))
+    assert np.allclose(first, [freq[0], z.real, z.imag])
+
+
+def test_text_of_files_stays_out_of_shuffles(spark):
+    parsed = I.parse_files(made_up_frame(spark, "/lab"))
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and not {"content", "data_lines", "_lines"} & set(parsed.columns)
