@@ -12,27 +12,32 @@ among hundreds of ordinary words hardly moves the mean. The score is calibrated
 to a probability on documents that were not counted.
 
 Words and pairs are known by 64-bit hashes. Their weights are a stored table
-with a row for each, which is joined with the words and pairs of the documents,
-so what is learned grows with the text. Texts that are null or hold no word get
-the share of toxic documents as their score. Rows with a null label are not
+with a row for each, so what is learned grows with the text. Tasks hold the most
+frequent of them and meet the others by a join. Texts that are null or hold no
+word get the score of a text without any known word. Rows with a null label are not
 learned from; without both labels every score is that share.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ohmflow.llm.term_sums import terms_of, with_sums
-from ohmflow.llm.text_blocks import ALPHANUMERIC, blocks, word_hashes
+from ohmflow.llm.term_sums import terms_of, text_key
+from ohmflow.llm.text_blocks import ALPHANUMERIC, blocks, with_columns, word_hashes
 from ohmflow.session import new_work_dir
 
 #: Shared observations that stand beside a class's own counts of an expression.
 BACKOFF = 4.0
+#: Terms that every task holds (about 50 MB), the most frequent ones. The others are looked up by a join.
+HELD_TERMS = 4_000_000
+#: Size of the filter that keeps unknown terms out of that join, as a power of two, and the bits of a term that it uses.
+FILTER_BITS, FILTER_SHIFTS = 27, (37, 8)
 #: Documents that are this likely to be toxic count as toxic.
 TOXIC = 0.3
 CLASSES = ("ordinary", "toxic")
@@ -41,7 +46,8 @@ FEATURES = ("ratio", "peak", "words")
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    weights: DataFrame    # term, weight: log-likelihood ratio of a word, and what a word pair adds to that of its second word
+    weights: DataFrame    # term, weight: log-likelihood ratio of a word, and what a word pair adds to that of its second word; seen: how often
+    held: tuple[np.ndarray, np.ndarray, np.ndarray | None]
     calibration: tuple[float, ...]
 
 
@@ -122,28 +128,98 @@ def _weights(pairs: DataFrame) -> DataFrame:
     total = [(x or 0) + 1 for x in words.agg(*(F.sum(c) for c in CLASSES)).first()]
     overall = [F.lit(x / sum(total)) for x in total]
     alone = _likelier([F.col(c) for c in CLASSES], overall, [F.lit(1.0)] * 2)
-    words = words.select("word", *(x.alias(f"{c}_alone") for c, x in zip(CLASSES, alone)))
+    seen = F.col("ordinary") + F.col("toxic")
+    words = words.select("word", seen.alias("seen"), *(x.alias(f"{c}_alone") for c, x in zip(CLASSES, alone)))
     contexts = counts.where("word is null").select("before", *(F.col(c).alias(f"{c}_context") for c in CLASSES))
     ratio = F.log(F.col("toxic_alone") / F.col("ordinary_alone"))
     both = _likelier([F.col(c) for c in CLASSES], [F.col(f"{c}_context") + BACKOFF * s for c, s in zip(CLASSES, overall)], [F.col(f"{c}_alone") for c in CLASSES])
-    known = counts.where("before is not null and word is not null").join(contexts, "before").join(words, "word")
+    known = counts.where("before is not null and word is not null").join(contexts, "before").join(words.drop("seen"), "word")
     at = new_work_dir(spark, "toxicity_weights")
-    (words.select(F.expr(WORD_TERM).alias("term"), ratio.alias("weight"))
-     .union(known.select(F.expr(PAIR_TERM), F.log(both[1] / both[0]) - ratio)).write.parquet(at))
+    (words.select(F.expr(WORD_TERM).alias("term"), ratio.alias("weight"), "seen")
+     .union(known.select(F.expr(PAIR_TERM), F.log(both[1] / both[0]) - ratio, seen)).write.parquet(at))
     return spark.read.parquet(at)
 
 
-def _ratios(docs: DataFrame, weights: DataFrame, text: str) -> DataFrame:
+def _held(weights: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+    """What every task holds of a table of weights: its most frequent terms, sorted, and their weights.
+
+    Up to ``HELD_TERMS`` fit. The third part is a Bloom filter of the others,
+    which are looked up by a join; None if there are none.
+    """
+    most = 1000
+    seen = F.least("seen", F.lit(float(most))).cast("int")
+    counts = {r["seen"]: r["count"] for r in weights.groupBy(seen.alias("seen")).count().collect()}
+    least, total = most + 1, 0
+    while least > 0 and total + counts.get(least - 1, 0) <= HELD_TERMS:
+        least -= 1
+        total += counts.get(least, 0)
+    held = weights.where(seen >= least).select("term", F.col("weight").cast("float").alias("weight")).toPandas().sort_values("term")
+    if total == sum(counts.values()):
+        return held["term"].to_numpy(), held["weight"].to_numpy(), None
+    places = F.array(*(F.shiftrightunsigned("term", shift).bitwiseAND((1 << FILTER_BITS) - 1) for shift in FILTER_SHIFTS))
+    words = (weights.where(seen < least).select(F.explode(places).alias("at"))
+             .groupBy(F.shiftright("at", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(at & 63 as int))")).alias("bits")).toPandas())
+    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return held["term"].to_numpy(), held["weight"].to_numpy(), bits
+
+
+def _ratios(docs: DataFrame, model: ToxicityModel, text: str, names: list[str]) -> DataFrame:
     """Add each text's mean log-likelihood ratio of toxic to ordinary, the largest of a single word, and its number of words.
 
     The largest is taken over single words and not over pairs, because copies
-    of one text can repeat a pair but add nothing to the count of a word.
+    of one text can repeat a pair but add nothing to the count of a word. The
+    columns are called ``names``.
     """
-    weight, is_word = F.coalesce("weight", F.lit(0.0)), F.expr("term & 1L") == 1
-    sums = (terms_of(docs, text, _terms).join(weights, "term", "left").groupBy("text_key")
-            .agg((F.sum(F.col("n") * weight) / F.sum(F.when(is_word, F.col("n")))).alias("ratio"),
-                 F.max(F.when(is_word, weight)).alias("peak"), F.max("length").cast("double").alias("words")))
-    return with_sums(docs, text, sums)
+    shared = docs.sparkSession.sparkContext.broadcast(model.held)
+
+    def look_up(data: np.ndarray, offsets: np.ndarray):
+        """Terms of a block, their texts, weights, whether a join must find the weight, and the texts' lengths."""
+        terms, texts, lengths = _terms(data, offsets)
+        held, weights, bits = shared.value
+        distinct, at = np.unique(terms, return_inverse=True)
+        place = np.minimum(np.searchsorted(held, distinct), max(len(held) - 1, 0))
+        known = held[place] == distinct if len(held) else np.zeros(len(distinct), bool)
+        weight, apart = np.zeros(len(distinct)), np.zeros(len(distinct), bool)
+        weight[known] = weights[place[known]]
+        if bits is not None:
+            spots = [(distinct.view(np.uint64) >> np.uint64(shift)).astype(np.int64) & ((1 << FILTER_BITS) - 1) for shift in FILTER_SHIFTS]
+            apart = ~known & np.logical_and.reduce([(bits[spot >> 6] >> (spot & 63)) & 1 == 1 for spot in spots])
+        return terms, texts, weight[at], apart[at], lengths
+
+    def score(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
+        terms, texts, weight, apart, lengths = look_up(data, offsets)
+        peak = np.full(len(lengths), -np.inf)
+        word = (terms & 1 == 1) & ~apart
+        np.maximum.at(peak, texts[word], weight[word])
+        total = np.bincount(texts, weight, len(lengths))
+        return dict(zip(names, (total / np.maximum(lengths, 1), peak, lengths.astype(float))))
+
+    def missing(data: np.ndarray, offsets: np.ndarray):
+        terms, texts, _, apart, lengths = look_up(data, offsets)
+        return terms[apart], texts[apart], lengths
+
+    scored = with_columns(docs, text, StructType([StructField(n, DoubleType()) for n in names]), score)
+    if model.held[2] is not None:
+        key = _free("text_key", scored)
+        weight, is_word = F.coalesce("weight", F.lit(0.0)), F.expr("term & 1L") == 1
+        # Equal texts share a key, so each of their terms comes once for every copy; the mean takes that out.
+        rest = (terms_of(docs, text, missing).groupBy("text_key", "term").agg(F.avg("n").alias("n"), F.max("length").alias("length"))
+                .join(model.weights, "term", "left").groupBy("text_key")
+                .agg(F.sum(F.col("n") * weight / F.col("length")).alias("_ratio"), F.max(F.when(is_word, weight)).alias("_peak"))
+                .select(F.col("text_key").alias(key), F.struct("_ratio", "_peak").alias(f"{key}_rest")))
+        found = F.col(f"{key}_rest")
+        scored = (scored.withColumn(key, text_key(text)).join(rest, key, "left")
+                  .withColumn(names[0], F.col(names[0]) + F.coalesce(found["_ratio"], F.lit(0.0)))
+                  .withColumn(names[1], F.greatest(names[1], found["_peak"])).drop(key, f"{key}_rest"))
+    return scored.withColumn(names[1], F.when(F.col(names[1]) > float("-inf"), F.col(names[1])).otherwise(0.0))
+
+
+def _free(name: str, df: DataFrame) -> str:
+    """A column name that ``df`` doesn't have."""
+    while any(c.lower().startswith(name) for c in df.columns):
+        name += "_"
+    return name
 
 
 def _features(ratio, peak, words, log1p, sqrt) -> list:
@@ -162,7 +238,8 @@ def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic", calibrati
     weights = _weights(count_pairs(rows.where(draw >= 200_000)))
     known = labelled.where(F.col(toxic).isin(0, 1)).count()
     share = min(1.0, calibration_rows / max(1, 0.2 * known))
-    held = _ratios(rows.where(draw < int(200_000 * share)), weights, "text").select("ratio", "peak", "words", "toxic").toPandas()
+    model = ToxicityModel(weights, _held(weights), ())
+    held = _ratios(rows.where(draw < int(200_000 * share)), model, "text", list(FEATURES)).select(*FEATURES, "toxic").toPandas()
     y = held["toxic"].to_numpy(float)
     columns = _features(*(held[c].to_numpy() for c in FEATURES), np.log1p, np.sqrt)
     x = np.column_stack([*columns, np.ones(len(held))])
@@ -176,12 +253,13 @@ def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic", calibrati
             w += step * min(1, 5 / max(np.abs(step).max(), 1e-9))
     else:
         w[-1] = np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5))
-    return ToxicityModel(weights, tuple(w.tolist()))
+    return replace(model, calibration=tuple(w.tolist()))
 
 
 def predict(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "toxicity") -> DataFrame:
     """Add the probability that a text is toxic as column ``name``; other columns stay."""
-    scored = _ratios(docs.drop(name), model.weights, text)
-    terms = _features(*map(F.col, FEATURES), F.log1p, F.sqrt)
+    names = [_free(f"toxicity_{feature}", docs) for feature in FEATURES]
+    scored = _ratios(docs, model, text, names)
+    terms = _features(*map(F.col, names), F.log1p, F.sqrt)
     z = sum((t * w for t, w in zip(terms, model.calibration)), F.lit(model.calibration[-1]))
     return scored.withColumn(name, 1 / (1 + F.exp(-z))).select(*[c for c in docs.columns if c != name], name)

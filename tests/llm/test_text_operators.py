@@ -120,6 +120,24 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= r["toxicity"] < 0.5 for r in scored if r["doc_id"] >= 9000)
 
 
+def test_toxicity_is_the_same_when_weights_are_joined(spark, monkeypatch):
+    draw = random.Random(5)
+    rows = [(i, " ".join([f"w{draw.randrange(60)}" for _ in range(30)] + (i % 4 == 0) * ["zork"]), int(i % 4 == 0), "a", "b") for i in range(400)]  # "zork" is made up
+    docs = spark.createDataFrame(rows + [rows[0], (900, None, 0, "a", "b"), (901, "", 0, "a", "b")], "doc_id long, text string, toxic int, words string, text_key string")
+    scores = []
+    for held in (toxicity.HELD_TERMS, 40, 0):
+        monkeypatch.setattr(toxicity, "HELD_TERMS", held)
+        got = toxicity.predict(docs, toxicity.fit(docs))
+        assert got.columns == [*docs.columns, "toxicity"] and got.where("words <> 'a' or text_key <> 'b'").count() == 0
+        scores.append(sorted((r["doc_id"], round(r["toxicity"], 5)) for r in got.collect()))
+    assert scores[0] == scores[1] == scores[2] and len(scores[0]) == 403
+
+
+def test_toxicity_of_an_empty_table(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, toxic int")
+    assert toxicity.predict(docs, toxicity.fit(docs)).count() == 0
+
+
 def test_toxicity_finds_one_rare_insult_in_a_long_text(spark):
     draw = random.Random(8)
 
