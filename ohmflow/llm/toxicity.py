@@ -153,7 +153,7 @@ def _held(weights: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray | None
     while least > 0 and total + counts.get(least - 1, 0) <= HELD_TERMS:
         least -= 1
         total += counts.get(least, 0)
-    held = weights.where(seen >= least).select("term", F.col("weight").cast("float").alias("weight")).toPandas().sort_values("term")
+    held = weights.where(seen >= least).select("term", F.col("weight").cast("float").alias("weight")).toArrow().sort_by("term")
     if total == sum(counts.values()):
         return held["term"].to_numpy(), held["weight"].to_numpy(), None
     places = F.array(*(F.shiftrightunsigned("term", shift).bitwiseAND((1 << FILTER_BITS) - 1) for shift in FILTER_SHIFTS))
