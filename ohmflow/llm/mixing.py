@@ -7,7 +7,9 @@ than all its leaves can supply. A leaf supplies its documents in seeded epochs,
 each in an order of its own; whole epochs are followed by the part of the next
 one that fills the budget, up to the document that crosses it.
 
-Levels that are null form branches of their own. Repeated rows count each.
+Levels that are null form branches of their own; a weight's path names them by
+None. Repeated rows count each, also without an id. Rows without tokens cost
+nothing and come with their leaf; a leaf without any tokens gives no rows.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ohmflow.session import checkpoint_root
+from ohmflow.session import checkpoint_root, new_work_dir
 
 
 def words(text: str = "text") -> Column:
@@ -30,12 +32,13 @@ def budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tuple[str
     ``weights`` are given by path from the root, relative to siblings; a node
     without one has weight 1.
     """
-    given = F.create_map([F.lit(x) for path, w in weights.items() for x in ("\x1f".join(path), float(w))]) if weights else F.create_map(F.lit(""), F.lit(1.0))
+    none = "\x00"   # a null level is a level of its own
+    given = F.create_map([F.lit(x) for path, w in weights.items() for x in ("\x1f".join(none if p is None else p for p in path), float(w))]) if weights else F.create_map(F.lit(""), F.lit(1.0))
     out = leaves.withColumn("budget", F.lit(float(budget)))
     for depth in range(1, len(levels) + 1):
         path = list(levels[:depth])
         nodes = out.groupBy(*path).agg((epochs * F.sum("tokens")).cast("double").alias("supply"), F.first("budget").alias("budget"))
-        nodes = nodes.withColumn("weight", F.coalesce(given[F.concat_ws("\x1f", *path)], F.lit(1.0)))
+        nodes = nodes.withColumn("weight", F.coalesce(given[F.array_join(F.array(*(F.col(c).cast("string") for c in path)), "\x1f", none)], F.lit(1.0)))
         siblings = Window.partitionBy(*path[:-1]) if depth > 1 else Window.partitionBy(F.lit(0))
         order = siblings.orderBy(F.col("supply") / F.greatest("weight", F.lit(1e-12)), path[-1])
         before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
@@ -48,38 +51,43 @@ def budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tuple[str
     return out
 
 
-def mix(docs: DataFrame, levels: Sequence[str], weights: Mapping[tuple[str, ...], float], key: str = "doc_id", tokens: Column | None = None,
+def mix(docs: DataFrame, levels: Sequence[str], weights: Mapping[tuple[str, ...], float], tokens: Column | None = None,
         budget_share: float = 1.0, epochs: int = 4, seed: int = 17) -> DataFrame:
     """The selected rows with all their columns and ``epoch``; a row comes back once for each epoch it is selected in.
 
     The budget is ``budget_share`` of all tokens. No row is used in more than
-    ``epochs`` epochs.
+    ``epochs`` epochs. The order of an epoch follows from the seed and the rows'
+    values, so equal rows stand side by side and the budget may end between them.
     """
-    checkpoint_root(docs.sparkSession)
-    tokens = words() if tokens is None else tokens
-    rows = docs.select(*levels, F.col(key).alias("_key"), tokens.alias("tokens")).checkpoint()
-    leaves = rows.groupBy(*levels).agg(F.sum("tokens").alias("tokens"))
+    spark = docs.sparkSession
+    checkpoint_root(spark)
+    branch = [f"level{i}" for i in range(len(levels))]
+    # Stored once with a number for each row, which every later step reads alike.
+    at = new_work_dir(spark, "mixed_rows")
+    (docs.select(F.struct(*docs.columns).alias("row"), *(F.col(c).alias(b) for c, b in zip(levels, branch)), F.coalesce(words() if tokens is None else tokens, F.lit(0)).alias("tokens"),
+                 F.xxhash64(*docs.columns).alias("values"), F.monotonically_increasing_id().alias("number")).write.parquet(at))
+    stored = spark.read.parquet(at)
+    rows = stored.drop("row")
+    leaves = rows.groupBy(*branch).agg(F.sum("tokens").alias("tokens"))
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
-    plan = (budgets(leaves, levels, weights, budget_share * total, epochs)
+    plan = (budgets(leaves, branch, weights, budget_share * total, epochs).where("tokens > 0")
             .withColumn("whole", F.floor(F.col("budget") / F.col("tokens") + 1e-9).cast("int"))
             .withColumn("rest", F.greatest(F.col("budget") - F.col("whole") * F.col("tokens"), F.lit(0.0)))
-            .select(*(F.col(c).alias(f"_{c}") for c in levels), "whole", "rest")).checkpoint()
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in levels]
-    branch = [f"_{c}" for c in levels]
-    place = lambda key: F.xxhash64(F.lit(seed), "whole", key)
+            .select(*(F.col(c).alias(f"_{c}") for c in branch), "whole", "rest")).checkpoint()
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in branch]
+    place = F.xxhash64(F.lit(seed), "whole", "values")
 
-    # Where the last epoch ends: first to one of 4096 parts of its order, then to a document.
-    part = F.shiftright("place", 52)
-    ordered = rows.join(plan.where("rest > 0.5"), same).withColumn("place", place("_key")).withColumn("part", part)
+    # Where the last epoch ends: first to one of 4096 parts of its order, then to a row.
+    ordered = rows.join(plan.where("rest > 0.5"), same).withColumn("place", place).withColumn("part", F.shiftright("place", 52)).drop(*(f"_{c}" for c in branch))
     parts = ordered.groupBy(*branch, "part").agg(F.sum("tokens").alias("in_part"), F.first("rest").alias("rest"))
     ends = F.sum("in_part").over(Window.partitionBy(*branch).orderBy("part"))
     last = (parts.withColumn("before", ends - F.col("in_part")).where("before < rest and before + in_part >= rest")
             .select(*(F.col(c).alias(f"_{c}") for c in branch), F.col("part").alias("_part"), "before"))
-    inside = ordered.join(last, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in branch] + [F.col("part") == F.col("_part")])
-    sums = F.sum("tokens").over(Window.partitionBy(*branch).orderBy("place", "_key").rowsBetween(Window.unboundedPreceding, 0))
+    inside = ordered.join(last, [*same, F.col("part") == F.col("_part")])
+    sums = F.sum("tokens").over(Window.partitionBy(*branch).orderBy("place", "number").rowsBetween(Window.unboundedPreceding, 0))
     cuts = (inside.withColumn("sum", F.col("before") + sums - F.col("tokens")).where("sum < rest")
-            .groupBy(*branch).agg(F.max("place").alias("cut")).select(*(F.col(c).alias(f"_{c}") for c in branch), "cut"))
-    plan = plan.join(cuts, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in branch], "left").select(*branch, "whole", "cut").checkpoint()
-    times = F.col("whole") + F.coalesce((place(key) <= F.col("cut")).cast("int"), F.lit(0))
-    return (docs.drop("epoch").join(plan, same).withColumn("epoch", F.explode(F.when(times > 0, F.sequence(F.lit(0), times - 1))))
-            .select(*(c for c in docs.columns if c != "epoch"), "epoch"))
+            .groupBy(*branch).agg(F.max(F.struct("place", "number")).alias("cut")).select(*(F.col(c).alias(f"of_{c}") for c in branch), "cut"))
+    plan = plan.join(cuts, [F.col(f"_{c}").eqNullSafe(F.col(f"of_{c}")) for c in branch], "left").select(*(f"_{c}" for c in branch), "whole", "cut").checkpoint()
+    times = F.col("whole") + F.coalesce((F.struct(place.alias("place"), "number") <= F.col("cut")).cast("int"), F.lit(0))
+    return (stored.join(plan, same).select("row", F.explode(F.when(times > 0, F.sequence(F.lit(0), times - 1))).alias("epoch"))
+            .select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "epoch"), "epoch"))

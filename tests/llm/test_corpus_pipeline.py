@@ -30,6 +30,25 @@ def test_toxicity_stage_drops_what_counts_as_toxic(spark, monkeypatch, tmp_path)
     assert sorted(r["doc_id"] for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()) == [0, 1, 2]
 
 
+def test_stages_keep_columns_with_the_names_of_their_own(spark):
+    schema = DOCS + ", score string, domain string, epoch string, lang_pred string"
+    docs = spark.createDataFrame([(i, None, f"s{i % 3}", f"some words {i}", "a", "b", "c", "d") for i in range(30)] + [(None,) * 8], schema)
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.mix_sources):
+        made = stage(spark, docs, "")
+        assert made.schema.names == docs.columns and {tuple(r) for r in made.select("score", "domain", "epoch", "lang_pred").distinct().collect()} - {(None,) * 4} == {("a", "b", "c", "d")}
+    learned = docs.withColumn("lang", F.lit("aa"))
+    assert {r["score"] for r in corpus_pipeline.keep_known_languages(spark, learned, "").collect()} == {"a"}
+
+
+def test_the_whole_pipeline(spark, sf0001):
+    made = corpus_pipeline.run(spark, sf0001)
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    assert made.columns == ["doc_id", "lang", "source", "ids", "decoded"]
+    times = made.groupBy("doc_id").count().join(docs, "doc_id")
+    assert 0 < times.count() <= docs.count() and times.agg(F.max("count")).first()[0] <= 2
+    assert made.where("size(ids) = 0 and decoded <> ''").count() == 0
+
+
 def test_near_duplicate_stage_with_missing_and_repeated_ids(spark):
     one, two, three = (" ".join(f"{x}{i}" for i in range(50)) for x in "abc")
     rows = [(1, one), (1, one), (1, two), (2, one + " more"), (3, three), (None, three), (None, three), (4, None)]

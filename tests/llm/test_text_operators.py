@@ -217,6 +217,29 @@ def test_mixing_selects_a_prefix_of_each_epoch(spark):
     assert {n for (s, _), n in times.items() if s == "a"} == {1, 2} and {n for (s, _), n in times.items() if s == "b"} == {1}
 
 
+def test_mixing_gives_a_null_level_its_own_weight(spark):
+    leaves = [("web", None, 1000), ("web", "en", 1000)]
+    df = spark.createDataFrame(leaves, "domain string, lang string, tokens long")
+    for weights, own in (({("web",): 5.0, ("web", "en"): 9.0}, 100), ({("web", None): 3.0}, 750)):
+        got = {r["lang"]: round(r["budget"]) for r in mixing.budgets(df, ["domain", "lang"], weights, 1000, 1).collect()}
+        assert got == {None: own, "en": 1000 - own}
+
+
+def test_mixing_counts_rows_without_an_id_and_equal_rows_each(spark):
+    schema = "doc_id long, source string, tokens long, cut string, whole string"
+    for ids in ([None] * 300, [7] * 300):     # all rows are alike
+        docs = spark.createDataFrame([(i, "a", 10, "x", "y") for i in ids], schema)
+        got = mixing.mix(docs, ["source"], {}, tokens=F.col("tokens"), budget_share=0.3)
+        assert got.count() == 90 and got.columns == [*docs.columns, "epoch"]
+
+
+def test_mixing_without_tokens_and_without_rows(spark):
+    schema = "doc_id long, source string, tokens long"
+    docs = spark.createDataFrame([(1, "a", 0), (2, "a", None), (3, "b", 5), (4, None, 5)], schema)
+    assert {r["doc_id"] for r in mixing.mix(docs, ["source"], {}, tokens=F.col("tokens"), epochs=1).collect()} == {3, 4}
+    assert mixing.mix(docs.limit(0), ["source"], {}, tokens=F.col("tokens")).count() == 0
+
+
 def test_licences_follow_the_order_of_sentences(spark):
     bsd = [licences.SENTENCES[s][0] for s in ("bsd_terms", "bsd_source", "bsd_binary", "bsd_names")]
     texts = [None, "", "No licence here.", "Foo.\nReleased under the MIT License.\nBar", "\n".join(bsd), "\n".join(bsd[:3]), "\n".join(reversed(bsd)),
