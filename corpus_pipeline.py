@@ -25,8 +25,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = language_id.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    scored = language_id.predict(docs, model)
-    return scored.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= SURE)).select(*docs.columns)
+    apart = docs.toDF(*(f"of_{c}" for c in docs.columns))   # so that no column is taken for one of the prediction
+    scored = language_id.predict(apart, model, text="of_text")
+    return scored.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= SURE)).select(*apart.columns).toDF(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,8 +51,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Weigh domains, languages and sources; a document comes up to twice where its source is short."""
-    mixed = mixing.mix(queries.with_domain(docs), queries.MIX_LEVELS, queries.MIX_WEIGHTS, epochs=2)
-    return mixed.select(*docs.columns)
+    whole = queries.with_domain(docs.select(F.struct(*docs.columns).alias("document"), "lang", "source"))
+    mixed = mixing.mix(whole, queries.MIX_LEVELS, queries.MIX_WEIGHTS, tokens=mixing.words("document.text"), epochs=2)
+    return mixed.select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
