@@ -173,13 +173,13 @@ def utc_month(ts, wall_clock: bool) -> Column:
 def monthly_cell_averages(current: DataFrame, sample_id: str) -> DataFrame:
     """Monthly means of one sample per temperature and exact frequency.
 
-    A sweep's month is that of its first measured point.
+    A sweep's month is that of its first measured point, with or without a frequency.
     """
-    rows = current.filter((F.col("sample_id") == sample_id) & is_present("freq_hz"))
+    rows = current.filter(F.col("sample_id") == sample_id)
     start = F.min("measured_at").over(Window.partitionBy("path"))
     wall_clock = isinstance(current.schema["measured_at"].dataType, TimestampNTZType)
     rows = rows.withColumn("month", utc_month(start, wall_clock))
-    return rows.groupBy("temp_c", "month", "freq_hz").agg(
+    return rows.filter(is_present("freq_hz")).groupBy("temp_c", "month", "freq_hz").agg(
         F.countDistinct("path").alias("n_sweeps"),
         F.avg(nan_to_null("z_mod")).alias("z_mod_avg"),
         F.avg(nan_to_null("z_phz")).alias("z_phz_avg"))

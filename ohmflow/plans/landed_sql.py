@@ -109,11 +109,11 @@ FROM samples s LEFT JOIN per USING (sample_id)"""
 REFERENCE_CELL_MONTHLY_SQL = f"""
 WITH {CURRENT_ROWS_CTE}, r AS (
   SELECT *, CAST(date_trunc('month', min(measured_at) OVER (PARTITION BY path)) AS DATE) AS month
-  FROM cur WHERE sample_id = 'YSZ_ref-cell_A' AND {present('freq_hz')}
+  FROM cur WHERE sample_id = 'YSZ_ref-cell_A'
 )
 SELECT temp_c, month, freq_hz, count(DISTINCT path) AS n_sweeps,
        avg({not_nan('z_mod')}) AS z_mod_avg, avg({not_nan('z_phz')}) AS z_phz_avg
-FROM r GROUP BY temp_c, month, freq_hz"""
+FROM r WHERE {present('freq_hz')} GROUP BY temp_c, month, freq_hz"""
 
 FILES_CTE = """files AS (
   SELECT path, min(sample_id) AS sample_id, min(folder) AS folder, min(file_name) AS file_name

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
-from ohmflow.operators.landings import eis_rows
+from ohmflow.operators.landings import eis_rows, utc_month
 from ohmflow.plans.common import current_points, write_and_read
+from ohmflow.plans.landed import REFERENCE_CELL
 from ohmflow.sources import tables
 
 
@@ -43,3 +45,44 @@ def trial_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("sample_id", "temp_c", "path").agg(
                 F.count("deviation").alias("n_compared"), F.median("deviation").alias("gain_dev"),
                 F.max(F.abs("deviation")).alias("max_dev")))
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Rows whose frequency and magnitude are positive numbers."""
+    return rows.filter((F.col("freq_hz") > 0) & (F.col("z_mod") > 0) & ~F.isnan("freq_hz") & ~F.isnan("z_mod"))
+
+
+def instrument_drift(spark: SparkSession, data_dir: str, cell: str = REFERENCE_CELL) -> DataFrame:
+    """Monthly gain of every instrument on the reference cell against the others that measured it that month.
+
+    The cell's own ageing shows on all instruments alike and cancels out. The
+    mean of the others comes from the group's sum and count.
+    """
+    points = tables.series_points(spark, data_dir)
+    wall_clock = isinstance(points.schema["measured_at"].dataType, TimestampNTZType)
+    rows = measured(points.filter((F.col("sample_id") == cell) & F.col("instrument_id").isNotNull()))
+    means = rows.groupBy("instrument_id", utc_month("measured_at", wall_clock).alias("month"), "temp_c", "freq_hz").agg(F.avg("z_mod").alias("m"))
+    same = Window.partitionBy("month", "temp_c", "freq_hz")
+    others = F.try_divide(F.sum("m").over(same) - F.col("m"), F.count("m").over(same) - 1)
+    gains = (means.withColumn("ratio", F.col("m") / others).groupBy("instrument_id", "month")
+             .agg(F.count("ratio").alias("n_ratios"), F.avg("ratio").alias("gain")))
+    first = F.first("gain", ignorenulls=True).over(
+        Window.partitionBy("instrument_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return gains.withColumn("drift_pct", 100 * (F.col("gain") / first - 1))
+
+
+def doping_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impedance of every doped material against undoped samples of the same host, by temperature and frequency.
+
+    Means are geometric, and every sample weighs the same however often it was measured.
+    """
+    rows = measured(tables.series_points(spark, data_dir).filter(F.col("temp_c").isNotNull()))
+    per_sample = rows.groupBy("sample_id", "temp_c", "freq_hz").agg(F.avg(F.log("z_mod")).alias("m"))
+    known = per_sample.join(tables.samples(spark, data_dir).select("sample_id", "host", "dopant", "mol_pct"), "sample_id")
+    same = ["host", "temp_c", "freq_hz"]
+    groups = known.groupBy(*same, "dopant", "mol_pct").agg(F.count("m").alias("n_samples"), F.sum("m").alias("total"))
+    undoped = groups.filter(F.col("dopant").isNull()).groupBy(*same).agg(F.sum("n_samples").alias("n_undoped"), F.sum("total").alias("_total"))
+    doped = groups.filter(F.col("dopant").isNotNull()).join(undoped, same, "left")
+    mean = F.col("total") / F.col("n_samples")
+    return doped.select("host", "dopant", "mol_pct", "temp_c", "freq_hz", "n_samples", F.exp(mean).alias("z_mod"),
+                        F.coalesce("n_undoped", F.lit(0)).alias("n_undoped"), F.exp(mean - F.col("_total") / F.col("n_undoped")).alias("ratio"))

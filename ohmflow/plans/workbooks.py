@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ohmflow.functions import MAX_EXPORT_HZ, parse_number, polar_to_rect
 from ohmflow.operators.summary import rank_points
-from ohmflow.plans.common import write_and_read
+from ohmflow.plans.common import summary_of, write_and_read
 from ohmflow.session import new_work_dir
 from ohmflow.sinks import write_group_csv
 from ohmflow.sources import tables
@@ -48,5 +48,21 @@ def workbook_rectangular_export(spark, data_dir, max_hz: float = MAX_EXPORT_HZ):
     return rect
 
 
+def reconcile_workbook_averages(spark, data_dir):
+    """Every average of the legacy workbooks beside the one recomputed from landed sweeps.
+
+    The recomputed averages hold a sample, temperature and frequency once, so
+    workbook rows neither vanish nor multiply; those without a temperature match none.
+    """
+    new = summary_of(spark, data_dir).select("sample_id", "temp_c", "freq_hz", F.col("z_mod_avg").alias("z_mod_new"),
+                                             F.col("z_phz_avg").alias("z_phz_new"), F.lit(True).alias("found"))
+    rows = workbook_summary_rows(spark, data_dir).join(new, ["sample_id", "temp_c", "freq_hz"], "left")
+    mod, phz = F.col("z_mod_avg"), F.col("z_phz_avg")
+    return rows.select(
+        "path", "block_idx", "row_idx", "sample_id", "temp_c", "freq_hz", F.coalesce("found", F.lit(False)).alias("found"),
+        mod.alias("z_mod_book"), "z_mod_new", F.try_divide(100 * (mod - F.col("z_mod_new")), F.col("z_mod_new")).alias("z_mod_diff_pct"),
+        phz.alias("z_phz_book"), "z_phz_new", (phz - F.col("z_phz_new")).alias("z_phz_diff"))
+
+
 __all__ = ["unpivot_workbooks", "workbook_summary_rows", "workbook_trial_rows", "averages_to_rect",
-           "workbook_rectangular_export"]
+           "workbook_rectangular_export", "reconcile_workbook_averages"]

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("samples", "sweep_points", "instrument_files", "workbook_cells",
-          "rect_spectra", "circuit_models")
+          "rect_spectra", "circuit_models", "series_points", "instruments")
 
 
 def data_root() -> str:

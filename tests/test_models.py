@@ -375,3 +375,24 @@ def test_fit_of_a_spectrum_does_not_depend_on_its_batch():
             (alone["n_iter"], alone["converged"], alone["error"])
         if alone["params"] is not None:
             assert np.allclose(got["params"], alone["params"], rtol=1e-6, atol=0)
+
+
+def test_relaxation_strengths_are_at_the_bounded_minimum(spark, sf0001):
+    """No strength is negative; the error is flat at positive ones and rises from the others."""
+    from ohmflow.operators import relaxation as RX
+    from ohmflow.sources import tables
+    raw = tables.rect_spectra(spark, sf0001)
+    found = {r["spectrum_id"]: r for r in RX.relaxation_times(raw, ["spectrum_id"]).collect()}
+    points = {}
+    for r in raw.where("freq_hz > 0 and z_re is not null and z_im is not null and (z_re <> 0 or z_im <> 0)").collect():
+        points.setdefault(r["spectrum_id"], []).append((r["freq_hz"], complex(r["z_re"], r["z_im"])))
+    assert set(found) == {i for i, p in points.items() if len(p) >= 3}
+    for i, r in found.items():
+        omega, z = 2 * np.pi * np.array([f for f, _ in points[i]]), np.array([v for _, v in points[i]])
+        tau, g, size = np.array(r["tau_s"]), np.array(r["g_ohm"]), np.abs(z).mean()
+        assert len(tau) == 50 and math.isclose(tau[0], 1 / omega.max(), rel_tol=1e-9) and math.isclose(tau[-1], 1 / omega.min(), rel_tol=1e-9)
+        curves = np.column_stack([1 / (1 + 1j * omega[:, None] * tau), np.ones(len(z)), 1j * omega])
+        x = np.concatenate([g, [r["r0_ohm"], r["l_henry"]]])
+        slope = (np.conj(curves) * ((curves @ x - z) / np.abs(z) ** 2)[:, None]).real.sum(0) + np.concatenate([1e-3 * g / size ** 2, [0, 0]])
+        slope *= np.concatenate([np.full(51, size), [size / omega.max()]])
+        assert (x >= 0).all() and (slope > -1e-7 * len(z)).all() and (np.abs(slope[x > 0]) < 1e-7 * len(z)).all()
