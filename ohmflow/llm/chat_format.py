@@ -29,6 +29,11 @@ def escape(text: Column) -> Column:
     return F.replace(F.replace(F.coalesce(text, F.lit("")), F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
 
 
+def escape_name(name: Column) -> Column:
+    """Text that stands inside a mark, which it may not close."""
+    return F.replace(escape(name), F.lit(">"), F.lit("&gt;"))
+
+
 def unescape(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("&lt;"), F.lit("<")), F.lit("&amp;"), F.lit("&"))
 
@@ -43,12 +48,12 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
                          learn_from: str = "assistant", tokens_per_unit: Mapping[str, int] = TOKENS_PER_UNIT) -> DataFrame:
     """One row per conversation: ``formatted``, ``loss_spans`` (begin and end in code points) and ``attachments`` in order."""
     rates = F.create_map([F.lit(x) for pair in tokens_per_unit.items() for x in pair])
-    placeholder = lambda p: F.concat(F.lit("<"), p["kind"], F.lit("/>"))
+    placeholder = lambda p: F.concat(F.lit("<"), escape_name(p["kind"]), F.lit("/>"))
     is_text = lambda p: F.coalesce(p["kind"], F.lit("text")) == "text"
     content = F.array_join(F.transform(F.coalesce(F.col(parts), F.array().cast(PARTS)), lambda p: F.when(is_text(p), escape(p["text"])).otherwise(placeholder(p))), "")
     files = F.transform(F.filter(F.coalesce(F.col(parts), F.array().cast(PARTS)), lambda p: ~is_text(p)),
                         lambda p: F.struct(p["kind"].alias("kind"), p["ref"].alias("ref"), (F.coalesce(rates[p["kind"]], F.lit(0)) * F.coalesce(p["units"], F.lit(1))).alias("tokens")))
-    name = F.replace(escape(F.col(role)), F.lit(">"), F.lit("&gt;"))
+    name = escape_name(F.col(role))
     rows = (turns.select(F.col(conversation).alias("conversation"), F.col(turn).alias("turn"), name.alias("role"), content.alias("content"), files.alias("files"))
             .withColumn("piece", F.concat(F.lit(OPEN), "role", F.lit(BODY), "content", F.lit(CLOSE))))
     so_far = Window.partitionBy("conversation").orderBy("turn", "role", "content").rowsBetween(Window.unboundedPreceding, 0)

@@ -71,6 +71,9 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id
     if not count:
         return vectors.sparkSession.createDataFrame([], f"query_id {kind}, rank int, vec_id {kind}, score double")
 
+    # Each range holds more than k rows, so that neighbouring ranges always hold k candidates or all there are.
+    ranges = min(ranges, max(2, count // (k + 1)))
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(seed)
         turns = [(np.linalg.qr(random.normal(size=(width, width)))[0][:, :DIMENSIONS], random.random(min(width, DIMENSIONS))) for _ in range(curves)]

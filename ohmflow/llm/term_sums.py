@@ -48,9 +48,17 @@ def terms_of(docs: DataFrame, text: str, terms: Callable[[np.ndarray, np.ndarray
     return docs.select(text_key(text).alias("text_key"), F.col(text).alias("text")).mapInArrow(run, "text_key long, term long, n int, length int")
 
 
+def free_name(name: str, df: DataFrame) -> str:
+    """A column name that starts with ``name`` and that ``df`` doesn't have."""
+    while any(c.lower().startswith(name) for c in df.columns):
+        name += "_"
+    return name
+
+
 def with_sums(docs: DataFrame, text: str, sums: DataFrame) -> DataFrame:
     """``docs`` with the columns of ``sums``, which has one row a ``text_key``; 0 for texts without a term."""
     added = [c for c in sums.columns if c != "text_key"]
     kept = docs.drop(*added)
-    return (kept.withColumn("text_key", text_key(text)).join(sums, "text_key", "left")
+    key = free_name("text_key", docs)
+    return (kept.withColumn(key, text_key(text)).join(sums.withColumnRenamed("text_key", key), key, "left")
             .select(*kept.columns, *(F.coalesce(c, F.lit(0.0)).alias(c) for c in added)))

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ohmflow.llm.term_sums import terms_of, text_key
+from ohmflow.llm.term_sums import free_name, terms_of, text_key
 from ohmflow.llm.text_blocks import ALPHANUMERIC, blocks, with_columns, word_hashes
 from ohmflow.session import new_work_dir
 
@@ -201,7 +201,7 @@ def _ratios(docs: DataFrame, model: ToxicityModel, text: str, names: list[str])
 
     scored = with_columns(docs, text, StructType([StructField(n, DoubleType()) for n in names]), score)
     if model.held[2] is not None:
-        key = _free("text_key", scored)
+        key = free_name("text_key", scored)
         weight, is_word = F.coalesce("weight", F.lit(0.0)), F.expr("term & 1L") == 1
         # Equal texts share a key, so each of their terms comes once for every copy; the mean takes that out.
         rest = (terms_of(docs, text, missing).groupBy("text_key", "term").agg(F.avg("n").alias("n"), F.max("length").alias("length"))
@@ -215,13 +215,6 @@ def _ratios(docs: DataFrame, model: ToxicityModel, text: str, names: list[str])
     return scored.withColumn(names[1], F.when(F.col(names[1]) > float("-inf"), F.col(names[1])).otherwise(0.0))
 
 
-def _free(name: str, df: DataFrame) -> str:
-    """A column name that ``df`` doesn't have."""
-    while any(c.lower().startswith(name) for c in df.columns):
-        name += "_"
-    return name
-
-
 def _features(ratio, peak, words, log1p, sqrt) -> list:
     """What the calibration weighs: the length-normalised ratio of the text and of its most toxic word, and the certainty that length gives."""
     return [ratio, ratio * sqrt(words), log1p(words), peak, peak * log1p(words)]
@@ -258,7 +251,7 @@ def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic", calibrati
 
 def predict(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "toxicity") -> DataFrame:
     """Add the probability that a text is toxic as column ``name``; other columns stay."""
-    names = [_free(f"toxicity_{feature}", docs) for feature in FEATURES]
+    names = [free_name(f"toxicity_{feature}", docs) for feature in FEATURES]
     scored = _ratios(docs, model, text, names)
     terms = _features(*map(F.col, names), F.log1p, F.sqrt)
     z = sum((t * w for t, w in zip(terms, model.calibration)), F.lit(model.calibration[-1]))

@@ -47,6 +47,14 @@ def test_search_finds_the_nearest(spark):
     assert hits >= 0.9 * 5 * len(found)
 
 
+def test_small_tables_give_every_candidate(spark):
+    x = np.random.default_rng(2).normal(size=(120, 8))
+    for n in (1, 2, 15, 21, 22, 70):
+        df = spark.createDataFrame([(i, v.tolist(), 0, "x") for i, v in enumerate(x[:n])], SCHEMA)
+        found = {r["query_id"]: r["count"] for r in nearest_neighbours.search(df, F.col("vec_id") % 20 == 0).groupBy("query_id").count().collect()}
+        assert found == ({i: min(20, n - 1) for i in range(0, n, 20)} if n > 1 else {})
+
+
 def test_search_among_many_equal_vectors(spark):
     draw = np.random.default_rng(9)
     x = draw.normal(size=(3000, 16))
