@@ -26,12 +26,13 @@ from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType,
 from ohmflow.operators.circuits import KNOWN_CIRCUITS, circuit_for, param_kinds, predict_numpy
 from ohmflow.operators.kk import gather_spectra, typed_frame
 from ohmflow.operators.spectra import with_models
-from ohmflow.operators.starts import scanned_starts
+from ohmflow.operators.starts import scanned_starts, timed_branches
 
 MAX_ITER = 2000
 # A search tries several starts for a few steps each and follows the best of them to the end.
 SCANNED_STARTS, TRIAL_ITER, FOLLOWED = 6, 30, 3
-# Among the starts are this many around the stored values on the spectrum's own scales, apart by factors of about e^SPREAD.
+# Starts around the stored values on the spectrum's own scales, apart by factors of about e^SPREAD, for circuits
+# with several time constants. Scanning alone finds the minimum of the others.
 SPREAD_STARTS, SPREAD, SEED = 10, 2.0, 5
 # A fit that finds no better point is at its minimum if the error's slope is below this, as a cosine.
 FLAT_SLOPE = 1e-4
@@ -274,7 +275,8 @@ def search(spec: dict, freqs: list, zs: list) -> list[dict]:
     """
     tr = Transform(spec)
     # The same for every spectrum, whatever batch it is in.
-    spread = np.random.default_rng(SEED).normal(0.0, SPREAD, (SPREAD_STARTS, len(spec["initial"])))
+    n_spread = SPREAD_STARTS if timed_branches(tr.circuit) > 1 else 0
+    spread = np.random.default_rng(SEED).normal(0.0, SPREAD, (n_spread, len(spec["initial"])))
     owner, starts = [], []
     for i, (f, z) in enumerate(zip(freqs, zs)):
         scaled = tr.from_params(scaled_start(spec, f, z))

@@ -40,6 +40,11 @@ def branches_of(circuit) -> list[tuple[str, ...]] | None:
     return kinds if all(k in BRANCHES for k in kinds) else None
 
 
+def timed_branches(circuit) -> int:
+    """How many branches in series have a time constant of their own."""
+    return sum(isinstance(p, Parallel) for p in (circuit.parts if isinstance(circuit, Series) else (circuit,)))
+
+
 def _bounded_solutions(gram: np.ndarray, right: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Least-squares amplitudes of many systems; those out of bounds are held there and the others solved again."""
     eye = np.eye(gram.shape[-1])
