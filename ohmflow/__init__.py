@@ -13,7 +13,7 @@ Subpackages:
   workbook cells.
 - ``operators``: DataFrame-to-DataFrame operators (landing resolution,
   replicate statistics, windows, layouts, Kramers-Kronig tests, circuit fits).
-- ``sinks``: partitioned Parquet tables, per-group CSV exports and bucketed
+- ``sinks``: partitioned Parquet tables, per-group CSV exports and append-only
   tables that support merges.
 - ``streaming``: Structured Streaming jobs that keep the same results up to
   date as data arrives.

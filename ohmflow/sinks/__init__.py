@@ -1,7 +1,6 @@
-"""Sinks: Parquet result tables, per-group CSV exports and bucketed merge tables."""
+"""Sinks: Parquet result tables, per-group CSV exports and append-only tables for merges."""
 
-from ohmflow.sinks.bucketed import BUCKET_COL, BucketedTable, touched_buckets
 from ohmflow.sinks.files import RECT_CSV_HEADER, write_group_csv, write_result_table
+from ohmflow.sinks.versioned import CommitLog, VersionedTable
 
-__all__ = ["BUCKET_COL", "BucketedTable", "touched_buckets", "RECT_CSV_HEADER",
-           "write_group_csv", "write_result_table"]
+__all__ = ["CommitLog", "VersionedTable", "RECT_CSV_HEADER", "write_group_csv", "write_result_table"]

@@ -2,34 +2,27 @@
 
 Landings are merged batch by batch:
 
-1. The paths of the batch are looked up in the path-bucketed points table
-   (only their buckets are read).
-2. Their rows are recomputed as the newest landing over old and new rows,
-   exact duplicates once; a landing older than the stored one changes nothing,
+1. The stored rows of the batch's paths are read (only their buckets).
+2. Those paths get a new version: the newest landing over old and new rows,
+   exact duplicates once. A landing older than the stored one changes nothing,
    a newer one replaces every row of the older, including points it lacks.
 3. With ``keep_summary``, a second copy of the points bucketed by
    ``(sample_id, temp_c)`` is updated the same way, and the replicate
-   statistics of every touched group bucket are recomputed from it. A group
-   lives in exactly one group bucket, so its statistics are always whole,
-   even when one path's rows fall in several groups.
-
-Every step rewrites only touched buckets and is idempotent, so a replayed
-batch leaves all tables unchanged. The path-bucketed table is written last: after
-a stop between two writes, the replay still sees each path's earlier rows and
-takes them out of the groups that the path has left.
+   statistics are recomputed for the groups that the batch's paths are in or
+   have left. No other group is written.
+
+Nothing counts before the merge's last step, so a stopped merge leaves all
+tables as they were, and a repeated one changes nothing.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ohmflow.operators.landings import current_rows, eis_rows
 from ohmflow.operators.summary import replicate_stats
-from ohmflow.sinks.bucketed import BUCKET_COL, BucketedTable, touched_buckets
+from ohmflow.sinks.versioned import CommitLog, VersionedTable, child_path, rows_with_keys
 
 SUMMARY_SCHEMA = StructType.fromJson({
     "type": "struct", "fields": [
@@ -39,11 +32,7 @@ SUMMARY_SCHEMA = StructType.fromJson({
             ("z_phz_avg", "double"), ("z_phz_min", "double"), ("z_phz_max", "double"),
             ("n_rows", "long")]]})
 
-_ROLE = "_role"
-
-
-def _join(location: str, name: str) -> str:
-    return f"{location.rstrip('/')}/{name}" if "://" in location else os.path.join(location, name)
+GROUP = ["sample_id", "temp_c"]
 
 
 class PointStore:
@@ -51,15 +40,13 @@ class PointStore:
 
     def __init__(self, spark: SparkSession, location: str, point_schema: StructType,
                  n_buckets: int | None = None, keep_summary: bool = False):
-        self.spark = spark
         self.keep_summary = keep_summary
-        schema = StructType([f for f in point_schema.fields if not f.name.startswith("_")])
-        self.schema = schema
-        self.by_path = BucketedTable(spark, _join(location, "points"), ["path"], n_buckets, schema)
-        self.by_group = BucketedTable(spark, _join(location, "points_by_group"),
-                                      ["sample_id", "temp_c"], n_buckets, schema)
-        self.summary = BucketedTable(spark, _join(location, "summary"),
-                                     ["sample_id", "temp_c"], n_buckets, SUMMARY_SCHEMA)
+        self.schema = StructType([f for f in point_schema.fields if not f.name.startswith("_")])
+        self.log = CommitLog(spark, location, n_buckets)
+        self.by_path = VersionedTable(self.log, child_path(location, "points"), self.schema, ["path"], ["path"])
+        self.by_group = VersionedTable(self.log, child_path(location, "points_by_group"), self.schema,
+                                       GROUP, [*GROUP, "path"])
+        self.summary = VersionedTable(self.log, child_path(location, "summary"), SUMMARY_SCHEMA, GROUP, GROUP)
 
     def points(self) -> DataFrame:
         return self.by_path.read()
@@ -67,47 +54,30 @@ class PointStore:
     def summary_rows(self) -> DataFrame:
         return self.summary.read()
 
+    def compact(self) -> None:
+        """Gather all versions into one, for faster reads after many merges."""
+        self.log.compact([self.by_path, self.by_group, self.summary] if self.keep_summary else [self.by_path])
+
     def merge(self, batch: DataFrame) -> None:
-        cols = self.schema.fieldNames()
-        batch = self.by_path.with_bucket(batch.select(*cols))
-        buckets = touched_buckets(batch)
+        batch = batch.select(*self.schema.fieldNames())
+        buckets = self.by_path.buckets_of(batch)
         if not buckets:
             return
-        paths = batch.select("path").distinct()
-        had_rows = self.by_path.exists()
-        old = self.by_path.read_buckets(buckets)
-        old_touched = old.join(paths, "path", "left_semi")
-        kept = old.join(paths, "path", "left_anti").withColumn(_ROLE, F.lit("kept"))
-        fresh = (current_rows(old_touched.drop(BUCKET_COL).unionByName(batch.drop(BUCKET_COL)))
-                 .transform(self.by_path.with_bucket).withColumn(_ROLE, F.lit("new")))
-        staged = kept.unionByName(fresh)
-        if self.keep_summary:
-            staged = staged.unionByName(old_touched.withColumn(_ROLE, F.lit("old")))
-        # The write below replaces files that ``staged`` reads; cut the lineage
-        # first. A first merge reads no stored files and needs no cut.
-        staged = staged.checkpoint(eager=True) if had_rows else staged
+        earlier = self.log.commits()
+        commit = self.log.following(earlier)
+        before = rows_with_keys(self.by_path.read(earlier, buckets), batch.select("path")) if earlier else None
+        self.by_path.append(commit, current_rows(before.unionByName(batch) if earlier else batch))
         if self.keep_summary:
-            self._merge_groups(staged, paths)
-        # Last, since a replay finds in this table which groups a path has left.
-        self.by_path.overwrite_buckets(staged.filter(F.col(_ROLE) != "old"), buckets)
-
-    def _merge_groups(self, staged: DataFrame, paths: DataFrame) -> None:
-        cols = self.schema.fieldNames()
-        moved = self.by_group.with_bucket(
-            staged.filter(F.col(_ROLE).isin("old", "new")).select(*cols))
-        gbuckets = touched_buckets(moved)
-        if not gbuckets:
-            return
-        had_rows = self.by_group.exists()
-        old = self.by_group.read_buckets(gbuckets)
-        content = (old.join(paths, "path", "left_anti")
-                   .unionByName(self.by_group.with_bucket(
-                       staged.filter(F.col(_ROLE) == "new").select(*cols))))
-        content = content.checkpoint(eager=True) if had_rows else content
-        self.by_group.overwrite_buckets(content, gbuckets)
-        stats = replicate_stats(eis_rows(self.by_group.read_buckets(gbuckets).drop(BUCKET_COL)))
-        stats = self.summary.with_bucket(stats)
-        self.summary.overwrite_buckets(stats, gbuckets)
+            self._refresh_groups(earlier, commit, before)
+        self.log.finish(commit)
+
+    def _refresh_groups(self, earlier: list[str], commit: str, before: DataFrame | None) -> None:
+        self.by_group.append(commit, self.by_path.read([commit]), replaced=before)
+        groups = self.by_group.versions([commit]).select(*GROUP).distinct()
+        points = self.by_group.read([*earlier, commit], self.by_group.buckets_of(groups) if earlier else None)
+        if earlier:
+            points = rows_with_keys(points, groups)
+        self.summary.append(commit, replicate_stats(eis_rows(points)), replaced=groups)
 
 
 __all__ = ["PointStore", "SUMMARY_SCHEMA"]

@@ -6,8 +6,8 @@ restarts without loss or duplicates:
 - File ingestion writes through Spark's file sink, which commits each batch
   exactly once through its own log.
 - The merges (current points, live summary, Kramers-Kronig results) run in
-  ``foreachBatch`` against bucketed tables. Each merge is idempotent, so a
-  batch that is replayed after a failure leaves the tables as they were.
+  ``foreachBatch`` against append-only tables. A merge counts as a whole or
+  not at all, and a batch that is replayed after a failure changes nothing.
 
 No watermark is set: a landing that arrives months late is still merged,
 because the state lives in the tables rather than in the streaming engine.
@@ -15,20 +15,14 @@ because the state lives in the tables rather than in the streaming engine.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ohmflow.operators import kk as KK
 from ohmflow.plans.instruments import parse_nested
-from ohmflow.sinks.bucketed import BUCKET_COL, BucketedTable, touched_buckets
 from ohmflow.sinks.point_store import PointStore
-
-
-def _join(base: str, name: str) -> str:
-    return f"{base.rstrip('/')}/{name}" if "://" in base else os.path.join(base, name)
+from ohmflow.sinks.versioned import CommitLog, VersionedTable, child_path, rows_with_keys
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -49,10 +43,10 @@ def start_file_ingest(files: DataFrame, samples: DataFrame, points_path: str, st
     """
     points, report = parse_nested(files, samples)
     q_points = _trigger(points.writeStream.format("parquet").partitionBy("temp_c")
-                        .option("checkpointLocation", _join(checkpoint, "points")),
+                        .option("checkpointLocation", child_path(checkpoint, "points")),
                         available_now, interval).start(points_path)
     q_status = _trigger(report.writeStream.format("parquet")
-                        .option("checkpointLocation", _join(checkpoint, "status")),
+                        .option("checkpointLocation", child_path(checkpoint, "status")),
                         available_now, interval).start(status_path)
     return [q_points, q_status]
 
@@ -71,43 +65,43 @@ KK_RESULT_COLUMNS = ["spectrum_id", "sample_id", "temp_c", "m", "mu", "verdict",
                      "error"]
 
 
+KK_RESULT_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
+    {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in [
+        ("spectrum_id", "long"), ("sample_id", "string"), ("temp_c", "integer"),
+        ("m", "integer"), ("mu", "double"), ("verdict", "string"),
+        ("kk_score", "double"), ("error", "string")]]})
+
+
 class KKResultStore:
-    """Spectrum points and their fixed-order KK results, bucketed by ``spectrum_id``."""
+    """Spectrum points as they arrived, and the fixed-order KK result of every spectrum."""
 
     def __init__(self, spark: SparkSession, location: str, point_schema: StructType,
                  n_buckets: int | None = None):
-        self.spark = spark
         schema = StructType([f for f in point_schema.fields if not f.name.startswith("_")])
-        self.point_schema = schema
-        self.points = BucketedTable(spark, _join(location, "points"), ["spectrum_id"],
-                                    n_buckets, schema)
-        result_schema = StructType.fromJson({"type": "struct", "fields": [
-            {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in [
-                ("spectrum_id", "long"), ("sample_id", "string"), ("temp_c", "integer"),
-                ("m", "integer"), ("mu", "double"), ("verdict", "string"),
-                ("kk_score", "double"), ("error", "string")]]})
-        self.results = BucketedTable(spark, _join(location, "results"), ["spectrum_id"],
-                                     n_buckets, result_schema)
+        self.log = CommitLog(spark, location, n_buckets)
+        self.points = VersionedTable(self.log, child_path(location, "points"), schema, ["spectrum_id"])
+        self.results = VersionedTable(self.log, child_path(location, "results"), KK_RESULT_SCHEMA,
+                                      ["spectrum_id"], ["spectrum_id"])
 
     def merge(self, batch: DataFrame) -> None:
-        batch = self.points.with_bucket(batch.select(*self.point_schema.fieldNames()))
-        buckets = touched_buckets(batch)
+        """Add points and test again the spectra that they belong to."""
+        batch = batch.select(*self.points.schema.fieldNames()).dropDuplicates()
+        buckets = self.points.buckets_of(batch)
         if not buckets:
             return
-        had_points, had_results = self.points.exists(), self.results.exists()
-        content = self.points.read_buckets(buckets).unionByName(batch).dropDuplicates()
-        content = content.checkpoint(eager=True) if had_points else content
-        self.points.overwrite_buckets(content, buckets)
-        touched = batch.select("spectrum_id").distinct()
-        stored = self.points.read_buckets(buckets).join(touched, "spectrum_id", "left_semi")
-        fresh = KK.kk_summary(KK.kk_test(stored, ["spectrum_id"], "fixed",
-                                         extra=["sample_id", "temp_c"]),
-                              ["spectrum_id"], ["sample_id", "temp_c"])
-        kept = self.results.read_buckets(buckets).join(touched, "spectrum_id", "left_anti")
-        merged = kept.drop(BUCKET_COL).unionByName(fresh.select(*KK_RESULT_COLUMNS))
-        merged = self.results.with_bucket(merged)
-        merged = merged.checkpoint(eager=True) if had_results else merged
-        self.results.overwrite_buckets(merged, buckets)
+        earlier = self.log.commits()
+        commit = self.log.following(earlier)
+        self.points.append(commit, batch)
+        touched = self.points.read([commit]).select("spectrum_id")
+        stored = rows_with_keys(self.points.read([*earlier, commit], buckets), touched)
+        self.results.append(commit, KK.kk_summary(
+            KK.kk_test(stored, ["spectrum_id"], "fixed", extra=["sample_id", "temp_c"]),
+            ["spectrum_id"], ["sample_id", "temp_c"]))
+        self.log.finish(commit)
+
+    def compact(self) -> None:
+        """Gather all versions into one, for faster reads after many merges."""
+        self.log.compact([self.points, self.results])
 
     def read(self) -> DataFrame:
         return self.results.read().select(*KK_RESULT_COLUMNS)

@@ -12,6 +12,7 @@ from ohmflow.operators.landings import POINT_COLUMNS, current_rows, eis_rows
 from ohmflow.operators.summary import SUMMARY_COLUMNS, replicate_stats
 from ohmflow.plans import instruments, validation
 from ohmflow.sinks.point_store import PointStore
+from ohmflow.sinks.versioned import CommitLog, VersionedTable
 from ohmflow.sources import tables
 from ohmflow.streaming import jobs
 
@@ -94,26 +95,61 @@ def test_replayed_batch_changes_nothing(spark, sf0001, tmp_path):
     assert store.points().count() == current_rows(points).count()
 
 
-@pytest.mark.parametrize("table", ["by_group", "summary", "by_path"])
-def test_merge_stopped_before_a_write_is_mended_by_its_replay(spark, sf0001, tmp_path, monkeypatch, table):
+def moved_sweep(points, degrees=20):
+    """The newest rows of one sweep, landed again at another temperature."""
+    path = points.where("temp_c is not null").agg(F.min("path")).first()[0]
+    return (current_rows(points).where(F.col("path") == path).withColumn("temp_c", F.col("temp_c") + degrees)
+            .withColumn("ingested_at", F.expr("ingested_at + interval 9999 days")).select(*points.columns))
+
+
+@pytest.mark.parametrize("after_writing", [False, True])
+@pytest.mark.parametrize("part, step", [("by_path", "append"), ("by_group", "append"), ("summary", "append"),
+                                        ("log", "finish")])
+def test_a_stopped_merge_changes_nothing_and_its_replay_completes_it(
+        spark, sf0001, tmp_path, monkeypatch, part, step, after_writing):
     """A sweep that moves to another temperature counts in its new group only."""
     points = tables.sweep_points(spark, sf0001)
-    path = points.where("temp_c is not null").agg(F.min("path")).first()[0]
-    moved = (current_rows(points).where(F.col("path") == path).withColumn("temp_c", F.col("temp_c") + 20)
-             .withColumn("ingested_at", F.expr("ingested_at + interval 9999 days")).select(*points.columns))
+    moved = moved_sweep(points)
     store = PointStore(spark, str(tmp_path / "store"), points.schema, n_buckets=4, keep_summary=True)
     store.merge(points)
+    before = replicate_stats(eis_rows(current_rows(points)))
+    after = replicate_stats(eis_rows(current_rows(points.unionByName(moved))))
+    write = getattr(getattr(store, part), step)
 
-    def stop(*args):
+    def stop(*args, **kwargs):
+        if after_writing:
+            write(*args, **kwargs)
         raise InterruptedError
 
     with monkeypatch.context() as patched:
-        patched.setattr(getattr(store, table), "overwrite_buckets", stop)
+        patched.setattr(getattr(store, part), step, stop)
         with pytest.raises(InterruptedError):
             store.merge(moved)
+    counts = part == "log" and after_writing
+    assert_same_rows(rows(store.summary_rows(), SUMMARY_COLUMNS),
+                     rows(after if counts else before, SUMMARY_COLUMNS), SUMMARY_COLUMNS)
+    store.merge(moved)
+    assert_same_rows(rows(store.summary_rows(), SUMMARY_COLUMNS), rows(after, SUMMARY_COLUMNS), SUMMARY_COLUMNS)
+
+
+def test_a_merge_writes_only_groups_of_its_paths_and_compaction_keeps_the_rows(spark, sf0001, tmp_path):
+    points = tables.sweep_points(spark, sf0001)
+    moved = moved_sweep(points)
+    store = PointStore(spark, str(tmp_path / "store"), points.schema, n_buckets=4, keep_summary=True)
+    store.merge(points)
     store.merge(moved)
-    expected = replicate_stats(eis_rows(current_rows(points.unionByName(moved))))
-    assert_same_rows(rows(store.summary_rows(), SUMMARY_COLUMNS), rows(expected, SUMMARY_COLUMNS), SUMMARY_COLUMNS)
+    commits = store.log.commits()
+    here = moved.select("sample_id", "temp_c").first()
+    written = store.summary.versions(commits[-1:]).select("sample_id", "temp_c").distinct().collect()
+    assert {tuple(r) for r in written} == {(here[0], here[1]), (here[0], here[1] - 20)}
+    summary, current = rows(store.summary_rows(), SUMMARY_COLUMNS), rows(store.points(), POINT_COLUMNS)
+    store.compact()
+    assert len(store.log.commits()) == 1
+    assert_same_rows(rows(store.summary_rows(), SUMMARY_COLUMNS), summary, SUMMARY_COLUMNS)
+    assert_same_rows(rows(store.points(), POINT_COLUMNS), current, POINT_COLUMNS)
+    store.merge(moved_sweep(points, 0))
+    assert_same_rows(rows(store.summary_rows(), SUMMARY_COLUMNS),
+                     rows(replicate_stats(eis_rows(store.points())), SUMMARY_COLUMNS), SUMMARY_COLUMNS)
 
 
 def test_kk_stream_equals_batch(spark, sf0001, tmp_path):
@@ -151,19 +187,20 @@ def test_file_ingest_stream_equals_batch(spark, sf0001, tmp_path):
     assert status.count() == files.count()
 
 
-def test_bucket_count_is_stored_with_the_table(spark, tmp_path):
-    from ohmflow.sinks.bucketed import BUCKET_COL, BucketedTable
+def test_groups_are_replaced_emptied_and_kept_in_their_buckets(spark, tmp_path):
     schema = spark.createDataFrame([], "path string, v int").schema
     where = str(tmp_path / "t")
-    table = BucketedTable(spark, where, ["path"], None, schema)
-    assert table.n_buckets == int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = BucketedTable(spark, where, ["path"], 5, schema)
-    rows = table.with_bucket(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], schema))
-    table.overwrite_buckets(rows, sorted({r[BUCKET_COL] for r in rows.collect()}))
-    again = BucketedTable(spark, where, ["path"], None, schema)
-    assert again.n_buckets == 5
+    assert CommitLog(spark, where).n_buckets == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    log = CommitLog(spark, where, 5)
+    table = VersionedTable(log, str(tmp_path / "t" / "rows"), schema, ["path"], ["path"])
+    assert table.read().count() == 0
+    first, second = [("a", 1), ("a", 2), ("b", 3), (None, 4)], [(None, 5)]
+    for content, replaced in [(first, None), (second, [("b", 0)])]:
+        commit = log.following(log.commits())
+        table.append(commit, spark.createDataFrame(content, schema),
+                     None if replaced is None else spark.createDataFrame(replaced, schema))
+        log.finish(commit)
+    assert sorted((r["v"], r["path"]) for r in table.read().collect()) == [(1, "a"), (2, "a"), (5, None)]
+    assert CommitLog(spark, where).n_buckets == 5
     with pytest.raises(ValueError):
-        BucketedTable(spark, where, ["path"], 6, schema)
-    assert sorted((r["v"], r["path"]) for r in again.read().collect()) == \
-        [(1, "a"), (2, "b"), (3, None)]
-    assert set(spark.read.parquet(where).columns) == {"path", "v", "_live", BUCKET_COL}
+        CommitLog(spark, where, 6)
