@@ -149,7 +149,11 @@ def union_point_sources(spark, data_dir):
     return parsed.unionByName(landed.select(*UNION_COLUMNS))
 
 
-__all__ = ["parse_nested", "parse_nested_once", "ingest_nested_files", "ingest_nested_sweeps", "file_status",
+def open_circuit_settling(spark, data_dir):
+    return I.open_circuit_runs(tables.instrument_files(spark, data_dir))
+
+
+__all__ = ["open_circuit_settling", "parse_nested", "parse_nested_once", "ingest_nested_files", "ingest_nested_sweeps", "file_status",
            "load_samples_strictly", "strict_ingest_samples",
            "validate_archive", "validate_instrument_archive", "ingest_flat_folders", "run_counts", "ingest_run_counts",
            "temperature_mismatch_files", "union_point_sources"]

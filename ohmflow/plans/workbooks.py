@@ -11,6 +11,7 @@ from ohmflow.session import new_work_dir
 from ohmflow.sinks import write_group_csv
 from ohmflow.sources import tables
 from ohmflow.sources import workbooks as W
+from ohmflow.sources.xlsx import CELL_COLUMNS, parse_workbooks
 
 
 def unpivot_workbooks(spark, data_dir):
@@ -64,5 +65,30 @@ def reconcile_workbook_averages(spark, data_dir):
         phz.alias("z_phz_book"), "z_phz_new", (phz - F.col("z_phz_new")).alias("z_phz_diff"))
 
 
-__all__ = ["unpivot_workbooks", "workbook_summary_rows", "workbook_trial_rows", "averages_to_rect",
+def load_workbook_archive(files):
+    """Load workbook files into a table of cells and a table of data rows; return one row per file.
+
+    ``files`` has the columns ``path`` and ``content`` of a binary-file listing.
+    Each file is opened once. Files that can't be read are also listed in a
+    table of their own, with the reason.
+    """
+    spark = files.sparkSession
+    parsed = write_and_read(parse_workbooks(files), spark, "workbook_archive")
+    cells = parsed.filter("sheet is not null").select(*CELL_COLUMNS)
+    listed = parsed.filter("sheet is null").select("path", "problem")
+    write_and_read(listed.filter("problem is not null"), spark, "unreadable_workbooks")
+    rows = write_and_read(W.unpivot_workbooks(cells), spark, "workbook_rows")
+    complete = F.col("freq_hz").isNotNull() & F.col("z_mod").isNotNull() & F.col("z_phz").isNotNull()
+    freq = F.when(complete, F.col("freq_hz"))
+    per_file = rows.groupBy("path").agg(
+        F.countDistinct("sheet", "block_idx").alias("n_blocks"), F.count_if(complete).alias("n_points"),
+        F.min(freq).alias("min_freq_hz"), F.max(freq).alias("max_freq_hz"))
+    count = [F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("n_cells", "n_blocks", "n_points")]
+    return (listed.join(cells.groupBy("path").agg(F.count(F.lit(1)).alias("n_cells")), "path", "left")
+            .join(per_file, "path", "left")
+            .select("path", F.when(F.col("problem").isNull(), "loaded").otherwise("unreadable").alias("status"),
+                    *count, "min_freq_hz", "max_freq_hz"))
+
+
+__all__ = ["load_workbook_archive", "unpivot_workbooks", "workbook_summary_rows", "workbook_trial_rows", "averages_to_rect",
            "workbook_rectangular_export", "reconcile_workbook_averages"]

@@ -188,6 +188,42 @@ def temperature_mismatches(files: DataFrame) -> DataFrame:
     return named.withColumn("issue", issue).filter(F.col("issue").isNotNull())
 
 
-__all__ = ["scan_flat_folder", "scan_nested_folders", "stream_nested_folders",
+def open_circuit_runs(files: DataFrame) -> DataFrame:
+    """Drift of the cell voltage in every open-circuit file, and the sweep file that belongs to it.
+
+    The drift is the slope of the least-squares line of voltage over time, in
+    mV/s. The sweep's name is that of the file with its last ``_OCP`` turned into
+    ``_EIS``, in any letter case. Content of files never reaches the join.
+    """
+    name = F.lower(path_part("path", 1))
+    runs = (files.filter(name.endswith(".dta") & name.contains("_ocp"))
+            .select("path", _lines(F.col("content")).alias("_lines"))
+            .withColumn("_marker", F.array_position(F.transform(
+                "_lines", lambda line: F.element_at(F.split(line, "\t"), 1) == "CURVE"), F.lit(True)).cast("int")))
+    header = F.transform(F.split(F.try_element_at("_lines", F.col("_marker") + 1), "\t"),
+                         lambda h: F.regexp_extract(h, r"(\S+)", 1))
+    runs = (runs.withColumn("_t", _header_position(header, "T")).withColumn("_v", _header_position(header, "Vf"))
+            .withColumn("_data", F.when(F.col("_marker") > 0, F.slice("_lines", F.col("_marker") + 3, F.size("_lines")))))
+    readings = F.transform(F.transform("_data", lambda line: F.split(line, "\t")), lambda cells: F.struct(
+        _cell(cells, F.col("_t")).alias("t"), _cell(cells, F.col("_v")).alias("v")))
+    known = F.filter(readings, lambda r: r["t"].isNotNull() & r["v"].isNotNull())
+    runs = runs.select("path", F.coalesce(known, F.array().cast("array<struct<t:double,v:double>>")).alias("_points"))
+
+    def total(value) -> Column:
+        return F.aggregate("_points", F.lit(0.0), lambda acc, r: acc + value(r))
+
+    n = F.size("_points")
+    runs = (runs.withColumn("_mean_t", F.try_divide(total(lambda r: r["t"]), n))
+            .withColumn("mean_v", F.try_divide(total(lambda r: r["v"]), n)))
+    apart = F.array_min("_points.t") < F.array_max("_points.t")
+    off = lambda r: r["t"] - F.col("_mean_t")
+    slope = total(lambda r: off(r) * (r["v"] - F.col("mean_v"))) / total(lambda r: off(r) * off(r))
+    runs = runs.select("path", n.cast("long").alias("n_points"), "mean_v", F.when(apart, 1000 * slope).alias("drift_mv_s"),
+                       parent_path("path").alias("_folder"), F.regexp_replace(name, "(?s)_ocp(?!.*_ocp)", "_eis").alias("_name"))
+    sweeps = files.groupBy(parent_path("path").alias("_folder"), name.alias("_name")).agg(F.min("path").alias("sweep_path"))
+    return runs.join(sweeps, ["_folder", "_name"], "left").drop("_folder", "_name")
+
+
+__all__ = ["open_circuit_runs", "scan_flat_folder", "scan_nested_folders", "stream_nested_folders",
            "locate_sections", "explode_rows", "parse_files", "nested_status", "nested_points",
            "flat_points", "temperature_mismatches"]

@@ -2,10 +2,11 @@
 
 A workbook is a zip of XML parts. Spark's binary-file source lists the
 files; ``mapInPandas`` opens each one on an executor and emits one row per
-non-empty cell: ``path, sheet, row_idx (0 = first row), col_idx, value``, the
+cell with a value: ``path, sheet, row_idx (0 = first row), col_idx, value``, the
 same layout as the stored ``workbook_cells`` table, so every workbook job
 runs on freshly read archives too. Shared strings, inline strings, formula
 results and sparse rows are handled; numbers keep the text stored in the file.
+A damaged workbook gives the reason instead of cells and stops no other.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import xml.etree.ElementTree as ET
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+CELL_COLUMNS = ["path", "sheet", "row_idx", "col_idx", "value"]
 CELL_SCHEMA = "path string, sheet string, row_idx int, col_idx int, value string"
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -38,7 +40,7 @@ def _text(node) -> str:
 
 
 def workbook_cells(path: str, content: bytes):
-    """Yield (path, sheet, row_idx, col_idx, value) for every non-empty cell of a workbook."""
+    """Yield (path, sheet, row_idx, col_idx, value) for every cell with a value, empty text included."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         names = set(z.namelist())
         shared = []
@@ -66,23 +68,40 @@ def workbook_cells(path: str, content: bytes):
                     else:
                         v = c.find("m:v", NS)
                         value = None if v is None else v.text
+                        if value is None and v is not None and kind == "str":
+                            value = ""
                         if kind == "s" and value is not None:
                             value = shared[int(value)]
-                    if value is None or value == "":
+                    if value is None:
                         continue
                     yield path, sheet.get("name"), r_idx, c_idx, value
 
 
-def cells_from_files(files: DataFrame) -> DataFrame:
-    """Cell rows of every workbook in a binary-file listing (``path``, ``content``)."""
+def parse_workbooks(files: DataFrame) -> DataFrame:
+    """Cell rows of every workbook in a binary-file listing, and one row per file.
+
+    The file's own row has no sheet. Its ``problem`` is NULL, or says why the
+    workbook can't be read; such a file has no cell rows. A task holds the cells
+    of one workbook at a time.
+    """
+    columns = [*CELL_COLUMNS, "problem"]
+
     def parse(batches):
         for pdf in batches:
-            rows = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                rows.extend(workbook_cells(path, bytes(content)))
-            yield pd.DataFrame(rows, columns=["path", "sheet", "row_idx", "col_idx", "value"])
+                try:
+                    rows, problem = [(*cell, None) for cell in workbook_cells(path, bytes(content))], None
+                except Exception as error:  # whatever is wrong with one file, the others load
+                    rows, problem = [], f"{type(error).__name__}: {error}"
+                rows.append((path, None, None, None, None, problem))
+                yield pd.DataFrame(rows, columns=columns).astype({"row_idx": "Int32", "col_idx": "Int32"})
 
-    return files.select("path", "content").mapInPandas(parse, CELL_SCHEMA)
+    return files.select("path", "content").mapInPandas(parse, f"{CELL_SCHEMA}, problem string")
+
+
+def cells_from_files(files: DataFrame) -> DataFrame:
+    """Cell rows of every readable workbook in a binary-file listing (``path``, ``content``)."""
+    return parse_workbooks(files).filter("sheet is not null").select(*CELL_COLUMNS)
 
 
 def scan_workbooks(spark: SparkSession, root: str, glob: str = "*.xlsx") -> DataFrame:
@@ -92,4 +111,5 @@ def scan_workbooks(spark: SparkSession, root: str, glob: str = "*.xlsx") -> Data
     return cells_from_files(files)
 
 
-__all__ = ["CELL_SCHEMA", "column_index", "workbook_cells", "cells_from_files", "scan_workbooks"]
+__all__ = ["CELL_COLUMNS", "CELL_SCHEMA", "column_index", "workbook_cells", "parse_workbooks",
+           "cells_from_files", "scan_workbooks"]

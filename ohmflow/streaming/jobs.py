@@ -23,6 +23,7 @@ from ohmflow.operators import kk as KK
 from ohmflow.plans.instruments import parse_nested
 from ohmflow.sinks.point_store import PointStore
 from ohmflow.sinks.versioned import CommitLog, VersionedTable, child_path, rows_with_keys
+from ohmflow.streaming.reference_checks import ReferenceCheckStore
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -51,9 +52,9 @@ def start_file_ingest(files: DataFrame, samples: DataFrame, points_path: str, st
     return [q_points, q_status]
 
 
-def start_point_merge(rows: DataFrame, store: PointStore, checkpoint: str,
+def start_point_merge(rows: DataFrame, store: PointStore | ReferenceCheckStore, checkpoint: str,
                       available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Merge arriving sweep rows into a ``PointStore`` (and its live summary)."""
+    """Merge arriving points into a store of current sweeps or of reference-cell checks."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         store.merge(batch)
 

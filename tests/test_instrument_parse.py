@@ -254,3 +254,20 @@ def test_text_of_files_stays_out_of_shuffles(spark):
     parsed = I.parse_files(made_up_frame(spark, "/lab"))
     plan = parsed._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and not {"content", "data_lines", "_lines"} & set(parsed.columns)
+
+
+def test_open_circuit_drift_and_its_sweep(spark):
+    """Made-up runs: a line of 2 mV/s with bad lines between, one time only, no section, and a name with two marks."""
+    head = "NOTES\tCURVE\r\nCURVE\tTABLE\r\n\tPt\tT x\tVf\r\n\t#\ts\tV\r\n"
+    drift = head + "".join(f"\t{i}\t {i}.0E0\t{0.5 + 0.002 * i!r}\r\n" for i in range(5)) + "\t9\tnan\t1\r\n\t9\t7\r\n\r\n"
+    files = {"/a/x_1_OCP.DTA": drift, "/a/X_1_eis.dta": "", "/a/x_1_EIS.DTA": "", "/b/x_1_EIS.DTA": "",
+             "/a/OCP_ocp_2_ocp.dta": head + "\t0\t1\t3\n\t1\t1\t5", "/a/OCP_OCP_2_EIS.dta": "", "/b/c_OCP.Dta": "ZCURVE\n",
+             "/b/c_OCP.txt": drift}
+    df = spark.createDataFrame([(p, bytearray(c, "latin-1")) for p, c in files.items()], "path string, content binary")
+    got = {r["path"]: r for r in I.open_circuit_runs(df).collect()}
+    assert {p: (r["n_points"], r["sweep_path"]) for p, r in got.items()} == {
+        "/a/x_1_OCP.DTA": (5, "/a/X_1_eis.dta"), "/a/OCP_ocp_2_ocp.dta": (2, "/a/OCP_OCP_2_EIS.dta"),
+        "/a/OCP_OCP_2_EIS.dta": (0, None), "/b/c_OCP.Dta": (0, None)}
+    line, still = got["/a/x_1_OCP.DTA"], got["/a/OCP_ocp_2_ocp.dta"]
+    assert math.isclose(line["drift_mv_s"], 2, rel_tol=1e-9) and math.isclose(line["mean_v"], 0.504)
+    assert still["drift_mv_s"] is None and still["mean_v"] == 4 and got["/b/c_OCP.Dta"]["mean_v"] is None

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import os
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
+from ohmflow.plans.landed import REFERENCE_CELL
 from ohmflow.operators.landings import POINT_COLUMNS, current_rows, eis_rows
 from ohmflow.operators.summary import SUMMARY_COLUMNS, replicate_stats
 from ohmflow.plans import instruments, validation
@@ -15,6 +18,7 @@ from ohmflow.sinks.point_store import PointStore
 from ohmflow.sinks.versioned import CommitLog, VersionedTable
 from ohmflow.sources import tables
 from ohmflow.streaming import jobs
+from ohmflow.streaming.reference_checks import ReferenceCheckStore
 
 
 def write_arrivals(df, root, n, order_col, reverse=False):
@@ -204,3 +208,38 @@ def test_groups_are_replaced_emptied_and_kept_in_their_buckets(spark, tmp_path):
     assert CommitLog(spark, where).n_buckets == 5
     with pytest.raises(ValueError):
         CommitLog(spark, where, 6)
+
+
+def steps_in_plain_python(points):
+    values, starts = defaultdict(lambda: defaultdict(list)), {}
+    for r in points:
+        known = [r["freq_hz"], r["z_mod"]]
+        if r["sample_id"] == REFERENCE_CELL and None not in [r["instrument_id"], r["temp_c"], *known] and min(known) > 0:
+            key = (r["instrument_id"], r["temp_c"], r["sweep_id"])
+            values[key][r["freq_hz"]].append(r["z_mod"])
+            starts[key] = min(starts.get(key, r["measured_at"]), r["measured_at"])
+    out, last = [], {}
+    for key in sorted(starts, key=lambda k: (starts[k], k[2])):
+        before = last.get(key[:2])
+        mean = lambda k, f: sum(values[k][f]) / len(values[k][f])
+        logs = [math.log(mean(key, f) / mean(before, f)) for f in values[key] if before and f in values[before]]
+        out.append((key[2], key[0], key[1], starts[key], before and before[2], len(logs),
+                    100 * (math.exp(sum(logs) / len(logs)) - 1) if logs else None))
+        last[key[:2]] = key
+    return out
+
+
+def test_reference_checks_do_not_depend_on_the_order_of_arrival(spark, odd, tmp_path):
+    """Points of one sweep arrive in several batches, later sweeps before earlier ones."""
+    points = tables.series_points(spark, odd)
+    expected = steps_in_plain_python(points.collect())
+    store = ReferenceCheckStore(spark, str(tmp_path / "store"), points.schema, n_buckets=4)
+    part = F.pmod(F.xxhash64("sweep_id", F.col("point_idx") > 3), F.lit(3))
+    for i in range(3):
+        store.merge(points.where(part == i))
+    cols = ["sweep_id", "instrument_id", "temp_c", "started_at", "prev_sweep_id", "n_compared", "step_pct"]
+    assert len(expected) > 50
+    assert_same_rows(rows(store.read(), cols), expected, cols)
+    store.compact()
+    store.merge(points.where(part == 1))
+    assert_same_rows(rows(store.read(), cols), expected, cols)

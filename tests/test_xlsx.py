@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zipfile
 
+from ohmflow.plans.workbooks import load_workbook_archive
 from ohmflow.sources import workbooks as W
 from ohmflow.sources.xlsx import column_index, scan_workbooks
 
@@ -76,3 +77,17 @@ def test_averages_sheet_round_trip(spark, tmp_path):
     assert rows[3]["z_phz_avg"] is None and rows[3]["sample_id"] == "S1"
     long = W.unpivot_workbooks(cells).orderBy("block_idx", "row_idx").collect()
     assert [r["temp_c"] for r in long] == [500, 500, 520, 520]
+
+
+def test_a_damaged_workbook_costs_only_itself(spark, tmp_path):
+    """One whole file, one made-up damaged copy of it, and one without data."""
+    grid = [["Temp_500C_T1", "Pt", "Freq", "Zmod", "Zphz"], ["500", 100.0, 20.0, "", -60.0], [None, 10.0, 30.0, 1.0, -50.0]]
+    write_xlsx(tmp_path / "a.xlsx", "Data", grid)
+    whole = (tmp_path / "a.xlsx").read_bytes()
+    (tmp_path / "cut.xlsx").write_bytes(whole[:len(whole) // 2])
+    write_xlsx(tmp_path / "empty.xlsx", "Data", [])
+    files = spark.read.format("binaryFile").load(str(tmp_path / "*.xlsx"))
+    got = {r["path"].rsplit("/", 1)[1]: tuple(r)[1:] for r in load_workbook_archive(files).collect()}
+    assert got == {"a.xlsx": ("loaded", 14, 1, 2, 10.0, 100.0), "cut.xlsx": ("unreadable", 0, 0, 0, None, None),
+                   "empty.xlsx": ("loaded", 0, 0, 0, None, None)}
+    assert scan_workbooks(spark, str(tmp_path)).filter("value = ''").count() == 1
