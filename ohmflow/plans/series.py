@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -86,3 +86,38 @@ def doping_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     mean = F.col("total") / F.col("n_samples")
     return doped.select("host", "dopant", "mol_pct", "temp_c", "freq_hz", "n_samples", F.exp(mean).alias("z_mod"),
                         F.coalesce("n_undoped", F.lit(0)).alias("n_undoped"), F.exp(mean - F.col("_total") / F.col("n_undoped")).alias("ratio"))
+
+
+def through_three(points: Column, x: Column) -> Column:
+    """Value at ``x`` of the parabola through the first three of ``points`` (structs with ``x`` and ``m``)."""
+    near = [points[i] for i in range(3)]
+    total = F.lit(0.0)
+    for i, p in enumerate(near):
+        a, b = [q for j, q in enumerate(near) if j != i]
+        total = total + p["m"] * (x - a["x"]) * (x - b["x"]) / ((p["x"] - a["x"]) * (p["x"] - b["x"]))
+    return total
+
+
+def fill_temperature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Magnitude expected of every sample at every temperature, learned from its other temperatures.
+
+    Logarithms of thermally activated resistances are lines over the inverse
+    absolute temperature, and those of a whole cell bend slowly. So a parabola
+    through the three nearest other temperatures gives the value, for gaps and for
+    measured temperatures alike. A group holds one value for each temperature.
+    """
+    rows = measured(tables.series_points(spark, data_dir).filter(F.col("temp_c").isNotNull()))
+    means = write_and_read(rows.groupBy("sample_id", "freq_hz", "temp_c").agg(F.avg(F.log("z_mod")).alias("m")),
+                           spark, "series_means")
+    temperatures = means.agg(F.collect_set("temp_c").alias("temps"))  # a single row
+    inverse = lambda t: 1000 / (t + 273.15)
+    series = means.groupBy("sample_id", "freq_hz").agg(F.collect_list(F.struct("temp_c", "m")).alias("series"))
+    cells = series.crossJoin(F.broadcast(temperatures)).select(
+        "sample_id", "freq_hz", "series", F.explode("temps").alias("temp_c"))
+    x = inverse(F.col("temp_c"))
+    others = F.transform(F.filter("series", lambda p: p["temp_c"] != F.col("temp_c")), lambda p: F.struct(
+        F.abs(inverse(p["temp_c"]) - x).alias("distance"), inverse(p["temp_c"]).alias("x"), p["m"].alias("m")))
+    own = F.try_element_at(F.filter("series", lambda p: p["temp_c"] == F.col("temp_c")), F.lit(1))["m"]
+    cells = cells.select("sample_id", "temp_c", "freq_hz", F.exp(own).alias("z_mod"), F.array_sort(others).alias("near"))
+    expected = F.when(F.size("near") >= 3, F.exp(through_three(F.col("near"), x)))
+    return cells.select("sample_id", "temp_c", "freq_hz", "z_mod", expected.alias("z_mod_pred"))

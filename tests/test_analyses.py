@@ -77,3 +77,20 @@ def test_outliers_compare_at_least_three_trials(spark, sf0001):
     assert rows.where("n_compared = 0 and (gain_dev is not null or max_dev is not null)").count() == 0
     assert rows.where("abs(gain_dev) > max_dev + 1e-12").count() == 0
     assert rows.where("n_compared > 0").count() > 0
+
+
+def test_missing_temperatures_are_expected_from_the_others(spark, tmp_path, sf001):
+    """A made-up cell whose log magnitude is a parabola over 1/T, one measured at two temperatures, and stored series."""
+    law = lambda t: math.exp(1 + 2 * 1000 / (t + 273.15) + 0.5 * (1000 / (t + 273.15)) ** 2)
+    rows = [("A", t, 10.0, law(t) * k) for t in (400, 500, 600, 800) for k in (0.5, 2.0)] + [
+        ("B", 400, 10.0, 5.0), ("B", 700, 10.0, 6.0), ("B", None, 10.0, 6.0), ("B", 900, 0.0, 6.0), ("B", 900, 10.0, math.nan)]
+    spark.createDataFrame(rows, "sample_id string, temp_c int, freq_hz double, z_mod double").write.parquet(
+        str(tmp_path / "series_points.parquet"))
+    got = {(r["sample_id"], r["temp_c"]): r for r in series.fill_temperature_gaps(spark, str(tmp_path)).collect()}
+    assert set(got) == {(s, t) for s in "AB" for t in (400, 500, 600, 700, 800)}
+    assert all(math.isclose(got["A", t]["z_mod_pred"], law(t), rel_tol=1e-9) for t in (400, 500, 600, 800))
+    assert got["A", 700]["z_mod"] is None and math.isclose(got["A", 700]["z_mod_pred"], law(700), rel_tol=1e-9)
+    assert all(got["B", t]["z_mod_pred"] is None for t in (400, 500, 600, 700, 800)) and math.isclose(got["B", 400]["z_mod"], 5)
+    errors = sorted(abs(math.log(r[0] / r[1])) for r in series.fill_temperature_gaps(spark, sf001)
+                    .where("z_mod is not null and z_mod_pred is not null").select("z_mod_pred", "z_mod").collect())
+    assert errors[len(errors) // 2] <= 0.01 and errors[len(errors) * 9 // 10] <= 0.06
