@@ -74,7 +74,8 @@ def duplicate_trial_labels(spark, data_dir):
 
 def compile_trials(spark, data_dir):
     """Write the compiled trials partitioned by sample; return them."""
-    compiled = layout.compile_trials(current_points(spark, data_dir))
+    files = layout.current_sweep_files(tables.sweep_points(spark, data_dir))
+    compiled = layout.compile_trials(current_points(spark, data_dir), files)
     return write_and_read(compiled, spark, "compiled_trials", partition_by=["sample_id"])
 
 
@@ -100,7 +101,7 @@ def clean_trial_spectra(spark, data_dir):
 def export_trial_rectangular(spark, data_dir, max_hz: float = MAX_EXPORT_HZ):
     """One CSV per sweep file up to ``max_hz``; return the exported rows."""
     rows = clean_trials(current_points(spark, data_dir), temp_c=None, max_hz=max_hz)
-    rows = rows.select("path", "pos", "freq_hz", "z_re", "z_im")
+    rows = write_and_read(rows.select("path", "pos", "freq_hz", "z_re", "z_im"), spark, "trial_rect")
     write_group_csv(rows, new_work_dir(spark, "trial_csv"), ["path"], ["pos"])
     return rows
 
