@@ -31,6 +31,21 @@ SENTENCES = {
     "gpl_3_tag": ["SPDX-License-Identifier: GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0-or-later"],
     "version_2": ["Version 2, June 1991"],
     "version_3": ["Version 3, 29 June 2007"],
+    "version_2_1": ["Version 2.1, February 1999"],
+    "version_3_affero": ["Version 3, 19 November 2007"],
+    "lgpl_name": ["GNU Lesser General Public License"],
+    "agpl_name": ["GNU Affero General Public License"],
+    "lgpl_2_1_tag": ["SPDX-License-Identifier: LGPL-2.1-only", "SPDX-License-Identifier: LGPL-2.1-or-later"],
+    "lgpl_3_tag": ["SPDX-License-Identifier: LGPL-3.0-only", "SPDX-License-Identifier: LGPL-3.0-or-later"],
+    "agpl_3_tag": ["SPDX-License-Identifier: AGPL-3.0-only", "SPDX-License-Identifier: AGPL-3.0-or-later"],
+    "mpl_2": ["Mozilla Public License Version 2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "SPDX-License-Identifier: MPL-2.0"],
+    "epl_1": ["Eclipse Public License - v 1.0", "SPDX-License-Identifier: EPL-1.0"],
+    "epl_2": ["Eclipse Public License - v 2.0", "SPDX-License-Identifier: EPL-2.0"],
+    "boost_1": ["Boost Software License - Version 1.0 - August 17th, 2003", "SPDX-License-Identifier: BSL-1.0"],
+    "artistic_2": ["The Artistic License 2.0", "SPDX-License-Identifier: Artistic-2.0"],
+    "cc0_1": ["CC0 1.0 Universal", "SPDX-License-Identifier: CC0-1.0"],
+    "unlicense": ["Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.", "SPDX-License-Identifier: Unlicense"],
+    "zlib_altered": ["Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.", "SPDX-License-Identifier: Zlib"],
     "cc_by_nc_4_notice": ["Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0."],
     "cc_by_4_notice": ["Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0."],
     "cc_by_sa_4_notice": ["Licensed under CC BY-SA 4.0.", "This work is licensed under CC BY-SA 4.0."],
@@ -46,6 +61,9 @@ RULES = [
     ("MIT", ["mit_name"]), ("MIT", ["mit_tag"]), ("MIT", ["mit_grant", "mit_notice"]), ("MIT", ["mit_name", "mit_grant", "mit_notice"]),
     ("Apache-2.0", ["apache_2_notice"]), ("Apache-2.0", ["apache_2_tag"]),
     ("GPL-3.0", ["gpl_3_notice"]), ("GPL-3.0", ["gpl_3_tag"]), ("GPL-3.0", ["gpl_name", "version_3"]), ("GPL-2.0", ["gpl_name", "version_2"]),
+    ("LGPL-2.1", ["lgpl_name", "version_2_1"]), ("LGPL-2.1", ["lgpl_2_1_tag"]), ("LGPL-3.0", ["lgpl_name", "version_3"]), ("LGPL-3.0", ["lgpl_3_tag"]),
+    ("AGPL-3.0", ["agpl_name", "version_3_affero"]), ("AGPL-3.0", ["agpl_3_tag"]), ("MPL-2.0", ["mpl_2"]), ("EPL-1.0", ["epl_1"]), ("EPL-2.0", ["epl_2"]),
+    ("BSL-1.0", ["boost_1"]), ("Artistic-2.0", ["artistic_2"]), ("CC0-1.0", ["cc0_1"]), ("Unlicense", ["unlicense"]), ("Zlib", ["zlib_altered"]),
     ("CC-BY-NC-4.0", ["cc_by_nc_4_notice"]), ("CC-BY-4.0", ["cc_by_4_notice"]), ("CC-BY-SA-4.0", ["cc_by_sa_4_notice"]),
     ("ISC", ["isc_grant"]), ("BSD-2-Clause", ["bsd_terms", "bsd_source", "bsd_binary"]),
     ("BSD-3-Clause", ["bsd_terms", "bsd_source", "bsd_binary", "bsd_names"]),

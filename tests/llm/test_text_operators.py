@@ -271,3 +271,16 @@ def test_licences_by_tag_and_under_wrapped_text(spark):
     rows = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [r["licences"] for r in rows] == [["MIT"], ["Apache-2.0"], ["GPL-3.0"], ["GPL-3.0", "MIT"], ["GPL-3.0", "MIT"], [], [], []]
     assert rows[3]["licence_sentences"] == ["gpl_name", "version_3", "mit_grant", "mit_notice"]
+
+
+def test_every_rule_finds_its_own_licence_only(spark):
+    """Each rule's sentences as lines, and wrapped after every fourth word."""
+    from ohmflow.llm import licences
+    rows = []
+    for name, sequence in licences.RULES:
+        lines = [licences.SENTENCES[s][-1] for s in sequence]
+        wrapped = ["\n".join(" ".join(words[i:i + 4]) for i in range(0, len(words), 4)) for words in map(str.split, lines)]
+        rows += [(name, "About this code.\n\n" + "\n\n".join(form) + "\n\nHave fun.") for form in (lines, wrapped)]
+    found = licences.find_licences(spark.createDataFrame(rows, "name string, text string"))
+    wrong = [(r["name"], r["licences"], r["text"]) for r in found.collect() if r["licences"] != [r["name"]]]
+    assert not wrong, wrong[:3]
