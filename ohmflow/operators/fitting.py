@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, StringType,
                                StructField, StructType)
 
-from ohmflow.operators.circuits import KNOWN_CIRCUITS, circuit_for, param_kinds, predict_numpy
+from ohmflow.operators.circuits import KNOWN_CIRCUITS, circuit_for, param_kinds, predict_numpy, predict_with_slopes
 from ohmflow.operators.kk import gather_spectra, typed_frame
 from ohmflow.operators.spectra import with_models
 from ohmflow.operators.starts import scanned_starts, timed_branches
@@ -38,6 +38,8 @@ SPREAD_STARTS, SPREAD, SEED = 10, 2.0, 5
 FLAT_SLOPE = 1e-4
 # Relative decrease of the error below which an accepted step counts as converged.
 REL_TOL = 1e-10
+# Spectra that are searched together, and rows of their starts that are computed at once.
+SEARCHED, BLOCK = 1000, 256
 # A zero lower bound becomes this fraction of the upper bound.
 ZERO_FLOOR = 1e-12
 # Bounds used for a model stored without bounds: exponents up to 1, and positive values.
@@ -84,15 +86,6 @@ class Transform:
         return np.log(np.clip(np.asarray(p, dtype=float), self.lower, self.upper))
 
 
-def _residuals(tr: Transform, u, freq, z, mask):
-    p = tr.to_params(u)
-    params = [p[:, i:i + 1] for i in range(p.shape[1])]
-    with np.errstate(all="ignore"):
-        zm = predict_numpy(tr.circuit, params, freq)
-    d = (zm - z) * mask
-    return np.concatenate([d.real, d.imag], axis=1)
-
-
 def scaled_start(spec: dict, freq: np.ndarray, z: np.ndarray) -> np.ndarray:
     """The stored start values moved onto a spectrum's own scales.
 
@@ -128,16 +121,55 @@ def scaled_start(spec: dict, freq: np.ndarray, z: np.ndarray) -> np.ndarray:
     return p if np.all(np.isfinite(p)) and np.all(p > 0) else np.asarray(spec["initial"], float)
 
 
-def _jacobian(tr: Transform, u, r, freq, z, mask):
-    """Forward-difference Jacobian of the residuals in transformed coordinates."""
-    k = u.shape[1]
-    h = np.where(u >= tr.high, -1e-6, 1e-6)
-    jac = np.empty((u.shape[0], r.shape[1], k))
-    for j in range(k):
-        up = u.copy()
-        up[:, j] += h[:, j]
-        jac[:, :, j] = (_residuals(tr, up, freq, z, mask) - r) / h[:, j:j + 1]
-    return jac
+class Spectra:
+    """Spectra of different lengths as matrices: angular frequencies, impedances and a mask of the points they have."""
+
+    def __init__(self, omega, log_omega, z, mask, size):
+        self.omega, self.log_omega, self.z, self.mask, self.size = omega, log_omega, z, mask, size
+
+    @classmethod
+    def padded(cls, freqs: list, zs: list) -> Spectra:
+        shape = len(freqs), max(len(f) for f in freqs)
+        freq, z, mask = np.ones(shape), np.zeros(shape, dtype=complex), np.zeros(shape)
+        for i, (f, zz) in enumerate(zip(freqs, zs)):
+            freq[i, :len(f)] = f
+            z[i, :len(f)] = zz
+            mask[i, :len(f)] = 1.0
+        omega = 2.0 * math.pi * freq
+        return cls(omega, np.log(omega), z, mask, np.array([len(f) for f in freqs]))
+
+    def __getitem__(self, rows) -> Spectra:
+        return Spectra(self.omega[rows], self.log_omega[rows], self.z[rows], self.mask[rows], self.size[rows])
+
+    def blocks(self):
+        """Rows in blocks that fit a processor's cache, each without the columns that none of its rows fills."""
+        for at in range(0, len(self.size), BLOCK):
+            rows = slice(at, at + BLOCK)
+            n = self.size[rows].max()
+            yield rows, Spectra(*(x[rows, :n] for x in (self.omega, self.log_omega, self.z, self.mask)), self.size[rows])
+
+
+def _equations(tr: Transform, u, spectra: Spectra):
+    """Error sum of squares at each row of ``u``, with its half gradient and the products of its slopes."""
+    b, k = u.shape
+    sse, gradient, products = np.empty(b), np.empty((b, k)), np.empty((b, k, k))
+    p = tr.to_params(u)
+    for rows, part in spectra.blocks():
+        slopes = np.empty((len(part.size), k, part.z.shape[1]), dtype=complex)
+        with np.errstate(all="ignore"):
+            fit, by_param = predict_with_slopes(tr.circuit, iter(p[rows].T[:, :, None]), part.omega, part.log_omega)
+            errors = fit - part.z
+            for i, slope in enumerate(by_param):
+                slopes[:, i] = slope
+            if part.size.min() < part.z.shape[1]:
+                errors *= part.mask
+                slopes *= part.mask[:, None]
+            # Real and imaginary parts count alike, so their order does not matter.
+            errors, slopes = errors.view(float), slopes.view(float)
+            sse[rows] = np.einsum("bn,bn->b", errors, errors)
+            gradient[rows] = np.matmul(slopes, errors[:, :, None])[:, :, 0]
+            products[rows] = np.matmul(slopes, slopes.transpose(0, 2, 1))
+    return sse, gradient, products
 
 
 def _damped_step(a: np.ndarray, g: np.ndarray) -> np.ndarray:
@@ -148,89 +180,70 @@ def _damped_step(a: np.ndarray, g: np.ndarray) -> np.ndarray:
         return np.linalg.lstsq(a, -g, rcond=None)[0]
 
 
-def _padded(freqs: list, zs: list):
-    """Spectra of different lengths as matrices, with a mask of the points they have."""
-    shape = len(freqs), max(len(f) for f in freqs)
-    freq, z, mask = np.ones(shape), np.zeros(shape, dtype=complex), np.zeros(shape)
-    for i, (f, zz) in enumerate(zip(freqs, zs)):
-        freq[i, :len(f)] = f
-        z[i, :len(f)] = zz
-        mask[i, :len(f)] = 1.0
-    return freq, z, mask
+def _solve(a: np.ndarray, g: np.ndarray) -> np.ndarray:
+    """Steps of all damped systems.
 
+    If one is singular all are solved one by one, so that only that one takes the
+    least-squares step: a spectrum's fit must not depend on the batch it shares.
+    """
+    try:
+        return np.linalg.solve(a, -g[:, :, None])[:, :, 0]
+    except np.linalg.LinAlgError:
+        return np.stack([_damped_step(*system) for system in zip(a, g)])
 
-def _descend(tr: Transform, u, freq, z, mask, max_iter: int):
+
+def _descend(tr: Transform, u, spectra: Spectra, max_iter: int):
     """Levenberg-Marquardt steps for every row of ``u`` until it stops or ``max_iter`` is reached.
 
-    Returns the last point, residuals, error sum of squares, steps and whether
-    a minimum was reached.
+    Returns the last point, error sum of squares, slope products, steps and
+    whether a minimum was reached.
     """
     b, k = u.shape
-    u = u.copy()
-    r = _residuals(tr, u, freq, z, mask)
-    sse = np.sum(r * r, axis=1)
-    energy = np.sum(np.abs(z * mask) ** 2, axis=1)
-    lam = np.full(b, 1e-3)
-    done = ~np.isfinite(sse)
-    converged = np.zeros(b, dtype=bool)
-    n_iter = np.zeros(b, dtype=int)
-    eye = np.eye(k)
-    # Each iteration works only on the spectra still running, so a batch costs
-    # the sum of its spectra's iterations, not its slowest spectrum's count
-    # times the batch size.
-    for _ in range(max_iter):
-        idx = np.flatnonzero(~done)
-        if idx.size == 0:
+    energy = np.sum(np.abs(spectra.z * spectra.mask) ** 2, axis=1)
+    sse, g, hess = _equations(tr, u, spectra)
+    end = [u.copy(), sse.copy(), hess.copy(), np.zeros(b, dtype=int), np.zeros(b, dtype=bool)]
+    # Finished rows leave the working arrays, so a batch costs the sum of its
+    # spectra's iterations, not its slowest spectrum's count times the batch size.
+    rows = np.flatnonzero(np.isfinite(sse))
+    u, sse, g, hess, energy, spectra = (x[rows] for x in (u, sse, g, hess, energy, spectra))
+    lam, eye = np.full(rows.size, 1e-3), np.eye(k)
+    for step_no in range(1, max_iter + 1):
+        if rows.size == 0:
             break
-        ua, ra, fa, za, ma = u[idx], r[idx], freq[idx], z[idx], mask[idx]
-        jac = _jacobian(tr, ua, ra, fa, za, ma)
         with np.errstate(all="ignore"):
-            g = np.einsum("bnk,bn->bk", jac, ra)
-            hess = np.einsum("bnk,bnl->bkl", jac, jac)
             diag = np.einsum("bkk->bk", hess) + 1e-12
             # A value on its bound stays there while the error falls beyond it.
-            held = ((ua <= tr.low) & (g > 0)) | ((ua >= tr.high) & (g < 0))
-            g = np.where(held, 0.0, g)
-            hess = np.where(held[:, :, None] | held[:, None, :], 0.0, hess)
-            a = hess + lam[idx, None, None] * diag[:, :, None] * eye[None]
+            held = ((u <= tr.low) & (g > 0)) | ((u >= tr.high) & (g < 0))
+            free_g = np.where(held, 0.0, g)
+            a = np.where(held[:, :, None] | held[:, None, :], 0.0, hess) + (lam[:, None] * diag + 1e-15)[:, :, None] * eye
             a[~np.isfinite(a)] = 0.0
-            g[~np.isfinite(g)] = 0.0
-            try:
-                step = np.linalg.solve(a + 1e-15 * eye[None], -g[:, :, None])[:, :, 0]
-            except np.linalg.LinAlgError:
-                # Solve one by one so only a singular system takes the least-squares
-                # step: a spectrum's fit must not depend on the batch it shares.
-                step = np.stack([_damped_step(a[i] + 1e-15 * eye, g[i])
-                                 for i in range(idx.size)])
-            u_new = np.clip(ua + step, tr.low, tr.high)
-            r_new = _residuals(tr, u_new, fa, za, ma)
-            sse_new = np.sum(r_new * r_new, axis=1)
-        sse_a = sse[idx]
-        better = np.isfinite(sse_new) & (sse_new < sse_a)
-        rel = np.where(better, (sse_a - sse_new) / np.maximum(sse_a, 1e-300), 0.0)
-        moved = idx[better]
-        u[moved] = u_new[better]
-        r[moved] = r_new[better]
-        sse[moved] = sse_new[better]
-        lam_a = np.where(better, np.maximum(lam[idx] / 3.0, 1e-12), lam[idx] * 4.0)
-        lam[idx] = lam_a
-        n_iter[idx] += 1
+            free_g[~np.isfinite(free_g)] = 0.0
+            step = _solve(a, free_g)
+            u_new = np.clip(u + step, tr.low, tr.high)
+            sse_new, g_new, hess_new = _equations(tr, u_new, spectra)
+        better = np.isfinite(sse_new) & (sse_new < sse)
+        rel = np.where(better, (sse - sse_new) / np.maximum(sse, 1e-300), 0.0)
+        lam = np.where(better, np.maximum(lam / 3.0, 1e-12), lam * 4.0)
         small = better & ((rel < REL_TOL) | (np.max(np.abs(step), axis=1) < 1e-10))
-        slope = np.max(np.abs(g) / np.sqrt(diag * np.maximum(sse_a, 1e-300)[:, None]), axis=1)
-        flat = (slope < FLAT_SLOPE) | (sse_a < 1e-20 * energy[idx])
-        stuck = ~better & (lam_a > 1e12)
-        converged[idx[small | (stuck & flat)]] = True
-        done[idx[small | stuck]] = True
-    return u, r, sse, n_iter, converged
-
-
-def _report(tr: Transform, freqs: list, freq, z, mask, state) -> list[dict]:
+        slope = np.max(np.abs(free_g) / np.sqrt(diag * np.maximum(sse, 1e-300)[:, None]), axis=1)
+        flat = (slope < FLAT_SLOPE) | (sse < 1e-20 * energy)
+        stuck = ~better & (lam > 1e12)
+        u = np.where(better[:, None], u_new, u)
+        sse = np.where(better, sse_new, sse)
+        g = np.where(better[:, None], g_new, g)
+        hess = np.where(better[:, None, None], hess_new, hess)
+        over = small | stuck | (step_no == max_iter)
+        if over.any():
+            for kept, value in zip(end, (u, sse, hess, np.full(rows.size, step_no), small | (stuck & flat))):
+                kept[rows[over]] = value[over]
+            rows, u, sse, g, hess, lam, energy, spectra = (x[~over] for x in (rows, u, sse, g, hess, lam, energy, spectra))
+    return end
+
+
+def _report(tr: Transform, freqs: list, state) -> list[dict]:
     """Parameters, standard errors and state of each spectrum's fit."""
-    u, r, sse, n_iter, converged = state
+    u, sse, hess, n_iter, converged = state
     k = u.shape[1]
-    # Standard errors use the Jacobian at each spectrum's final parameters.
-    with np.errstate(all="ignore"):
-        jac = _jacobian(tr, u, r, freq, z, mask)
     results = []
     p_all = tr.to_params(u)
     for i, f in enumerate(freqs):
@@ -245,8 +258,7 @@ def _report(tr: Transform, freqs: list, freq, z, mask, state) -> list[dict]:
         stderr = [None] * k
         if dof > 0:
             with np.errstate(all="ignore"):
-                jj = np.nan_to_num(jac[i].T @ jac[i])
-                cov = np.linalg.pinv(jj) * (sse[i] / dof)
+                cov = np.linalg.pinv(np.nan_to_num(hess[i])) * (sse[i] / dof)
                 se = p_all[i] * np.sqrt(np.clip(np.diag(cov), 0, None))
             stderr = [float(x) if np.isfinite(x) else None for x in se]
         res.update(params=p_all[i].tolist(), std_errors=stderr, sse=float(sse[i]))
@@ -261,9 +273,8 @@ def fit_batch(spec: dict, freqs: list, zs: list, max_iter: int = MAX_ITER, start
     model's stored start values for all).
     """
     tr = Transform(spec)
-    data = _padded(freqs, zs)
     u = np.stack([tr.from_params(p) for p in (starts or [spec["initial"]] * len(freqs))])
-    return _report(tr, freqs, *data, _descend(tr, u, *data, max_iter))
+    return _report(tr, freqs, _descend(tr, u, Spectra.padded(freqs, zs), max_iter))
 
 
 def search(spec: dict, freqs: list, zs: list) -> list[dict]:
@@ -284,20 +295,30 @@ def search(spec: dict, freqs: list, zs: list) -> list[dict]:
         own = [tr.from_params(spec["initial"]), scaled, *map(tr.from_params, scanned), *np.clip(scaled + spread, tr.low, tr.high)]
         owner += [i] * len(own)
         starts += own
-    data = _padded(freqs, zs)
-    return _report(tr, freqs, *data, _follow(tr, np.array(owner), np.stack(starts), data))
+    return _report(tr, freqs, _follow(tr, np.array(owner), np.stack(starts), Spectra.padded(freqs, zs)))
+
+
+def search_all(spec: dict, spectra: list):
+    """Place and best fit of each (frequencies, impedances) pair, however many there are.
+
+    Spectra of similar length share a search, which bounds its memory and leaves few gaps in its matrices.
+    """
+    order = sorted(range(len(spectra)), key=lambda i: spectra[i][0].size)
+    for at in range(0, len(order), SEARCHED):
+        some = order[at:at + SEARCHED]
+        yield from zip(some, search(spec, *zip(*(spectra[i] for i in some))))
 
 
-def _follow(tr: Transform, owner: np.ndarray, starts: np.ndarray, data) -> tuple:
+def _follow(tr: Transform, owner: np.ndarray, starts: np.ndarray, spectra: Spectra) -> tuple:
     """The best end among each owner's starts, of which only the most promising go all the way."""
-    u, _, sse, first, _ = _descend(tr, starts, *(x[owner] for x in data), TRIAL_ITER)
+    u, sse, _, first, _ = _descend(tr, starts, spectra[owner], TRIAL_ITER)
     order = np.lexsort((np.nan_to_num(sse, nan=np.inf), owner))
     order = order[np.arange(len(order)) - np.searchsorted(owner[order], owner[order]) < FOLLOWED]
     owner = owner[order]
-    u, r, sse, steps, converged = _descend(tr, u[order], *(x[owner] for x in data), MAX_ITER)
+    u, sse, hess, steps, converged = _descend(tr, u[order], spectra[owner], MAX_ITER)
     best = np.lexsort((np.nan_to_num(sse, nan=np.inf), owner))
     best = best[np.unique(owner[best], return_index=True)[1]]
-    return tuple(x[best] for x in (u, r, sse, steps + first[order], converged))
+    return tuple(x[best] for x in (u, sse, hess, steps + first[order], converged))
 
 
 def fit_reject_reason(freq, z, n_nonpositive: int, k: int) -> str | None:
@@ -356,11 +377,9 @@ def fit_circuits(points: DataFrame, keys, models: DataFrame, extra=()) -> DataFr
                     else:
                         todo.append((freq, z))
                         todo_rows.append(row)
-                if todo:
-                    fitted = search(spec, [t[0] for t in todo], [t[1] for t in todo])
-                    for row, res in zip(todo_rows, fitted):
-                        row.update(res)
-                        rows.append(row)
+                for i, res in search_all(spec, todo):
+                    todo_rows[i].update(res)
+                rows += todo_rows
             yield typed_frame(rows, schema)
 
     return paired.mapInPandas(run, schema)
@@ -462,5 +481,5 @@ def arrhenius(fits: DataFrame, param: str, by=("sample_id",)) -> DataFrame:
 
 
 __all__ = ["MAX_ITER", "Transform", "fit_batch", "fit_circuits", "scaled_start",
-           "search", "best_models", "fit_quality", "parameter_table",
+           "search", "search_all", "best_models", "fit_quality", "parameter_table",
            "fit_rejects", "arrhenius", "FIT_FIELDS"]

@@ -20,16 +20,22 @@ TIME_STEPS, EXPONENT_STEPS = 16, 7
 #: Exponents scanned for a model without bounds.
 EXPONENTS = (0.3, 1.0)
 
+
+def _power(s, a):
+    """``s ** a`` for values on the positive imaginary axis."""
+    return s.imag ** a * np.exp(0.5j * np.pi * a)
+
+
 # For the elements of a branch: its curve for jw, a time constant t and an exponent a, and the
 # elements' values for an amplitude x.
 BRANCHES = {
     ("R",): (lambda s, t, a: s * 0 + 1, lambda x, t, a: (x,)),
     ("L",): (lambda s, t, a: s, lambda x, t, a: (x,)),
     ("C",): (lambda s, t, a: 1 / s, lambda x, t, a: (1 / x,)),
-    ("CPE",): (lambda s, t, a: s ** -a, lambda x, t, a: (1 / x, a)),
+    ("CPE",): (lambda s, t, a: _power(s, -a), lambda x, t, a: (1 / x, a)),
     ("L", "R"): (lambda s, t, a: s * t / (1 + s * t), lambda x, t, a: (x * t, x)),
     ("R", "C"): (lambda s, t, a: 1 / (1 + s * t), lambda x, t, a: (x, t / x)),
-    ("R", "CPE"): (lambda s, t, a: 1 / (1 + (s * t) ** a), lambda x, t, a: (x, t ** a / x, a)),
+    ("R", "CPE"): (lambda s, t, a: 1 / (1 + _power(s * t, a)), lambda x, t, a: (x, t ** a / x, a)),
 }
 
 
@@ -49,11 +55,14 @@ def _bounded_solutions(gram: np.ndarray, right: np.ndarray, low: np.ndarray, hig
     """Least-squares amplitudes of many systems; those out of bounds are held there and the others solved again."""
     eye = np.eye(gram.shape[-1])
     gram = gram + 1e-12 * np.einsum("mii->mi", gram)[:, :, None] * eye
-    held, x = np.zeros(right.shape, bool), np.zeros(right.shape)
+    held, x, todo = np.zeros(right.shape, bool), np.zeros(right.shape), np.arange(len(right))
     for _ in range(3):
-        x = np.linalg.solve(np.where(held[:, :, None], eye, gram), np.where(held, x, right)[:, :, None])[:, :, 0]
-        held |= (x < low) | (x > high)
-        x = np.clip(x, low, high)
+        at = held[todo]
+        solved = np.linalg.solve(np.where(at[:, :, None], eye, gram[todo]), np.where(at, x[todo], right[todo])[:, :, None])[:, :, 0]
+        out = (solved < low[todo]) | (solved > high[todo])
+        held[todo] |= out
+        x[todo] = np.clip(solved, low[todo], high[todo])
+        todo = todo[out.any(1)]
     return x
 
 
@@ -72,7 +81,7 @@ def scanned_starts(circuit, freq: np.ndarray, z: np.ndarray, lower, upper, count
         exponents = np.linspace(*((low[-1], min(high[-1], 1.0)) if upper is not None else EXPONENTS), EXPONENT_STEPS) if "CPE" in kind else [1.0]
         own = list(product(times if len(kind) == 2 else [1.0], exponents))
         shapes.append(own)
-        curves.append(np.array([curve(s, t, a) for t, a in own]))
+        curves.append(np.broadcast_to(curve(s, *np.array(own).T[:, :, None]), (len(own), len(s))))
         place = kind.index("R") if "R" in kind else 0
         with np.errstate(divide="ignore"):
             bounds.append((1 / high[0], 1 / low[0]) if kind in (("C",), ("CPE",)) else (low[place], high[place]))

@@ -396,3 +396,29 @@ def test_relaxation_strengths_are_at_the_bounded_minimum(spark, sf0001):
         slope = (np.conj(curves) * ((curves @ x - z) / np.abs(z) ** 2)[:, None]).real.sum(0) + np.concatenate([1e-3 * g / size ** 2, [0, 0]])
         slope *= np.concatenate([np.full(51, size), [size / omega.max()]])
         assert (x >= 0).all() and (slope > -1e-7 * len(z)).all() and (np.abs(slope[x > 0]) < 1e-7 * len(z)).all()
+
+
+@pytest.mark.parametrize("topology", list(C.KNOWN_CIRCUITS))
+def test_slopes_of_a_circuit_match_differences(topology):
+    circuit, omega = C.circuit_for(topology), 2 * np.pi * np.logspace(-1, 6, 30)[None, :]
+    logs = np.log([0.8 if kind == "alpha" else 10.0 ** -i for i, kind in enumerate(C.param_kinds(circuit))])
+
+    def at(logs):
+        return C.predict_with_slopes(circuit, iter(np.exp(logs)[:, None, None]), omega, np.log(omega))
+
+    z, slopes = at(logs)
+    assert np.allclose(z, C.predict_numpy(circuit, list(np.exp(logs)), omega / (2 * np.pi)), rtol=1e-12)
+    for i, slope in enumerate(slopes):
+        step = 1e-5 * (np.arange(len(logs)) == i)
+        assert np.allclose(np.broadcast_to(slope, z.shape), (at(logs + step)[0] - at(logs - step)[0]) / 2e-5, rtol=1e-6, atol=1e-8 * abs(z).max())
+
+
+def test_searches_hold_a_bounded_number_of_spectra(monkeypatch):
+    freq = np.logspace(0, 5, 8)
+    z = C.predict_numpy(C.circuit_for(RANDLES["topology"]), RANDLES["initial"], freq)
+    sizes = []
+    monkeypatch.setattr(FT, "search", lambda spec, freqs, zs: sizes.append(len(freqs)) or [f.size for f in freqs])
+    spectra = [(freq[: 3 + i % 6], z[: 3 + i % 6]) for i in range(2 * FT.SEARCHED + 1)]
+    found = dict(FT.search_all(RANDLES, spectra))
+    assert sizes == [FT.SEARCHED, FT.SEARCHED, 1]
+    assert found == {i: f.size for i, (f, _) in enumerate(spectra)}
