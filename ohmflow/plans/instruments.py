@@ -23,7 +23,10 @@ UNION_COLUMNS = ["source", "sample_id", "path", "folder", "file_name", "temp_c",
 
 def parse_nested(files: DataFrame, samples: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(points, per-file status) of nested ingestion over a binary-file listing, batch or stream."""
-    return _nested_results(I.parse_files(files), samples)
+    parsed = I.parse_files(files)
+    points, _ = _nested_results(I.parsed_once(parsed), samples)
+    _, report = _nested_results(parsed, samples)   # needs no numbers, so that they are never parsed for it
+    return points, report
 
 
 def parse_nested_once(files: DataFrame, samples: DataFrame) -> tuple[DataFrame, DataFrame]:

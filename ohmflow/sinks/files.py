@@ -35,7 +35,9 @@ def write_group_csv(df: DataFrame, path: str, keys, order, value_cols=("freq_hz"
     out = (df.repartition(width, *keys)
            .sortWithinPartitions(*keys, *order)
            .select(*keys, *named))
-    out.write.mode(mode).partitionBy(*keys).option("header", True).csv(path)
+    # Tasks move their own files into place; otherwise the driver moves all of them one by one at the end.
+    (out.write.mode(mode).partitionBy(*keys).option("header", True)
+     .option("mapreduce.fileoutputcommitter.algorithm.version", "2").csv(path))
     return path
 
 

@@ -66,7 +66,9 @@ class PointStore:
         earlier = self.log.commits()
         commit = self.log.following(earlier)
         before = rows_with_keys(self.by_path.read(earlier, buckets), batch.select("path")) if earlier else None
-        self.by_path.append(commit, current_rows(before.unionByName(batch) if earlier else batch))
+        # The stored rows of the same paths are about as many.
+        n_rows = batch.count() * (2 if earlier else 1)
+        self.by_path.append(commit, current_rows(before.unionByName(batch) if earlier else batch, n_rows))
         if self.keep_summary:
             self._refresh_groups(earlier, commit, before)
         self.log.finish(commit)

@@ -120,6 +120,15 @@ def parse_files(files: DataFrame) -> DataFrame:
     return sections.withColumn("points", points).drop("data_lines", "header")
 
 
+def parsed_once(parsed: DataFrame) -> DataFrame:
+    """The same rows, with every column of a file made before later steps use any of them.
+
+    Without this the optimizer copies the parsing into each condition and column
+    that refers to its result, and every file is decoded again for each copy.
+    """
+    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
+
+
 def nested_status(sections: DataFrame, samples: DataFrame) -> DataFrame:
     """What nested ingestion does with each file, and its number of data lines.
 
@@ -225,5 +234,5 @@ def open_circuit_runs(files: DataFrame) -> DataFrame:
 
 
 __all__ = ["open_circuit_runs", "scan_flat_folder", "scan_nested_folders", "stream_nested_folders",
-           "locate_sections", "explode_rows", "parse_files", "nested_status", "nested_points",
+           "locate_sections", "explode_rows", "parse_files", "parsed_once", "nested_status", "nested_points",
            "flat_points", "temperature_mismatches"]

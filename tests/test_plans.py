@@ -64,3 +64,12 @@ def test_landing_duplicates_shuffles_only_on_path(spark, sf0001):
             for line in explained.split("\n") if "hashpartitioning(" in line]
     assert keys and all(k.startswith("path#") for k in keys)
     assert len(keys) <= 4
+
+
+def test_more_rows_are_resolved_by_more_tasks(spark, monkeypatch):
+    rows = spark.range(400).selectExpr("concat('file', id % 40) as path", "id % 3 as ingested_at", "id div 120 as point_idx")
+    expected = sorted(current_rows(rows).collect())
+    monkeypatch.setattr(landings, "TASK_ROWS", 10)
+    found = current_rows(rows)
+    assert found.rdd.getNumPartitions() == 40
+    assert sorted(found.collect()) == expected
