@@ -10,7 +10,7 @@ Parameters span many decades, so the solver works on their logarithms (a zero
 lower bound becomes a tiny positive floor). Steps end at the bounds, and a value
 that the error pushes against its bound is held there while the others move. The
 objective is the unweighted sum of squared real and imaginary errors. Every
-spectrum is fitted from several starts (see ``starts``).
+spectrum is fitted from the deepest valleys of its error (see ``starts``).
 """
 
 from __future__ import annotations
@@ -26,18 +26,24 @@ from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType,
 from ohmflow.operators.circuits import KNOWN_CIRCUITS, circuit_for, param_kinds, predict_numpy, predict_with_slopes
 from ohmflow.operators.kk import gather_spectra, typed_frame
 from ohmflow.operators.spectra import with_models
-from ohmflow.operators.starts import scanned_starts, timed_branches
+from ohmflow.operators.starts import branches_of, timed_branches, valley_ends
 
 MAX_ITER = 2000
-# A search tries several starts for a few steps each and follows the best of them to the end.
-SCANNED_STARTS, TRIAL_ITER, FOLLOWED = 6, 30, 3
-# Starts around the stored values on the spectrum's own scales, apart by factors of about e^SPREAD, for circuits
-# with several time constants. Scanning alone finds the minimum of the others.
-SPREAD_STARTS, SPREAD, SEED = 10, 2.0, 5
+# At most so many valleys of a spectrum are followed to the end: those whose error is less than NEAR_BEST times the
+# best one's, and differs from it by more than SAME_END.
+FOLLOWED, NEAR_BEST, SAME_END = 2, 2.0, 1e-4
+# For circuits without a known shape: first steps from each start, and starts around the stored values on the
+# spectrum's own scales, apart by factors of about e^SPREAD.
+TRIAL_ITER, SPREAD_STARTS, SPREAD, SEED = 30, 10, 2.0, 5
 # A fit that finds no better point is at its minimum if the error's slope is below this, as a cosine.
 FLAT_SLOPE = 1e-4
 # Relative decrease of the error below which an accepted step counts as converged.
 REL_TOL = 1e-10
+# The same where the slope is that of a minimum, and for the decrease relative to the spectrum's own sum of squares.
+FLAT_TOL, ROUNDING = 1e-6, 1e-16
+# A fit whose error falls by less than this, relative to it, in so many steps has come to the floor of a long valley;
+# it counts as converged if the slope is small there.
+CHECKED, SLOW_TOL, SLOW_SLOPE = 20, 1e-5, 1e-2
 # Spectra that are searched together, and rows of their starts that are computed at once.
 SEARCHED, BLOCK = 1000, 256
 # A zero lower bound becomes this fraction of the upper bound.
@@ -206,7 +212,7 @@ def _descend(tr: Transform, u, spectra: Spectra, max_iter: int):
     # spectra's iterations, not its slowest spectrum's count times the batch size.
     rows = np.flatnonzero(np.isfinite(sse))
     u, sse, g, hess, energy, spectra = (x[rows] for x in (u, sse, g, hess, energy, spectra))
-    lam, eye = np.full(rows.size, 1e-3), np.eye(k)
+    lam, past, eye = np.full(rows.size, 1e-3), np.full(rows.size, np.inf), np.eye(k)
     for step_no in range(1, max_iter + 1):
         if rows.size == 0:
             break
@@ -224,19 +230,22 @@ def _descend(tr: Transform, u, spectra: Spectra, max_iter: int):
         better = np.isfinite(sse_new) & (sse_new < sse)
         rel = np.where(better, (sse - sse_new) / np.maximum(sse, 1e-300), 0.0)
         lam = np.where(better, np.maximum(lam / 3.0, 1e-12), lam * 4.0)
-        small = better & ((rel < REL_TOL) | (np.max(np.abs(step), axis=1) < 1e-10))
         slope = np.max(np.abs(free_g) / np.sqrt(diag * np.maximum(sse, 1e-300)[:, None]), axis=1)
+        small = better & ((rel < np.where(slope < FLAT_SLOPE, FLAT_TOL, REL_TOL)) | (sse - sse_new < ROUNDING * energy) | (np.max(np.abs(step), axis=1) < 1e-10))
         flat = (slope < FLAT_SLOPE) | (sse < 1e-20 * energy)
         stuck = ~better & (lam > 1e12)
         u = np.where(better[:, None], u_new, u)
         sse = np.where(better, sse_new, sse)
         g = np.where(better[:, None], g_new, g)
         hess = np.where(better[:, None, None], hess_new, hess)
-        over = small | stuck | (step_no == max_iter)
+        slow = np.zeros(rows.size, dtype=bool)
+        if step_no % CHECKED == 0:
+            slow, past = past - sse < SLOW_TOL * sse, sse.copy()
+        over = small | slow | stuck | (step_no == max_iter)
         if over.any():
-            for kept, value in zip(end, (u, sse, hess, np.full(rows.size, step_no), small | (stuck & flat))):
+            for kept, value in zip(end, (u, sse, hess, np.full(rows.size, step_no), small | (slow & (slope < SLOW_SLOPE)) | (stuck & flat))):
                 kept[rows[over]] = value[over]
-            rows, u, sse, g, hess, lam, energy, spectra = (x[~over] for x in (rows, u, sse, g, hess, lam, energy, spectra))
+            rows, u, sse, g, hess, lam, energy, past, spectra = (x[~over] for x in (rows, u, sse, g, hess, lam, energy, past, spectra))
     return end
 
 
@@ -278,24 +287,31 @@ def fit_batch(spec: dict, freqs: list, zs: list, max_iter: int = MAX_ITER, start
 
 
 def search(spec: dict, freqs: list, zs: list) -> list[dict]:
-    """The best fit of one model to each spectrum over several starts.
+    """The best fit of one model to each spectrum.
 
-    Starts are the stored values, the stored values on the spectrum's own scales
-    with others spread around them, and the valleys found by scanning. All take
-    a few steps; the best of them are then followed until they stop.
+    The deepest valleys of a spectrum's error (see ``starts``) lead close to its
+    minima, and the best of them are followed until they stop. With several time
+    constants, the valleys of the stored values and of these on the spectrum's own
+    scales count too. A circuit without a known shape starts from both, with
+    others spread around them.
     """
     tr = Transform(spec)
-    # The same for every spectrum, whatever batch it is in.
-    n_spread = SPREAD_STARTS if timed_branches(tr.circuit) > 1 else 0
-    spread = np.random.default_rng(SEED).normal(0.0, SPREAD, (n_spread, len(spec["initial"])))
-    owner, starts = [], []
-    for i, (f, z) in enumerate(zip(freqs, zs)):
-        scaled = tr.from_params(scaled_start(spec, f, z))
-        scanned = scanned_starts(tr.circuit, f, z, spec.get("lower"), spec.get("upper"), SCANNED_STARTS)
-        own = [tr.from_params(spec["initial"]), scaled, *map(tr.from_params, scanned), *np.clip(scaled + spread, tr.low, tr.high)]
-        owner += [i] * len(own)
-        starts += own
-    return _report(tr, freqs, _follow(tr, np.array(owner), np.stack(starts), Spectra.padded(freqs, zs)))
+    spectra = Spectra.padded(freqs, zs)
+    kinds = branches_of(tr.circuit)
+    several = timed_branches(tr.circuit) > 1
+    scaled = [tr.from_params(scaled_start(spec, f, z)) for f, z in zip(freqs, zs)] if several or kinds is None else []
+    if kinds is None:
+        # The same for every spectrum, whatever batch it is in.
+        spread = np.random.default_rng(SEED).normal(0.0, SPREAD, (SPREAD_STARTS, len(spec["initial"])))
+        starts = np.concatenate([[tr.from_params(spec["initial"]), u, *np.clip(u + spread, tr.low, tr.high)] for u in scaled])
+        owner = np.repeat(np.arange(len(freqs)), SPREAD_STARTS + 2)
+        starts, sse = _descend(tr, starts, spectra[owner], TRIAL_ITER)[:2]
+    else:
+        initial = np.tile(tr.from_params(spec["initial"]), (len(freqs), 1))
+        owner, sse, params = valley_ends(kinds, spectra.omega, spectra.z, spectra.mask, tr.lower, tr.upper, spec.get("upper") is not None,
+                                         [tr.to_params(u) for u in (initial, np.array(scaled))] if several else ())
+        starts = tr.from_params(params)
+    return _report(tr, freqs, _follow(tr, owner, starts, sse, spectra))
 
 
 def search_all(spec: dict, spectra: list):
@@ -309,16 +325,19 @@ def search_all(spec: dict, spectra: list):
         yield from zip(some, search(spec, *zip(*(spectra[i] for i in some))))
 
 
-def _follow(tr: Transform, owner: np.ndarray, starts: np.ndarray, spectra: Spectra) -> tuple:
+def _follow(tr: Transform, owner: np.ndarray, starts: np.ndarray, sse: np.ndarray, spectra: Spectra) -> tuple:
     """The best end among each owner's starts, of which only the most promising go all the way."""
-    u, sse, _, first, _ = _descend(tr, starts, spectra[owner], TRIAL_ITER)
     order = np.lexsort((np.nan_to_num(sse, nan=np.inf), owner))
     order = order[np.arange(len(order)) - np.searchsorted(owner[order], owner[order]) < FOLLOWED]
+    # Valleys much worse than the best one can't win, and equal ends are one valley.
+    best = np.minimum.reduceat(sse[order], np.searchsorted(owner[order], owner[order]))
+    first = np.r_[True, np.diff(owner[order]) > 0]
+    order = order[first | ((sse[order] < NEAR_BEST * best) & (sse[order] > (1 + SAME_END) * best))]
     owner = owner[order]
-    u, sse, hess, steps, converged = _descend(tr, u[order], spectra[owner], MAX_ITER)
+    u, sse, hess, steps, converged = _descend(tr, starts[order], spectra[owner], MAX_ITER)
     best = np.lexsort((np.nan_to_num(sse, nan=np.inf), owner))
     best = best[np.unique(owner[best], return_index=True)[1]]
-    return tuple(x[best] for x in (u, sse, hess, steps + first[order], converged))
+    return tuple(x[best] for x in (u, sse, hess, steps, converged))
 
 
 def fit_reject_reason(freq, z, n_nonpositive: int, k: int) -> str | None:

@@ -422,3 +422,27 @@ def test_searches_hold_a_bounded_number_of_spectra(monkeypatch):
     found = dict(FT.search_all(RANDLES, spectra))
     assert sizes == [FT.SEARCHED, FT.SEARCHED, 1]
     assert found == {i: f.size for i, (f, _) in enumerate(spectra)}
+
+
+@pytest.mark.parametrize("spec", [RANDLES, INTERFACE])
+def test_searches_need_few_evaluations(spec, monkeypatch):
+    """A search costs a bounded number of curves for each spectrum, and ends at the planted one."""
+    rng = np.random.default_rng(8)
+    circuit, freq = C.circuit_for(spec["topology"]), np.logspace(0, 5, 40)
+    spread = np.exp(rng.normal(0, 0.5, (60, len(spec["initial"]))))
+    planted = [np.where(np.array(C.param_kinds(circuit)) == "alpha", 0.85, spec["initial"] * s) for s in spread]
+    zs = [C.predict_numpy(circuit, list(p), freq) for p in planted]
+    curves, equations = [], FT._equations
+    monkeypatch.setattr(FT, "_equations", lambda tr, u, spectra: curves.append(len(u)) or equations(tr, u, spectra))
+    fits = FT.search(spec, [freq] * len(zs), zs)
+    assert sum(curves) < 120 * len(zs)
+    assert np.mean([f["sse"] < 1e-6 * np.sum(np.abs(z) ** 2) for f, z in zip(fits, zs)]) >= 0.95
+
+
+def test_circuits_without_a_known_shape_are_fitted(monkeypatch):
+    """A resistor in series with two parallel ones: no branch has this shape, but the fit is exact."""
+    monkeypatch.setitem(C.KNOWN_CIRCUITS, "R0-p(R1,R2,C3)", C.series(C.R(), C.parallel(C.R(), C.R(), C.C())))
+    spec = {"model_name": "m", "topology": "R0-p(R1,R2,C3)", "initial": [1.0, 50.0, 80.0, 1e-5], "lower": None, "upper": None}
+    freq = np.logspace(0, 5, 30)
+    z = C.predict_numpy(C.circuit_for(spec["topology"]), [3.0, 20.0, 700.0, 4e-6], freq)
+    assert FT.search(spec, [freq], [z])[0]["sse"] < 1e-10 * np.sum(np.abs(z) ** 2)
