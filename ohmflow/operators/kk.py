@@ -31,6 +31,8 @@ FIXED_ORDER = 25
 AUTO_MU_LIMIT = 0.5
 AUTO_MAX_ORDER = 50
 MIN_POINTS = 3
+# Spectra whose orders are tried together, and the relative error below which such a trial is trusted.
+SOLVED_TOGETHER, SURE = 128, 1e-3
 
 
 def time_constants(omega: np.ndarray, m: int) -> np.ndarray:
@@ -102,8 +104,63 @@ def _finite(x):
     return None if x is None or not np.isfinite(x) else float(x)
 
 
-def test_spectrum(freq, z, mode: str, m: int):
-    """One spectrum: dict of m, mu, kk_score, coefs, fit_re, fit_im, error."""
+def orders_above_limit(spectra: list, m: int) -> np.ndarray:
+    """How many orders from 1 on surely leave mu above the limit, for each (frequencies, impedances) pair.
+
+    Many spectra are solved together through their normal equations. These are
+    less exact than ``solve``, so an order counts only where their rounding, and
+    the singular values that ``solve`` cuts off, can't bring mu down to the limit.
+    """
+    passed = np.zeros(len(spectra), dtype=int)
+    todo = [i for i in np.argsort([f.size for f, _ in spectra], kind="stable") if reject_reason(*spectra[i]) is None]
+    for at in range(0, len(todo), SOLVED_TOGETHER):
+        rows = np.array(todo[at:at + SOLVED_TOGETHER])
+        size = np.array([spectra[i][0].size for i in rows])
+        omega, z = np.ones((len(rows), size.max())), np.full((len(rows), size.max()), np.inf + 0j)
+        for j, i in enumerate(rows):
+            omega[j, :size[j]], z[j, :size[j]] = 2.0 * math.pi * spectra[i][0], spectra[i][1]
+        filled = np.arange(size.max()) < size[:, None]
+        lo = np.log10(1.0 / np.where(filled, omega, 0).max(1))
+        hi = np.log10(1.0 / np.where(filled, omega, np.inf).min(1))
+        weight = np.where(filled, 1.0 / np.abs(z), 0.0)
+        target = np.where(filled, z, 0.0) * weight
+        for order in range(1, m + 1):
+            taus = 10.0 ** np.linspace(lo, hi, order, axis=1)
+            wt = omega[:, None] * taus[:, :, None]
+            real = weight[:, None] / (1.0 + wt * wt)
+            a = np.zeros((len(rows), order + 2, 2 * omega.shape[1]))
+            a[:, 0, :omega.shape[1]], a[:, 1, omega.shape[1]:] = weight, weight * omega
+            a[:, 2:, :omega.shape[1]], a[:, 2:, omega.shape[1]:] = real, -wt * real
+            length = np.sqrt(np.einsum("bkn,bkn->bk", a, a))
+            a /= length[:, :, None]
+            # The small term keeps dependent columns from stopping the others' inversion.
+            gram = np.matmul(a, a.transpose(0, 2, 1)) + 1e-15 * np.eye(order + 2)
+            right = np.matmul(a, np.concatenate([target.real, target.imag], 1)[:, :, None])
+            try:
+                inverse = np.linalg.inv(gram)
+            except np.linalg.LinAlgError:
+                break
+            x = np.matmul(inverse, right)[:, :, 0]
+            spread = np.einsum("bkk->bk", inverse)
+            rc = x[:, 2:] / length[:, 2:]
+            above, below = np.where(rc > 0, rc, 0).sum(1), np.where(rc < 0, -rc, 0).sum(1)
+            eps = np.finfo(float).eps * 2 * size
+            rounding = eps * np.abs(spread).sum(1) * np.linalg.norm(x, axis=1) * (1 / length[:, 2:]).sum(1)
+            cut = eps * np.sqrt((length ** 2).sum(1) * np.abs(spread / length ** 2).sum(1))
+            sure = ((spread > 0).all(1) & (order + 2 <= 2 * size) & (cut < SURE) & (rounding < SURE * above)
+                    & (below < (1 - AUTO_MU_LIMIT - 10 * SURE) * above))
+            rows, size, omega, lo, hi, weight, target = (v[sure] for v in (rows, size, omega, lo, hi, weight, target))
+            passed[rows] = order
+            if not rows.size:
+                break
+    return passed
+
+
+def test_spectrum(freq, z, mode: str, m: int, passed: int = 0):
+    """One spectrum: dict of m, mu, kk_score, coefs, fit_re, fit_im, error.
+
+    The automatic test leaves out the first ``passed`` orders, which are known not to reach the limit.
+    """
     out = {"m": None, "mu": None, "kk_score": None, "coefs": None,
            "fit_re": None, "fit_im": None, "error": reject_reason(freq, z)}
     if out["error"]:
@@ -114,7 +171,7 @@ def test_spectrum(freq, z, mode: str, m: int):
                 order = m
                 coefs, z_fit, mu = solve(freq, z, m, weighted=False, inductor=False)
             else:
-                for order in range(1, m + 1):
+                for order in range(min(passed, m - 1) + 1, m + 1):
                     coefs, z_fit, mu = solve(freq, z, order, weighted=True, inductor=True)
                     if mu is not None and mu <= AUTO_MU_LIMIT:
                         break
@@ -198,15 +255,17 @@ def kk_test(points: DataFrame, keys, mode: str = "fixed", m: int | None = None,
     def run(batches):
         for pdf in batches:
             rows = []
-            for rec in pdf.itertuples(index=False):
+            spectra = [(np.asarray(f, dtype=float), np.asarray(re, dtype=float) + 1j * np.asarray(im, dtype=float))
+                       for f, re, im in zip(pdf["freq_hz"], pdf["z_re"], pdf["z_im"])]
+            with np.errstate(all="ignore"):
+                passed = orders_above_limit(spectra, m) if mode == "auto" else np.zeros(len(spectra), dtype=int)
+            for rec, (freq, z), known in zip(pdf.itertuples(index=False), spectra, passed):
                 rec = rec._asdict()
-                freq = np.asarray(rec["freq_hz"], dtype=float)
-                z = np.asarray(rec["z_re"], dtype=float) + 1j * np.asarray(rec["z_im"], dtype=float)
                 if reject_nonpositive and rec["n_nonpositive"] > 0:
                     res = {"m": None, "mu": None, "kk_score": None, "coefs": None,
                            "fit_re": None, "fit_im": None, "error": "bad_frequency"}
                 else:
-                    res = test_spectrum(freq, z, mode, m)
+                    res = test_spectrum(freq, z, mode, m, int(known))
                 row = {k: rec[k] for k in names}
                 row.update(res)
                 row.update(point_idx=[int(i) for i in rec["point_idx"]], freq_hz=freq.tolist(),
@@ -277,5 +336,5 @@ def kk_points(results: DataFrame, keys, percent: bool = False) -> DataFrame:
 
 
 __all__ = ["FIXED_ORDER", "AUTO_MU_LIMIT", "AUTO_MAX_ORDER", "time_constants", "design",
-           "mu_of", "solve", "score", "test_spectrum", "gather_spectra", "kk_test",
+           "mu_of", "solve", "score", "orders_above_limit", "test_spectrum", "gather_spectra", "kk_test",
            "kk_summary", "kk_points", "reconstruct"]

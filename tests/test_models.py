@@ -446,3 +446,22 @@ def test_circuits_without_a_known_shape_are_fitted(monkeypatch):
     freq = np.logspace(0, 5, 30)
     z = C.predict_numpy(C.circuit_for(spec["topology"]), [3.0, 20.0, 700.0, 4e-6], freq)
     assert FT.search(spec, [freq], [z])[0]["sse"] < 1e-10 * np.sum(np.abs(z) ** 2)
+
+
+def test_automatic_order_is_found_with_few_exact_solutions(monkeypatch):
+    freq = np.logspace(5, -1, 40)
+    arc = 100 / (1 + (2j * math.pi * freq * 1e-3) ** 0.85)
+    rng = np.random.default_rng(4)
+    spectra = [(freq[:n], arc[:n] + rng.normal(0, 0.05, n) * (1 + 1j)) for n in (40, 31, 25, 40, 3)]
+    # Equal frequencies make dependent columns, and the last two can't be tested at all.
+    spectra += [(np.full(4, 10.0), arc[:4]), (freq[:2], arc[:2]), (freq[:5], np.zeros(5, dtype=complex))]
+    solved, exact = [], KK.solve
+    monkeypatch.setattr(KK, "solve", lambda *args, **kwargs: solved.append(1) or exact(*args, **kwargs))
+    whole = [KK.test_spectrum(f, z, "auto", 50) for f, z in spectra[:4]]
+    all_orders = len(solved)
+    passed = KK.orders_above_limit(spectra, 50)
+    solved.clear()
+    assert [KK.test_spectrum(f, z, "auto", 50, int(n)) for (f, z), n in zip(spectra[:4], passed)] == whole
+    assert len(solved) < all_orders / 3
+    for (f, z), n in zip(spectra[4:], passed[4:]):
+        assert KK.test_spectrum(f, z, "auto", 50, int(n)) == KK.test_spectrum(f, z, "auto", 50)
