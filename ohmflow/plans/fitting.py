@@ -190,10 +190,12 @@ def trial_fit_tables(trials: DataFrame, models: DataFrame, n_grid: int = 200) ->
     fits = write_and_read(FT.fit_circuits(trials, keys, models), spark, "trial_fits")
     ranges = trials.filter(usable_point()).groupBy("path").agg(
         F.min("freq_hz").alias("lo"), F.max("freq_hz").alias("hi"))
-    grid = join_keys(smooth_grid(ranges, keys, n_grid),
-                     fits.filter(F.col("params").isNotNull()).select(
-                         "path", "model_name", "topology", "params"), keys)
-    grid = predict_models(grid, out=("_re", "_im"))
+    fitted = join_keys(ranges, fits.filter(F.col("params").isNotNull()).select(
+        "path", "model_name", "topology", "params"), keys)
+    # A small row becomes a whole curve, so rows are dealt to many tasks first; an explicit width isn't merged again.
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fitted = fitted.repartition(width, F.xxhash64("path"))
+    grid = predict_models(smooth_grid(fitted, ["path", "model_name", "topology", "params"], n_grid), out=("_re", "_im"))
     fmod, fphz = rect_to_polar("_re", "_im")
     smooth = grid.select("path", "model_name", "grid_idx", "freq_hz",
                          fmod.alias("fit_mod"), fphz.alias("fit_phz"), "params")

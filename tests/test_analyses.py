@@ -30,6 +30,14 @@ def test_trial_curves_span_the_measured_range(spark, sf0001):
     assert all(math.isclose(r[c], measured[r["path"]][c], rel_tol=1e-9) for r in ends for c in ("low", "high"))
 
 
+def test_curves_of_trials_are_made_by_many_tasks(spark, sf0001):
+    points = [(f"trial{i}", n, 10.0 ** n, 5.0 + i, -1.0 - n) for i in range(24) for n in range(5)]
+    trials = spark.createDataFrame(points, "path string, point_idx int, freq_hz double, z_re double, z_im double")
+    made = fitting.trial_fit_tables(trials, fitting.models_named(spark, sf0001, [fitting.RANDLES_BOUNDED]))
+    assert made["smooth"].count() == 24 * 200
+    assert len(made["smooth"].inputFiles()) > 4
+
+
 def test_trials_without_a_fit_are_listed(spark, sf0001):
     made = fitting.trial_fit_curve_tables(spark, sf0001)
     paths = current_points(spark, sf0001).select("path").distinct().count()
