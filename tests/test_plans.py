@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ohmflow.operators import landings
 from ohmflow.operators.landings import current_rows, eis_rows
 from ohmflow.operators.spectra import nyquist_points
 from ohmflow.operators.summary import replicate_stats
