@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ohmflow.llm.term_sums import free_name, terms_of, text_key
-from ohmflow.llm.text_blocks import ALPHANUMERIC, blocks, with_columns, word_hashes
+from ohmflow.llm.text_blocks import ALPHANUMERIC, blocks, bound_batches, with_columns, word_hashes
 from ohmflow.session import new_work_dir
 
 #: Shared observations that stand beside a class's own counts of an expression.
@@ -93,6 +93,7 @@ def count_pairs(labelled: DataFrame) -> DataFrame:
                     [pa.array(before), pa.array(words), pa.array((n * (1 - toxic)).astype(np.int32)), pa.array((n * toxic).astype(np.int32))],
                     names=["before", "word", *CLASSES])
 
+    bound_batches(labelled)
     return (labelled.select("text", F.col("toxic").cast("int").alias("toxic"))
             .mapInArrow(count, "before long, word long, ordinary int, toxic int")
             .groupBy("before", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
