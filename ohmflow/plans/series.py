@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from ohmflow.operators.landings import eis_rows, utc_month
-from ohmflow.plans.common import current_points, write_and_read
+from ohmflow.operators.landings import current_rows, eis_rows, spread_by, utc_month
+from ohmflow.plans.common import write_and_read
 from ohmflow.plans.landed import REFERENCE_CELL
 from ohmflow.sources import tables
 
@@ -34,14 +34,19 @@ def series_spectra(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trial_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each trial's magnitudes lie from the median of its replicates, as logarithms."""
-    rows = eis_rows(current_points(spark, data_dir)).filter((F.col("freq_hz") > 0) & (F.col("z_mod") > 0) & ~F.isnan("freq_hz") & ~F.isnan("z_mod"))
-    means = rows.groupBy("sample_id", "temp_c", "freq_hz", "path").agg(F.avg("z_mod").alias("m"))
-    groups = means.groupBy("sample_id", "temp_c", "freq_hz").agg(F.median("m").alias("centre"), F.count(F.lit(1)).alias("n")).filter("n >= 3")
-    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in ("sample_id", "temp_c", "freq_hz")]
-    deviation = F.log(F.col("a.m") / F.col("b.centre"))
-    return (means.alias("a").join(groups.alias("b"), same, "left")
-            .select("a.sample_id", "a.temp_c", "a.path", deviation.alias("deviation"))
+    """How far each trial's magnitudes lie from the median of its replicates, as logarithms.
+
+    Replicates meet in one shuffle and trials in another, each over more tasks as the table grows.
+    """
+    points = tables.sweep_points(spark, data_dir)
+    n_rows = points.count()
+    rows = measured(eis_rows(current_rows(points, n_rows)))
+    group = ["sample_id", "temp_c", "freq_hz"]
+    means = spread_by(rows.groupBy(*group, "path").agg(F.avg("z_mod").alias("m")), n_rows, *group)
+    replicates = Window.partitionBy(*group)
+    centre = F.when(F.count(F.lit(1)).over(replicates) >= 3, F.median("m").over(replicates))
+    deviations = means.select("sample_id", "temp_c", "path", F.log(F.col("m") / centre).alias("deviation"))
+    return (spread_by(deviations, n_rows, "path")
             .groupBy("sample_id", "temp_c", "path").agg(
                 F.count("deviation").alias("n_compared"), F.median("deviation").alias("gain_dev"),
                 F.max(F.abs("deviation")).alias("max_dev")))

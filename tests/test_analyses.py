@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from ohmflow.operators import kk, spectra
+from ohmflow.operators import kk, landings, spectra
 from ohmflow.operators.summary import complete_means
 from ohmflow.plans import fitting, series, validation
 from ohmflow.plans.common import current_points, summary_of
@@ -87,6 +87,14 @@ def test_outliers_compare_at_least_three_trials(spark, sf0001):
     assert rows.where("n_compared > 0").count() > 0
 
 
+def test_more_trials_are_compared_by_more_tasks(spark, sf0001, monkeypatch):
+    expected = sorted(map(str, series.trial_outliers(spark, sf0001).collect()))
+    monkeypatch.setattr(landings, "TASK_ROWS", 100)
+    found = series.trial_outliers(spark, sf0001)
+    assert found.rdd.getNumPartitions() == -(-tables.sweep_points(spark, sf0001).count() // 100)
+    assert sorted(map(str, found.collect())) == expected
+
+
 def test_missing_temperatures_are_expected_from_the_others(spark, tmp_path, sf001):
     """A made-up cell whose log magnitude is a parabola over 1/T, one measured at two temperatures, and stored series."""
     law = lambda t: math.exp(1 + 2 * 1000 / (t + 273.15) + 0.5 * (1000 / (t + 273.15)) ** 2)
