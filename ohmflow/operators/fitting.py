@@ -92,41 +92,6 @@ class Transform:
         return np.log(np.clip(np.asarray(p, dtype=float), self.lower, self.upper))
 
 
-def scaled_start(spec: dict, freq: np.ndarray, z: np.ndarray) -> np.ndarray:
-    """The stored start values moved onto a spectrum's own scales.
-
-    A circuit's impedance stretches exactly when its parameters do: with time
-    scale t, Z(t omega) comes from L, C times t and Q times t^alpha; with
-    magnitude s, s Z comes from R, L times s and C, Q divided by s. ``t``
-    aligns the model's capacitive peak with the spectrum's, ``s`` matches the
-    median magnitude.
-    """
-    circuit = circuit_for(spec["topology"])
-    kinds = param_kinds(circuit)
-    p = np.asarray(spec["initial"], dtype=float).copy()
-    grid = np.logspace(-4, 8, 241)
-    with np.errstate(all="ignore"):
-        model_peak = grid[np.argmax(-predict_numpy(circuit, list(p), grid).imag)]
-        data_peak = freq[np.argmax(-z.imag)]
-        t = model_peak / data_peak if data_peak > 0 and model_peak > 0 else 1.0
-        alpha = {i: p[i + 1] for i, k in enumerate(kinds) if k == "Q"}
-        for i, k in enumerate(kinds):
-            if k in ("L", "C"):
-                p[i] *= t
-            elif k == "Q":
-                p[i] *= t ** alpha[i]
-        zm = predict_numpy(circuit, list(p), freq)
-        ratio = np.abs(z) / np.abs(zm)
-        ratio = ratio[np.isfinite(ratio) & (ratio > 0)]
-        s = float(np.median(ratio)) if ratio.size else 1.0
-        for i, k in enumerate(kinds):
-            if k in ("R", "L"):
-                p[i] *= s
-            elif k in ("C", "Q"):
-                p[i] /= s
-    return p if np.all(np.isfinite(p)) and np.all(p > 0) else np.asarray(spec["initial"], float)
-
-
 class Spectra:
     """Spectra of different lengths as matrices: angular frequencies, impedances and a mask of the points they have."""
 
@@ -155,6 +120,43 @@ class Spectra:
             yield rows, Spectra(*(x[rows, :n] for x in (self.omega, self.log_omega, self.z, self.mask)), self.size[rows])
 
 
+def scaled_starts(spec: dict, freqs: list, spectra: Spectra) -> np.ndarray:
+    """The stored start values moved onto each spectrum's own scales.
+
+    A circuit's impedance stretches exactly when its parameters do: with time
+    scale t, Z(t omega) comes from L, C times t and Q times t^alpha; with
+    magnitude s, s Z comes from R, L times s and C, Q divided by s. ``t``
+    aligns the model's capacitive peak with the spectrum's, ``s`` matches the
+    median magnitude.
+    """
+    circuit = circuit_for(spec["topology"])
+    kinds = param_kinds(circuit)
+    initial = np.asarray(spec["initial"], dtype=float)
+    rows, filled = np.arange(len(freqs)), spectra.mask > 0
+    freq, p = np.ones(filled.shape), np.tile(initial, (len(freqs), 1))
+    freq[filled] = np.concatenate(freqs)
+    grid = np.logspace(-4, 8, 241)
+    with np.errstate(all="ignore"):
+        model_peak = grid[np.argmax(-predict_numpy(circuit, list(initial), grid).imag)]
+        data_peak = freq[rows, np.argmax(np.where(filled, -spectra.z.imag, -np.inf), axis=1)]
+        t = np.where((data_peak > 0) & (model_peak > 0), model_peak / data_peak, 1.0)
+        for i, k in enumerate(kinds):
+            if k in ("L", "C"):
+                p[:, i] *= t
+            elif k == "Q":
+                p[:, i] *= [x ** initial[i + 1] for x in t]
+        ratio = np.abs(spectra.z) / np.abs(predict_numpy(circuit, list(p.T[:, :, None]), freq))
+        known = filled & np.isfinite(ratio) & (ratio > 0)
+        ratio, n = np.sort(np.where(known, ratio, np.inf), axis=1), known.sum(1)
+        s = np.where(n > 0, (ratio[rows, np.maximum(n - 1, 0) // 2] + ratio[rows, np.minimum(n // 2, ratio.shape[1] - 1)]) / 2, 1.0)
+        for i, k in enumerate(kinds):
+            if k in ("R", "L"):
+                p[:, i] *= s
+            elif k in ("C", "Q"):
+                p[:, i] /= s
+    return np.where(np.all(np.isfinite(p) & (p > 0), axis=1)[:, None], p, initial)
+
+
 def _equations(tr: Transform, u, spectra: Spectra):
     """Error sum of squares at each row of ``u``, with its half gradient and the products of its slopes."""
     b, k = u.shape
@@ -255,11 +257,14 @@ def _report(tr: Transform, freqs: list, state) -> list[dict]:
     k = u.shape[1]
     results = []
     p_all = tr.to_params(u)
+    fine = np.isfinite(sse) & np.isfinite(p_all).all(1)
+    spread = np.zeros_like(hess)
+    spread[fine] = np.linalg.pinv(np.nan_to_num(hess[fine]))
     for i, f in enumerate(freqs):
         n = len(f)
         res = {"params": None, "std_errors": None, "sse": None, "n_points": n,
                "n_iter": int(n_iter[i]), "converged": bool(converged[i]), "error": None}
-        if not np.isfinite(sse[i]) or not np.all(np.isfinite(p_all[i])):
+        if not fine[i]:
             res.update(converged=False, error="non_finite")
             results.append(res)
             continue
@@ -267,7 +272,7 @@ def _report(tr: Transform, freqs: list, state) -> list[dict]:
         stderr = [None] * k
         if dof > 0:
             with np.errstate(all="ignore"):
-                cov = np.linalg.pinv(np.nan_to_num(hess[i])) * (sse[i] / dof)
+                cov = spread[i] * (sse[i] / dof)
                 se = p_all[i] * np.sqrt(np.clip(np.diag(cov), 0, None))
             stderr = [float(x) if np.isfinite(x) else None for x in se]
         res.update(params=p_all[i].tolist(), std_errors=stderr, sse=float(sse[i]))
@@ -299,7 +304,7 @@ def search(spec: dict, freqs: list, zs: list) -> list[dict]:
     spectra = Spectra.padded(freqs, zs)
     kinds = branches_of(tr.circuit)
     several = timed_branches(tr.circuit) > 1
-    scaled = [tr.from_params(scaled_start(spec, f, z)) for f, z in zip(freqs, zs)] if several or kinds is None else []
+    scaled = tr.from_params(scaled_starts(spec, freqs, spectra)) if several or kinds is None else []
     if kinds is None:
         # The same for every spectrum, whatever batch it is in.
         spread = np.random.default_rng(SEED).normal(0.0, SPREAD, (SPREAD_STARTS, len(spec["initial"])))
@@ -309,7 +314,7 @@ def search(spec: dict, freqs: list, zs: list) -> list[dict]:
     else:
         initial = np.tile(tr.from_params(spec["initial"]), (len(freqs), 1))
         owner, sse, params = valley_ends(kinds, spectra.omega, spectra.z, spectra.mask, tr.lower, tr.upper, spec.get("upper") is not None,
-                                         [tr.to_params(u) for u in (initial, np.array(scaled))] if several else ())
+                                         [tr.to_params(u) for u in (initial, scaled)] if several else ())
         starts = tr.from_params(params)
     return _report(tr, freqs, _follow(tr, owner, starts, sse, spectra))
 
@@ -499,6 +504,6 @@ def arrhenius(fits: DataFrame, param: str, by=("sample_id",)) -> DataFrame:
                       F.when(two, F.col("r2")).alias("r2"))
 
 
-__all__ = ["MAX_ITER", "Transform", "fit_batch", "fit_circuits", "scaled_start",
+__all__ = ["MAX_ITER", "Transform", "fit_batch", "fit_circuits", "scaled_starts",
            "search", "search_all", "best_models", "fit_quality", "parameter_table",
            "fit_rejects", "arrhenius", "FIT_FIELDS"]

@@ -377,6 +377,16 @@ def test_fit_of_a_spectrum_does_not_depend_on_its_batch():
             assert np.allclose(got["params"], alone["params"], rtol=1e-6, atol=0)
 
 
+def test_starts_of_many_spectra_are_scaled_together():
+    circuit = C.circuit_for(RANDLES["topology"])
+    freqs = [np.logspace(6, -1, n) for n in (30, 12, 45, 8)]
+    zs = [C.predict_numpy(circuit, RANDLES["initial"], f * stretch) * size for f, stretch, size in zip(freqs, (1, 10, 0.1, 1), (1, 5, 0.2, 0))]
+    together = FT.scaled_starts(RANDLES, freqs, FT.Spectra.padded(freqs, zs))
+    for f, z, got in zip(freqs, zs, together):
+        assert np.allclose(got, FT.scaled_starts(RANDLES, [f], FT.Spectra.padded([f], [z]))[0], rtol=1e-12, atol=0)
+    assert np.allclose(together[0], RANDLES["initial"], rtol=0.3)
+
+
 def test_relaxation_strengths_are_at_the_bounded_minimum(spark, sf0001):
     """No strength is negative; the error is flat at positive ones and rises from the others."""
     from ohmflow.operators import relaxation as RX
