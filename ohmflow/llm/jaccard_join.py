@@ -55,7 +55,7 @@ def _sets(data: np.ndarray, offsets: np.ndarray, words: int) -> Iterator[np.ndar
 
 
 def _rarity(docs: DataFrame, text: str, words: int) -> np.ndarray:
-    """How many shingles of all documents fall in each cell, summed slice by slice of the table."""
+    """How many shingles of all documents fall in each cell, up to ``MOST_COMMON``, summed slice by slice of the table."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(RARITY_CELLS, np.uint32)
@@ -81,15 +81,16 @@ def _rarity(docs: DataFrame, text: str, words: int) -> np.ndarray:
         yield from slices(total)
 
     schema = "slice int, counts binary"
-    out = np.zeros(RARITY_CELLS, np.uint64)
+    out = np.zeros(RARITY_CELLS, np.uint32)
+    # Each slice has been summed by one task, so it comes once.
     for row in docs.select(text).mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect():
-        out[row["slice"] * SLICE:(row["slice"] + 1) * SLICE] += np.frombuffer(row["counts"], f"u{len(row['counts']) // SLICE}")
-    return out
+        out[row["slice"] * SLICE:(row["slice"] + 1) * SLICE] = np.frombuffer(row["counts"], f"u{len(row['counts']) // SLICE}")
+    return np.minimum(out, MOST_COMMON, out=out)
 
 
 def _summaries(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
     """Each document's number of shingles, a hash of its set, its rarest shingles in order, and how common these are."""
-    rarity = docs.sparkSession.sparkContext.broadcast(np.minimum(_rarity(docs, text, words), MOST_COMMON).astype(np.uint32))
+    rarity = docs.sparkSession.sparkContext.broadcast(_rarity(docs, text, words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,18 +124,25 @@ def _enough(percent: int, shared: Column, n: Column, m: Column) -> Column:
     return (100 + percent) * shared >= percent * (n + m)
 
 
+def _marked(readers: DataFrame) -> np.ndarray:
+    """A bit for each cell, set for those of ``readers``. Tasks gather 64 cells in a number, so that few rows leave them."""
+    words = (readers.groupBy(F.shiftright("cell", 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cell & 63)")).alias("bits")).toArrow())
+    bits = np.zeros(WANTED_CELLS // 64, "<i8")
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bits.view(np.uint8)
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, summaries: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set names whose sets reach the threshold. Sets are read from one document of each."""
     pairs = pairs.checkpoint()
     names = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
     readers = (summaries.select("name", key).join(names, "name").groupBy("name").agg(F.min(key).alias(key))
                .withColumn("cell", F.pmod(F.xxhash64(key), F.lit(WANTED_CELLS)).cast("int"))).checkpoint()
-    wanted = np.zeros(WANTED_CELLS, bool)
-    wanted[readers.select("cell").distinct().toPandas()["cell"]] = True
-    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+    wanted = docs.sparkSession.sparkContext.broadcast(_marked(readers))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.unpackbits(wanted.value).astype(bool)
+        cells = np.unpackbits(wanted.value, bitorder="little").astype(bool)
         for batch in batches:
             batch = batch.filter(pa.array(cells[batch.column("cell").to_numpy()]))
             for part, data, offsets in blocks(batch, text):

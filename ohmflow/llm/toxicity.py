@@ -25,6 +25,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -47,7 +48,8 @@ FEATURES = ("ratio", "peak", "words")
 @dataclass(frozen=True)
 class ToxicityModel:
     weights: DataFrame    # term, weight: log-likelihood ratio of a word, and what a word pair adds to that of its second word; seen: how often
-    held: tuple[np.ndarray, np.ndarray, np.ndarray | None]
+    held: Broadcast       # what every task holds of the weights (see _held)
+    whole: bool           # whether that is all of them, so that none has to be joined
     calibration: tuple[float, ...]
 
 
@@ -172,7 +174,7 @@ def _ratios(docs: DataFrame, model: ToxicityModel, text: str, names: list[str])
     of one text can repeat a pair but add nothing to the count of a word. The
     columns are called ``names``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.held)
+    shared = model.held
 
     def look_up(data: np.ndarray, offsets: np.ndarray):
         """Terms of a block, their texts, weights, whether a join must find the weight, and the texts' lengths."""
@@ -201,7 +203,7 @@ def _ratios(docs: DataFrame, model: ToxicityModel, text: str, names: list[str])
         return terms[apart], texts[apart], lengths
 
     scored = with_columns(docs, text, StructType([StructField(n, DoubleType()) for n in names]), score)
-    if model.held[2] is not None:
+    if not model.whole:
         key = free_name("text_key", scored)
         weight, is_word = F.coalesce("weight", F.lit(0.0)), F.expr("term & 1L") == 1
         # Equal texts share a key, so each of their terms comes once for every copy; the mean takes that out.
@@ -232,11 +234,14 @@ def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic", calibrati
     weights = _weights(count_pairs(rows.where(draw >= 200_000)))
     known = labelled.where(F.col(toxic).isin(0, 1)).count()
     share = min(1.0, calibration_rows / max(1, 0.2 * known))
-    model = ToxicityModel(weights, _held(weights), ())
-    held = _ratios(rows.where(draw < int(200_000 * share)), model, "text", list(FEATURES)).select(*FEATURES, "toxic").toPandas()
-    y = held["toxic"].to_numpy(float)
-    columns = _features(*(held[c].to_numpy() for c in FEATURES), np.log1p, np.sqrt)
-    x = np.column_stack([*columns, np.ones(len(held))])
+    held = _held(weights)
+    # Sent once, for the calibration and all predictions.
+    model = ToxicityModel(weights, labelled.sparkSession.sparkContext.broadcast(held), held[2] is None, ())
+    del held
+    apart = _ratios(rows.where(draw < int(200_000 * share)), model, "text", list(FEATURES)).select(*FEATURES, "toxic").toPandas()
+    y = apart["toxic"].to_numpy(float)
+    columns = _features(*(apart[c].to_numpy() for c in FEATURES), np.log1p, np.sqrt)
+    x = np.column_stack([*columns, np.ones(len(apart))])
     w = np.zeros(x.shape[1])
     if 0 < y.sum() < len(y):
         w[-1] = np.log(y.mean() / (1 - y.mean()))

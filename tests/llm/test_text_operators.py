@@ -7,6 +7,7 @@ import random
 import re
 import textwrap
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,6 +121,21 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= r["toxicity"] < 0.5 for r in scored if r["doc_id"] >= 9000)
 
 
+def test_toxicity_weights_are_sent_once(spark, monkeypatch):
+    """The words are made up for the test."""
+    sent, send = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or send(value))
+    docs = spark.createDataFrame([(i, f"some words {'zork' if i % 3 == 0 else i}", int(i % 3 == 0)) for i in range(60)], "doc_id long, text string, toxic int")
+    toxicity.predict(docs, toxicity.fit(docs)).collect()
+    assert len(sent) == 1
+
+
+def test_documents_to_read_again_are_marked_in_few_rows(spark):
+    wanted = [0, 1, 63, 64, 127, 128, 4000, jaccard_join.WANTED_CELLS - 1]
+    readers = spark.createDataFrame([(c,) for c in wanted * 2], "cell int")
+    assert np.flatnonzero(np.unpackbits(jaccard_join._marked(readers), bitorder="little")).tolist() == wanted
+
+
 def test_toxicity_is_the_same_when_weights_are_joined(spark, monkeypatch):
     draw = random.Random(5)
     rows = [(i, " ".join([f"w{draw.randrange(60)}" for _ in range(30)] + (i % 4 == 0) * ["zork"]), int(i % 4 == 0), "a", "b") for i in range(400)]  # "zork" is made up
